@@ -20,8 +20,10 @@ MASK_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789~^
 
 
 def _mask_code(i: int) -> str:
+    # Three base-n digits of a number that grows with the position, so codes differ.
     n = len(MASK_SYMBOLS)
-    return MASK_SYMBOLS[(7 * i + 3) % n] + MASK_SYMBOLS[(19 * i + 11) % n] + MASK_SYMBOLS[(37 * i + 29) % n]
+    v = 1000 + 97 * i
+    return MASK_SYMBOLS[v // (n * n) % n] + MASK_SYMBOLS[v // n % n] + MASK_SYMBOLS[v % n]
 
 
 # The default mask: each alphabet character becomes a three-symbol code chosen by its
@@ -60,7 +62,7 @@ def decrypt_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: st
 def snapshot_date(name: Column | str) -> Column:
     """The date in the first ten characters of a snapshot name (yyyy-MM-dd), else null."""
     prefix = F.substring(name, 1, 10)
-    return F.when(prefix.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(prefix, F.lit("yyyy-MM-dd")))
+    return F.when(prefix.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(prefix, "yyyy-MM-dd"))
 
 
 def protected_name(name: Column | str) -> Column:
