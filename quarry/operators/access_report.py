@@ -3,7 +3,10 @@
 The positional reports (total lines, distinct IPs, methods, top URL) count every line,
 blank and malformed ones included. ``access_log_report`` computes all four from one
 scan: a grouping-sets aggregate counts lines per IP, per method and per URL at once,
-with map-side combining, and the four sections are small aggregates over that result.
+with map-side combining; that result (one row per distinct value, far fewer than lines)
+is materialized once, and the four sections are small aggregates over it. Without the
+materialization the optimizer pushes each section's filter below the aggregate and the
+log would be scanned once per section.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import nth_field
+from quarry.session import materialize
 from quarry.sources.access_log import log_fields, parse_records
 
 REPORT_SECTIONS = ("total_requests", "unique_ips", "method", "top_url")
@@ -56,7 +60,7 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
 
 def access_log_report(lines: DataFrame) -> DataFrame:
     """Total lines, distinct client IPs, lines per method and the most requested URL."""
-    return report_from_counts(field_counts(lines))
+    return report_from_counts(materialize(field_counts(lines)))
 
 
 def top_url(lines: DataFrame, k: int = 1) -> DataFrame:

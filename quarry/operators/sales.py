@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def line_total() -> F.Column:
     return F.col("quantity").cast("bigint") * F.col("price").cast("bigint")
@@ -78,10 +80,11 @@ def sales_report(sales: DataFrame) -> DataFrame:
     """The whole sales report as (section, key, total) rows.
 
     Sections: 'product' per name, 'date' per yyyy-MM-dd, and one row each for
-    'best_product' and 'best_date'. The three branches share one grouping-sets
-    aggregate, which Spark computes once and reuses.
+    'best_product' and 'best_date'. Both revenue tables come from one grouping-sets
+    aggregate, materialized once (one row per product and per day) so that the detail
+    and best rows do not each scan the sales again.
     """
-    revenue = revenue_by_product_and_date(sales)
+    revenue = materialize(revenue_by_product_and_date(sales))
     detail = revenue.select(
         F.col("kind").alias("section"),
         F.when(F.col("kind") == "product", F.col("product_name"))

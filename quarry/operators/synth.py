@@ -92,7 +92,8 @@ def generate_users(spark: SparkSession, lookup: DataFrame, n: int, seed: int, as
     """
     names = lookup_list(lookup, NAMES_FILE)
     cities = lookup_list(lookup, CITIES_FILE)
-    n_names, n_cities = names.count(), cities.count()
+    sizes = {r["file"]: r["count"] for r in lookup.groupBy("file").count().collect()}
+    n_names, n_cities = sizes.get(NAMES_FILE, 0), sizes.get(CITIES_FILE, 0)
     if n_names == 0 or n_cities == 0:
         raise ValueError("both lookup lists must have lines")
     key = F.col("id").cast("string")
@@ -120,22 +121,28 @@ def generate_users(spark: SparkSession, lookup: DataFrame, n: int, seed: int, as
 
 
 def inject_nulls(users: DataFrame, seed: int, fraction: float = 0.05,
-                 columns: tuple[str, ...] = NULLABLE_COLUMNS) -> DataFrame:
+                 columns: tuple[str, ...] = NULLABLE_COLUMNS,
+                 counts: tuple[int, int] | None = None) -> DataFrame:
     """Nulls ``floor(fraction * rows)`` drawn cells, with replacement.
 
     Each draw picks a non-sentinel row (their ids must be 0..m-1, as generated) and one
     of ``columns``; ``id`` and the sentinel row are never touched. The drawn cells are
     gathered per row (at most ``len(columns)`` each) and joined to the users.
+    ``counts`` = (all rows, non-sentinel rows) when known, as after ``generate_users``
+    (n + 1, n); otherwise they are counted, which computes the users once more.
     """
     spark = users.sparkSession
-    totals = users.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if(~F.col("is_sentinel")).alias("plain")).first()
-    draws = math.floor(fraction * totals["rows"])
-    if draws == 0 or totals["plain"] == 0:
+    if counts is None:
+        totals = users.agg(F.count(F.lit(1)).alias("rows"),
+                           F.count_if(~F.col("is_sentinel")).alias("plain")).first()
+        counts = (totals["rows"], totals["plain"])
+    rows, plain = counts
+    draws = math.floor(fraction * rows)
+    if draws == 0 or plain == 0:
         return users
     key = F.col("id").cast("string")
     cells = (spark.range(draws)
-             .select(draw(seed, "null-row", key, totals["plain"]).alias("_row"),
+             .select(draw(seed, "null-row", key, plain).alias("_row"),
                      draw(seed, "null-column", key, len(columns)).cast("int").alias("_col"))
              .groupBy("_row").agg(F.collect_set("_col").alias("_cols")))
     joined = users.join(cells, (users["id"] == cells["_row"]) & ~users["is_sentinel"], "left")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def traffic_with_date(logs: DataFrame) -> DataFrame:
     """Adds ``date``, the calendar date of the zone-less ``ts``, without any shift."""
@@ -57,3 +59,41 @@ def web_top_urls(logs: DataFrame, k: int = 10) -> DataFrame:
     return (logs.filter(F.col("url").isNotNull()).groupBy("url")
             .agg(F.count(F.lit(1)).alias("request_count"))
             .orderBy(F.desc("request_count"), F.asc("url")).limit(k))
+
+
+def traffic_summary(logs: DataFrame, code: int = 404) -> DataFrame:
+    """Per-IP, per-method and per-day aggregates and the count of ``code`` answers, from
+    one scan and one shuffle (grouping sets), as (kind, ip, method, date, url_count,
+    method_count, size_sum, status_count). The result has one row per IP, method and day
+    plus one total row, far fewer than requests."""
+    dated = traffic_with_date(logs)
+    grouped = dated.groupingSets([["ip"], ["method"], ["date"], []], "ip", "method", "date").agg(
+        F.count("url").alias("url_count"),
+        F.count("method").alias("method_count"),
+        F.sum("response_size").cast("bigint").alias("size_sum"),
+        F.count_if(F.col("response_code") == F.lit(code)).alias("status_count"),
+        F.grouping_id().alias("_gid"))
+    # grouping_id bits, high to low: ip, method, date rolled up.
+    kind = (F.when(F.col("_gid") == 3, F.lit("ip")).when(F.col("_gid") == 5, F.lit("method"))
+            .when(F.col("_gid") == 6, F.lit("date")).otherwise(F.lit("total")))
+    return grouped.select(kind.alias("kind"), "ip", "method", "date", "url_count", "method_count",
+                          "size_sum", "status_count")
+
+
+def traffic_report(logs: DataFrame, k: int = 10, code: int = 404) -> dict[str, DataFrame]:
+    """Top IPs, requests per method, the ``code`` count and bytes per day, by name, all
+    cut from one materialized ``traffic_summary``."""
+    summary = materialize(traffic_summary(logs, code))
+
+    def part(kind: str) -> DataFrame:
+        return summary.filter(F.col("kind") == kind)
+
+    return {
+        "top_ips": part("ip").select("ip", F.col("url_count").alias("request_count"))
+        .orderBy(F.desc("request_count"), F.asc("ip")).limit(k),
+        "requests_by_method": part("method").select("method", "method_count"),
+        "count_status": part("total").agg(
+            F.coalesce(F.sum("status_count"), F.lit(0)).cast("bigint").alias("status_count")),
+        "response_size_by_day": part("date").select("date", F.col("size_sum").alias("total_response_size"))
+        .orderBy(F.asc_nulls_first("date")),
+    }

@@ -101,7 +101,7 @@ def user_snapshot_job(store: SnapshotStore, lookup: DataFrame, n: int, seed: int
     key = key or generate_key()
     users = synth.generate_users(spark, lookup, n, seed, as_of, sentinel=sentinel)
     if nulls:
-        users = synth.inject_nulls(users, seed)
+        users = synth.inject_nulls(users, seed, counts=(n + 1, n))
     cells = users.select(*[F.col(c).cast("string").alias(c) for c in USER_CELLS])
     if protect == "mask":
         cells = ops.mask_columns(cells, USER_CELLS, mask)

@@ -54,8 +54,9 @@ def generate_users(spark: SparkSession, root: str, seed: int = SEED, as_of: dt.d
 
 
 def inject_nulls(spark: SparkSession, root: str, seed: int = SEED, as_of: dt.date = AS_OF) -> DataFrame:
-    users = ops.generate_users(spark, _lookup(spark, root), _user_count(spark, root), seed, as_of)
-    return ops.inject_nulls(users, seed)
+    n = _user_count(spark, root)
+    users = ops.generate_users(spark, _lookup(spark, root), n, seed, as_of)
+    return ops.inject_nulls(users, seed, counts=(n + 1, n))
 
 
 def derive_emails(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import traffic as ops
 from quarry.plans.outputs import row_counts, write_outputs
@@ -48,19 +47,11 @@ def web_top_urls(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """The traffic job: dates the requests, exposes them to SQL as ``traffic``, writes
-    top IPs, requests per method, the 404 count and bytes per day as named outputs, and
-    returns the row count of each."""
+    """The traffic job: dates the requests and exposes them to SQL as ``traffic``, then
+    writes top IPs, requests per method, the 404 count and bytes per day as named
+    outputs, all cut from one scan of the requests, and returns each one's row count."""
     ops.traffic_with_date(_logs(spark, root)).createOrReplaceTempView("traffic")
-    traffic = spark.table("traffic")
-    results = {
-        "top_ips": ops.top_ips(traffic, 10),
-        "requests_by_method": ops.requests_by_method(traffic),
-        "count_status": ops.count_status(traffic, 404),
-        "response_size_by_day": spark.sql(
-            "SELECT date, CAST(sum(response_size) AS BIGINT) AS total_response_size "
-            "FROM traffic GROUP BY date ORDER BY date NULLS FIRST"),
-    }
+    results = ops.traffic_report(spark.table("traffic").drop("date"), 10, 404)
     paths = write_outputs(results, work_path(spark, "web_traffic_report"))
     return row_counts(spark, paths)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and coalesces
 # partitions from runtime sizes and splits skewed join partitions; timestamps without a
@@ -54,6 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder now and returns a DataFrame reading
+    it back. Several results built from one small intermediate then share a single
+    computation of it, and a lost executor does not force recomputing its lineage.
+    Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to remove the files once the
+    DataFrame is no longer referenced."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's outputs and intermediate tables."""
     return "/".join([shared_dir(spark), "quarry", *parts])
@@ -72,5 +82,5 @@ def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "work_path", "fresh_path",
+__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "materialize", "work_path", "fresh_path",
            "is_local_path", "local_os_path"]

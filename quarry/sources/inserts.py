@@ -119,8 +119,22 @@ def join_full_names(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def full_names(rows: DataFrame) -> DataFrame:
-    """Full names from insert rows, after the primary-key checks."""
-    return join_full_names(name_tables(rows))
+    """Full names from insert rows, after the primary-key checks, in one shuffle.
+
+    Rows with a valid id are grouped by id once; an id survives when each of the three
+    targets has exactly one row for it, which is the primary-key rule of every table
+    and the inner join of the three, and its parts are that row's names.
+    """
+    typed = _typed(rows.filter(F.col("target").isin(*NAME_TARGETS))).filter(F.col("id").isNotNull())
+    per_id = typed.groupBy("id").agg(*[
+        agg for t in NAME_TARGETS for agg in (
+            F.count_if(F.col("target") == t).alias(f"_{t}_rows"),
+            F.max(F.when(F.col("target") == t, F.col("name"))).alias(t))])
+    single = F.lit(True)
+    for t in NAME_TARGETS:
+        single = single & (F.col(f"_{t}_rows") == 1)
+    full = F.concat(F.col("last_name"), F.lit(" "), F.col("first_name"), F.lit(" "), F.col("patronymic"))
+    return per_id.filter(single).select("id", full.alias("full_name")).orderBy(F.desc_nulls_first("full_name"))
 
 
 def course_rows(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,12 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str,
     whole current result into the published table, which replaces the previous one."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(table)
+        # The shaped result may read the batch several times; keep it for the write.
+        batch.persist()
+        try:
+            shape(batch).write.mode("overwrite").parquet(table)
+        finally:
+            batch.unpersist()
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))

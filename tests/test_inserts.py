@@ -62,3 +62,12 @@ def test_course_rules(spark):
     counts = {r.target: r for r in ops.constraint_violations(rows).collect()}
     assert counts["de_course"].duplicate_ids == 1 and counts["de_course"].over_length == 1
     assert counts["de_course"].null_score == 1 and counts["last_name"].null_score == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_shuffle_full_names_match(spark, request, which):
+    from quarry.sources.tables import read_table
+
+    root = request.getfixturevalue(which)
+    assert_same_rows(ops.full_names(read_table(spark, root, "insert_rows")), duck(root),
+                     inserts.FULL_NAMES_SQL)

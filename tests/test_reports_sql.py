@@ -45,3 +45,30 @@ CASES = [
 def test_matches_duckdb(spark, request, which, fn, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same_rows(fn(spark, root), duck(root), sql, ordered=ordered, rel=1e-7)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_traffic_report_parts(spark, request, which):
+    from quarry.operators.traffic import traffic_report
+    from quarry.sources.tables import read_table
+
+    root = request.getfixturevalue(which)
+    parts = traffic_report(read_table(spark, root, "web_requests"))
+    con = duck(root)
+    assert_same_rows(parts["top_ips"], con, traffic.TOP_IPS_SQL, ordered=True)
+    assert_same_rows(parts["requests_by_method"], con, traffic.REQUESTS_BY_METHOD_SQL)
+    assert_same_rows(parts["count_status"], con, traffic.COUNT_STATUS_SQL)
+    assert_same_rows(parts["response_size_by_day"], con, traffic.RESPONSE_SIZE_BY_DAY_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_books_report_parts(spark, request, which):
+    from quarry.operators.books import books_report
+    from quarry.sources.tables import read_table
+
+    root = request.getfixturevalue(which)
+    parts = books_report(read_table(spark, root, "books"), read_table(spark, root, "authors"))
+    con = duck(root)
+    assert_same_rows(parts["top_authors_by_revenue"], con, books.TOP_AUTHORS_BY_REVENUE_SQL, ordered=True)
+    assert_same_rows(parts["avg_price_by_author"], con, books.AVG_PRICE_BY_AUTHOR_SQL, rel=1e-7)
+    assert_same_rows(parts["books_per_genre"], con, books.BOOKS_PER_GENRE_SQL)
