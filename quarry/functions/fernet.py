@@ -67,10 +67,14 @@ def encrypt_text(text: Column, key: str) -> Column:
     return F.transform(F.array(ciphertext), token)[0]
 
 
-def token_is_valid(token: Column, key: str) -> Column:
-    """True when the token has version 0x80 and its HMAC verifies under ``key``."""
+def token_bytes(token: Column) -> Column:
+    """The bytes of a token; null when it is not base64."""
+    return F.try_to_binary(F.translate(token, "-_", "+/"), F.lit("base64"))
+
+
+def bytes_are_valid(raw: Column, key: str) -> Column:
+    """True when token bytes have version 0x80 and their HMAC verifies under ``key``."""
     signing, _ = split_key(key)
-    raw = F.try_to_binary(F.translate(token, "-_", "+/"), F.lit("base64"))
     n = F.octet_length(raw)
     body = raw.substr(F.lit(1), n - MAC_BYTES)
     mac = raw.substr(n - (MAC_BYTES - 1), F.lit(MAC_BYTES))
@@ -82,13 +86,27 @@ def token_is_valid(token: Column, key: str) -> Column:
     )
 
 
-def decrypt_token(token: Column, key: str) -> Column:
-    """The text inside a Fernet token. A token that fails verification fails the query."""
-    signing, encryption = split_key(key)
-    raw = F.try_to_binary(F.translate(token, "-_", "+/"), F.lit("base64"))
+def token_is_valid(token: Column, key: str) -> Column:
+    """True when the token has version 0x80 and its HMAC verifies under ``key``."""
+    return bytes_are_valid(token_bytes(token), key)
+
+
+def decrypt_bytes(raw: Column, key: str) -> Column:
+    """The text inside token bytes (see ``token_bytes``); bytes that fail verification
+    fail the query. Give it a column computed beforehand, so the bytes are decoded once."""
+    _, encryption = split_key(key)
     n = F.octet_length(raw)
     iv_and_ciphertext = raw.substr(F.lit(10), n - 9 - MAC_BYTES)
     plain = F.aes_decrypt(iv_and_ciphertext, F.lit(encryption), F.lit("CBC"), F.lit("PKCS"))
-    return F.when(token.isNull(), F.lit(None).cast("string")).when(
-        token_is_valid(token, key), plain.cast("string")
+    return F.when(raw.isNull(), F.lit(None).cast("string")).when(
+        bytes_are_valid(raw, key), plain.cast("string")
     ).otherwise(F.raise_error(F.lit("Fernet token failed verification")).cast("string"))
+
+
+def decrypt_token(token: Column, key: str) -> Column:
+    """The text inside a Fernet token. A token that fails verification fails the query;
+    text that is not base64 fails too."""
+    raw = token_bytes(token)
+    return F.when(token.isNotNull() & raw.isNull(),
+                  F.raise_error(F.lit("Fernet token failed verification")).cast("string")
+                  ).otherwise(decrypt_bytes(raw, key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import access_report as ops
-from quarry.session import work_path
+from quarry.session import spread, work_path
 from quarry.sources import access_log as src
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import read_table
@@ -29,7 +29,7 @@ def access_log_records(spark: SparkSession, root: str) -> DataFrame:
     """Parses the log once and writes every line to one table partitioned by outcome,
     so records and quarantine come from the same pass; returns the records."""
     folder = work_path(spark, "access_log", "parsed")
-    (src.parse_records(_lines(spark, root)).drop("local_date")
+    (src.parse_records(spread(_lines(spark, root))).drop("local_date")
      .write.mode("overwrite").partitionBy("outcome").parquet(folder))
     return (spark.read.parquet(folder).filter(F.col("outcome") == "record")
             .select(*src.RECORD_COLUMNS))

@@ -64,6 +64,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a narrow input over all cores before CPU-heavy row work (regular
+    expressions, ciphers, word splitting). An input that already has at least as many
+    partitions as the cluster has cores is returned unchanged, so large tables are never
+    reshuffled; a small one (say, one Parquet row group) is split round-robin."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's outputs and intermediate tables."""
     return "/".join([shared_dir(spark), "quarry", *parts])
@@ -82,5 +93,5 @@ def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "materialize", "work_path", "fresh_path",
+__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "materialize", "spread", "work_path", "fresh_path",
            "is_local_path", "local_os_path"]
