@@ -163,3 +163,38 @@ def derive_emails(rows: DataFrame, seed: int, key: Column | str,
     domain = F.element_at(F.array(*[F.lit(d) for d in domains]),
                           (draw(seed, "domain", key_col, len(domains)) + 1).cast("int"))
     return rows.withColumn("email", F.concat(transliterate("name"), F.col("id"), domain))
+
+
+# Request methods, response codes and URL path words of generated web logs.
+WEB_METHODS = ("GET", "POST", "PUT", "DELETE")
+WEB_STATUS_CODES = (200, 301, 404, 500)
+URL_WORDS = ("app", "blog", "category", "explore", "list", "main", "posts", "search", "tags",
+             "wp-content", "home", "about", "index", "help", "login", "register")
+RESPONSE_SIZE_RANGE = (100, 10_000)
+
+
+def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.datetime) -> DataFrame:
+    """``n`` synthetic request records shaped like the request table.
+
+    ip: four random octets; ts: a second between 1 January of ``as_of``'s year and
+    ``as_of``; method: GET, POST, PUT or DELETE; url: '/' and one to three path words;
+    response_code: 200, 301, 404 or 500; response_size: 100-10000 inclusive. All values
+    are seeded draws keyed by the row number, so any run gives the same rows.
+    """
+    start = dt.datetime(as_of.year, 1, 1)
+    span = max(int((as_of - start).total_seconds()), 0) + 1
+    key = F.col("id").cast("string")
+
+    def pick(purpose: str, values: tuple) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]),
+                            (draw(seed, purpose, key, len(values)) + 1).cast("int"))
+
+    segments = draw(seed, "url-length", key, 3)
+    words = [F.when(segments >= i, pick(f"url-word-{i}", URL_WORDS)) for i in range(3)]
+    return spark.range(n).select(
+        F.concat_ws(".", *[draw(seed, f"ip-{i}", key, 256).cast("string") for i in range(4)]).alias("ip"),
+        F.timestamp_add("SECOND", draw(seed, "time", key, span), F.lit(start).cast("timestamp_ntz")).alias("ts"),
+        pick("method", WEB_METHODS).alias("method"),
+        F.concat(F.lit("/"), F.concat_ws("/", *words)).alias("url"),
+        pick("status", WEB_STATUS_CODES).cast("int").alias("response_code"),
+        _uniform_between(seed, "size", key, *RESPONSE_SIZE_RANGE).cast("int").alias("response_size"))

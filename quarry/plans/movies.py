@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import movies as ops
 from quarry.plans.outputs import row_counts, write_outputs
+from quarry.plans.sql import sql_over_views
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -46,8 +47,9 @@ def movies_report_job(spark: SparkSession, root: str) -> DataFrame:
     it to SQL as ``movie_cast``, writes the four results and returns their row counts."""
     folder = work_path(spark, "movies_report")
     _cast(spark, root).write.mode("overwrite").parquet(f"{folder}/_cast")
-    spark.read.parquet(f"{folder}/_cast").createOrReplaceTempView("movie_cast")
-    results = ops.movies_report(spark.table("movie_cast"), read_table(spark, root, "movies"))
+    cast = sql_over_views(spark, {"movie_cast": spark.read.parquet(f"{folder}/_cast")},
+                          "SELECT * FROM movie_cast")
+    results = ops.movies_report(cast, read_table(spark, root, "movies"))
     return row_counts(spark, write_outputs(results, folder))
 
 

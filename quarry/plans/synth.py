@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.draw import draw_sql
 from quarry.functions.translit import RUSSIAN_TO_LATIN, transliterate
 from quarry.operators import synth as ops
 from quarry.operators.words import upper_long_words as words_op
@@ -59,6 +60,15 @@ def inject_nulls(spark: SparkSession, root: str, seed: int = SEED, as_of: dt.dat
     return ops.inject_nulls(users, seed, counts=(n + 1, n))
 
 
+def generate_web_logs(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """As many synthetic request records as the request table holds, dated in the year of
+    its latest request up to that request."""
+    requests = read_table(spark, root, "web_requests")
+    stats = requests.agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last")).first()
+    last = stats["last"] or dt.datetime(AS_OF.year, AS_OF.month, AS_OF.day)
+    return ops.generate_web_logs(spark, stats["n"], seed, last.replace(microsecond=0))
+
+
 def derive_emails(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Emails for the users of unprotected snapshot files."""
     rows = read_with_row_id(spark, root, "user_rows", "_row").filter(
@@ -78,3 +88,24 @@ SELECT doc_id, CAST(position AS INTEGER) AS position, upper(replace(word, 'ß',
   SELECT doc_id, generate_subscripts(w, 1) - 1 AS position, unnest(w) AS word
   FROM (SELECT doc_id, regexp_extract_all(text, '[^ \t\n\r\f\x{0B}]+') AS w FROM documents))
 WHERE length(word) > 3"""
+
+
+def _draw(purpose: str, m: int) -> str:
+    return draw_sql(SEED, purpose, "CAST(id AS VARCHAR)", str(m))
+
+
+def _pick(purpose: str, values: tuple) -> str:
+    items = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+    return f"[{items}][{_draw(purpose, len(values))} + 1]"
+
+
+_LAST = "(SELECT date_trunc('second', max(ts)) FROM web_requests)"
+GENERATE_WEB_LOGS_SQL = f"""
+SELECT {" || '.' || ".join(f"CAST({_draw(f'ip-{i}', 256)} AS VARCHAR)" for i in range(4))} AS ip,
+  CAST(date_trunc('year', {_LAST}) + to_seconds({draw_sql(SEED, 'time', "CAST(id AS VARCHAR)",
+       f"(epoch({_LAST}) - epoch(date_trunc('year', {_LAST})))::BIGINT + 1")}) AS TIMESTAMP) AS ts,
+  {_pick('method', ops.WEB_METHODS)} AS method,
+  '/' || concat_ws('/', {", ".join(f"CASE WHEN {_draw('url-length', 3)} >= {i} THEN {_pick(f'url-word-{i}', ops.URL_WORDS)} END" for i in range(3))}) AS url,
+  CAST({_pick('status', ops.WEB_STATUS_CODES)} AS INTEGER) AS response_code,
+  CAST(100 + {_draw('size', 9901)} AS INTEGER) AS response_size
+FROM (SELECT row_number() OVER () - 1 AS id FROM web_requests)"""

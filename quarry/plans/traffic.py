@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import traffic as ops
 from quarry.plans.outputs import row_counts, write_outputs
+from quarry.plans.sql import sql_over_views
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -50,8 +51,9 @@ def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The traffic job: dates the requests and exposes them to SQL as ``traffic``, then
     writes top IPs, requests per method, the 404 count and bytes per day as named
     outputs, all cut from one scan of the requests, and returns each one's row count."""
-    ops.traffic_with_date(_logs(spark, root)).createOrReplaceTempView("traffic")
-    results = ops.traffic_report(spark.table("traffic").drop("date"), 10, 404)
+    traffic = sql_over_views(spark, {"traffic": ops.traffic_with_date(_logs(spark, root))},
+                             "SELECT * FROM traffic")
+    results = ops.traffic_report(traffic.drop("date"), 10, 404)
     paths = write_outputs(results, work_path(spark, "web_traffic_report"))
     return row_counts(spark, paths)
 

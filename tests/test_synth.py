@@ -12,6 +12,7 @@ from quarry.sources.tables import read_table, read_with_row_id
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (synth.generate_web_logs, synth.GENERATE_WEB_LOGS_SQL),
     (synth.transliterate_columns, synth.TRANSLITERATE_COLUMNS_SQL),
     (synth.upper_long_words, synth.UPPER_LONG_WORDS_SQL),
 ]
@@ -112,3 +113,17 @@ def test_derive_emails(spark, sf001):
     out = synth.derive_emails(spark, sf001).collect()
     assert out and all(any(r.email.endswith(d) for d in ops.DEFAULT_DOMAINS) for r in out)
     assert all(not r.file_name.__contains__("safe") for r in out)
+
+
+def test_web_logs_ranges_and_partitioning(spark):
+    logs = ops.generate_web_logs(spark, 2000, 5, dt.datetime(2024, 3, 1, 12, 0, 0))
+    rows = logs.collect()
+    assert len(rows) == 2000
+    assert all(dt.datetime(2024, 1, 1) <= r.ts <= dt.datetime(2024, 3, 1, 12) for r in rows)
+    assert {r.method for r in rows} == set(ops.WEB_METHODS)
+    assert {r.response_code for r in rows} == set(ops.WEB_STATUS_CODES)
+    assert all(100 <= r.response_size <= 10000 for r in rows)
+    assert all(all(0 <= int(o) <= 255 for o in r.ip.split(".")) for r in rows)
+    assert all(1 <= len(r.url.split("/")) - 1 <= 3 for r in rows)
+    again = ops.generate_web_logs(spark, 2000, 5, dt.datetime(2024, 3, 1, 12, 0, 0)).repartition(3)
+    assert logs.exceptAll(again).isEmpty()
