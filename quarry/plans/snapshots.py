@@ -4,8 +4,6 @@ the protection queries over the snapshot table."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from quarry.operators import protect as ops
 from quarry.operators import synth
 from quarry.sources import fs
 from quarry.sources.lookup import read_lookup
-from quarry.sources.snapshots import SnapshotStore, snapshot_name, write_snapshot
+from quarry.sources.snapshots import SnapshotStore, snapshot_name
 from quarry.sources.tables import USER_CELLS, read_table
 
 SWEEP_COLUMNS = ("source", "target", *USER_CELLS)
@@ -59,8 +57,7 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
     staging = store.staging()
     try:
         written = store.write_many(tokens.drop("file_name"), "target", staging)
-        copies = reduce(DataFrame.unionByName, [
-            store.read_folder(path).withColumn("target", F.lit(name)) for name, path in written.items()])
+        copies = store.read_partitioned(staging, "target")
         restored = ops.decrypt_columns(copies, USER_CELLS, key).select("target", *USER_CELLS)
         expected = sources.select(F.element_at(target_of, F.col("file_name")).alias("target"),
                                   *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in USER_CELLS])
@@ -76,12 +73,12 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
                 store.retire(source)
     finally:
         fs.remove_own(spark, staging)
-    source_of = F.create_map(*[F.lit(x) for s, t in published for x in (t, s)])
     if not published:
         return _empty_sweep(spark)
-    out = reduce(DataFrame.unionByName, [
-        store.read_folder(store.path(t)).withColumn("target", F.lit(t)) for _, t in published])
-    return out.select(F.element_at(source_of, F.col("target")).alias("source"), "target", *USER_CELLS)
+    source_of = F.create_map(*[F.lit(x) for s, t in published for x in (t, s)])
+    out = store.read([t for _, t in published])
+    return out.select(F.element_at(source_of, F.col("file_name")).alias("source"),
+                      F.col("file_name").alias("target"), *USER_CELLS)
 
 
 def user_snapshot_job(store: SnapshotStore, lookup: DataFrame, n: int, seed: int, as_of: dt.date,

@@ -61,9 +61,16 @@ class SnapshotStore:
             return self.spark.createDataFrame([], T.StructType(
                 [T.StructField("file_name", T.StringType()), *CELL_SCHEMA.fields]))
         df = read_csv(self.spark, [self.path(n) for n in names], CELL_SCHEMA)
-        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        # The folder of each part file, decoded from the file's URI.
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
         return df.select(name.alias("file_name"), *USER_CELLS)
 
+    def read_partitioned(self, folder: str, name_col: str) -> DataFrame:
+        """Rows written by ``write_many`` into ``folder``, with ``name_col`` restored."""
+        schema = T.StructType([*CELL_SCHEMA.fields, T.StructField(name_col, T.StringType())])
+        return read_csv(self.spark, folder, schema).select(name_col, *USER_CELLS)
+
     def read_folder(self, path: str) -> DataFrame:
         """The seven cells of every CSV part file in ``path``."""
         return read_csv(self.spark, path, CELL_SCHEMA)

@@ -156,3 +156,13 @@ def test_daily_job(spark, sf001):
     again = jobs.user_snapshot_job(store, lookup, 20, 1, dt.date(2024, 8, 1), nulls=True, sweep=True)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows.collect()))
     assert store.read(["2024-08-01-dev.csv"]).count() == 42
+
+
+def test_names_with_spaces_and_signs_survive(spark):
+    store = _store(spark)
+    name = "2024-07-31-dev copy+1%.csv"
+    store.append(_users(spark, ROWS[:2]), name)
+    assert store.names() == [name]
+    assert {r.file_name for r in store.read([name]).collect()} == {name}
+    swept = jobs.protect_snapshots(store, dt.date(2024, 8, 2), generate_key(), 60)
+    assert {(r.source, r.target) for r in swept.collect()} == {(name, "2024-07-31-dev copy+1%_safe.csv")}
