@@ -115,9 +115,11 @@ def _plain_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_rows").filter(~F.col("file_name").contains("safe"))
 
 
-def newest_snapshot_date(rows: DataFrame) -> dt.date:
-    """The latest date among snapshot names, used as the run date of registered runs."""
-    return rows.agg(F.max(ops.snapshot_date("file_name"))).first()[0]
+def newest_snapshot_date(rows: DataFrame) -> dt.date | None:
+    """The latest date among unprotected snapshot names: the day the daily job last wrote
+    plain data, used as the run date of registered runs."""
+    plain = rows.filter(~F.col("file_name").contains("safe"))
+    return plain.agg(F.max(ops.snapshot_date("file_name"))).first()[0]
 
 
 def mask_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -138,9 +140,32 @@ def decrypt_columns(spark: SparkSession, root: str, key: str | None = None) -> D
 def select_unprotected_snapshots(spark: SparkSession, root: str, as_of: dt.date | None = None,
                                  days: int = 60) -> DataFrame:
     rows = read_table(spark, root, "user_rows")
-    return ops.select_unprotected_snapshots(rows, as_of or newest_snapshot_date(rows), days)
+    as_of = as_of or newest_snapshot_date(rows) or dt.date.today()
+    return ops.select_unprotected_snapshots(rows, as_of, days)
 
 
 def lookup_for(spark: SparkSession, root: str) -> DataFrame:
     return read_lookup(read_table(spark, root, "lookup_lines"))
 
+
+
+_DATED = """(SELECT file_name, CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS snapshot_date
+  FROM (SELECT DISTINCT file_name FROM user_rows))"""
+SELECT_UNPROTECTED_SNAPSHOTS_SQL = f"""
+WITH d AS {_DATED},
+a AS (SELECT max(snapshot_date) AS as_of FROM d WHERE NOT contains(file_name, 'safe'))
+SELECT file_name, snapshot_date FROM d, a
+WHERE snapshot_date > as_of - 60 AND day(snapshot_date) % 2 = 1 AND NOT contains(file_name, 'safe')"""
+
+
+def _mask_sql(col: str) -> str:
+    cases = " ".join(f"WHEN '{k.replace(chr(39), chr(39) * 2)}' THEN '{v.replace(chr(39), chr(39) * 2)}'"
+                     for k, v in ops.DEFAULT_MASK.items())
+    return (f"array_to_string(list_transform(string_split(lower(coalesce({col}, 'None')), ''), "
+            f"lambda c: CASE c {cases} ELSE c END), '') AS {col}")
+
+
+MASK_COLUMNS_SQL = f"""
+SELECT file_name, {", ".join(_mask_sql(c) for c in USER_CELLS)}
+FROM user_rows WHERE NOT contains(file_name, 'safe')"""

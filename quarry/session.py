@@ -17,6 +17,20 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Additional settings for large clusters: shuffles start wide and adaptive execution
+# coalesces them to about 256 MB per partition; scans read 512 MB splits; streaming state
+# lives in RocksDB; checkpoint files of materialized intermediates are removed once
+# unreferenced.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
     """A local session with the recommended settings, for scripts and tests."""
@@ -93,5 +107,5 @@ def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["RECOMMENDED_CONF", "local_session", "shared_dir", "materialize", "spread", "work_path", "fresh_path",
+__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize", "spread", "work_path", "fresh_path",
            "is_local_path", "local_os_path"]

@@ -166,3 +166,15 @@ def test_names_with_spaces_and_signs_survive(spark):
     assert {r.file_name for r in store.read([name]).collect()} == {name}
     swept = jobs.protect_snapshots(store, dt.date(2024, 8, 2), generate_key(), 60)
     assert {(r.source, r.target) for r in swept.collect()} == {(name, "2024-07-31-dev copy+1%_safe.csv")}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("fn,sql", [
+    (jobs.select_unprotected_snapshots, jobs.SELECT_UNPROTECTED_SNAPSHOTS_SQL),
+    (jobs.mask_columns, jobs.MASK_COLUMNS_SQL),
+], ids=["select_unprotected_snapshots", "mask_columns"])
+def test_matches_duckdb(spark, request, which, fn, sql):
+    from tests.oracle import assert_same_rows, duck
+
+    root = request.getfixturevalue(which)
+    assert_same_rows(fn(spark, root), duck(root), sql)
