@@ -34,8 +34,10 @@ def busiest_actor(cast: DataFrame, k: int = 1) -> DataFrame:
 
 
 def avg_budget_by_genre(cast: DataFrame) -> DataFrame:
-    """Mean budget per genre over cast rows: a film weighs once per cast row."""
-    return cast.groupBy("genre").agg(F.avg("budget").alias("avg_budget"))
+    """Mean budget per genre over cast rows: a film weighs once per cast row. The mean is
+    taken over exact decimals, so it does not depend on how rows are partitioned."""
+    return cast.groupBy("genre").agg(
+        F.avg(F.col("budget").cast("decimal(38,9)")).cast("double").alias("avg_budget"))
 
 
 def same_country_casts(cast: DataFrame, more_than: int = 1) -> DataFrame:

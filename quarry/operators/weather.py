@@ -52,9 +52,11 @@ def wettest_station_per_year(weather: DataFrame) -> DataFrame:
 
 
 def monthly_avg_temperature(weather: DataFrame) -> DataFrame:
-    """Mean temperature per calendar month, pooled over years and stations."""
+    """Mean temperature per calendar month, pooled over years and stations. The mean is
+    taken over exact decimals, so it does not depend on how rows are partitioned."""
     return (weather.groupBy(F.month("date").alias("month"))
-            .agg(F.avg("temperature").alias("avg_temperature")).orderBy("month"))
+            .agg(F.avg(F.col("temperature").cast(EXACT_MM)).cast("double").alias("avg_temperature"))
+            .orderBy("month"))
 
 
 def weather_report(weather: DataFrame, year: int = 2023) -> dict[str, DataFrame]:
