@@ -99,3 +99,12 @@ def sales_report(sales: DataFrame) -> DataFrame:
                      F.date_format("best_date", "yyyy-MM-dd").alias("key"),
                      F.col("best_date_total").alias("total")))))
     return detail.unionByName(best_rows.filter(F.col("key").isNotNull()))
+
+
+def sales_by_month(sales: DataFrame) -> DataFrame:
+    """Revenue per calendar month as 'yyyy-MM'; null dates are dropped, all-null totals
+    give 0. Months without sales do not appear."""
+    return (sales.filter(F.col("date").isNotNull())
+            .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
+            .agg(F.coalesce(F.sum(line_total()), F.lit(0)).cast("bigint").alias("total"))
+            .orderBy("month"))

@@ -97,3 +97,22 @@ def traffic_report(logs: DataFrame, k: int = 10, code: int = 404) -> dict[str, D
         "response_size_by_day": part("date").select("date", F.col("size_sum").alias("total_response_size"))
         .orderBy(F.asc_nulls_first("date")),
     }
+
+
+def error_share_by_day(logs: DataFrame) -> DataFrame:
+    """Per calendar date: requests, client errors (4xx), server errors (5xx) and the share
+    of requests that failed. Null codes count as requests, not as errors; rows with a null
+    ts form the null date."""
+    code = F.col("response_code")
+    return (traffic_with_date(logs).groupBy("date").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if((code >= 400) & (code < 500)).alias("client_errors"),
+        F.count_if((code >= 500) & (code < 600)).alias("server_errors"))
+        .withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("requests"))
+        .orderBy(F.asc_nulls_first("date")))
+
+
+def requests_by_hour(logs: DataFrame) -> DataFrame:
+    """Requests per hour of the day (0-23) over all dates; null ts are left out."""
+    return (logs.filter(F.col("ts").isNotNull()).groupBy(F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("request_count")).orderBy("hour"))

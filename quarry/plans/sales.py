@@ -30,6 +30,10 @@ def best_product_and_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.best_product_and_day(_sales(spark, root))
 
 
+def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return ops.sales_by_month(_sales(spark, root))
+
+
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The sales job: writes the line totals and the (section, key, total) report as
     named outputs and returns the report as written."""
@@ -61,3 +65,6 @@ UNION ALL SELECT 'best_product', best_product, best_product_total FROM ({BEST_PR
   WHERE best_product IS NOT NULL
 UNION ALL SELECT 'best_date', strftime(best_date, '%Y-%m-%d'), best_date_total
   FROM ({BEST_PRODUCT_AND_DAY_SQL}) WHERE best_date IS NOT NULL"""
+SALES_BY_MONTH_SQL = f"""
+SELECT strftime(date, '%Y-%m') AS month, CAST(coalesce(sum({_TOTAL}), 0) AS BIGINT) AS total
+FROM product_sales WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1"""

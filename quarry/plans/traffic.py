@@ -47,6 +47,14 @@ def web_top_urls(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.web_top_urls(_logs(spark, root), k)
 
 
+def error_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ops.error_share_by_day(_logs(spark, root))
+
+
+def requests_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return ops.requests_by_hour(_logs(spark, root))
+
+
 def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The traffic job: dates the requests and exposes them to SQL as ``traffic``, then
     writes top IPs, requests per method, the 404 count and bytes per day as named
@@ -77,3 +85,12 @@ SELECT 'top_ips' AS result, count(*) AS row_count FROM ({TOP_IPS_SQL})
 UNION ALL SELECT 'requests_by_method', count(*) FROM ({REQUESTS_BY_METHOD_SQL})
 UNION ALL SELECT 'count_status', 1
 UNION ALL SELECT 'response_size_by_day', count(*) FROM ({RESPONSE_SIZE_BY_DAY_SQL})"""
+ERROR_SHARE_BY_DAY_SQL = """
+SELECT CAST(ts AS DATE) AS date, count(*) AS requests,
+       count(*) FILTER (WHERE response_code >= 400 AND response_code < 500) AS client_errors,
+       count(*) FILTER (WHERE response_code >= 500 AND response_code < 600) AS server_errors,
+       (client_errors + server_errors) / requests AS error_share
+FROM web_requests GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+REQUESTS_BY_HOUR_SQL = """
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS request_count FROM web_requests
+WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""

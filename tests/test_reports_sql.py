@@ -15,6 +15,9 @@ CASES = [
     (traffic.unique_ips, traffic.UNIQUE_IPS_SQL, False),
     (traffic.web_top_urls, traffic.WEB_TOP_URLS_SQL, True),
     (traffic.web_traffic_report_job, traffic.WEB_TRAFFIC_REPORT_JOB_SQL, False),
+    (traffic.error_share_by_day, traffic.ERROR_SHARE_BY_DAY_SQL, True),
+    (traffic.requests_by_hour, traffic.REQUESTS_BY_HOUR_SQL, True),
+    (sales.sales_by_month, sales.SALES_BY_MONTH_SQL, True),
     (sales.sales_lines, sales.SALES_LINES_SQL, False),
     (sales.sales_by_product, sales.SALES_BY_PRODUCT_SQL, False),
     (sales.sales_by_date, sales.SALES_BY_DATE_SQL, False),
