@@ -23,6 +23,15 @@ class SweepError(RuntimeError):
     """A protected copy did not verify; its source was left untouched."""
 
 
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows the same number of times. One
+    aggregation of signed counts per distinct row; repeated rows combine map-side."""
+    cols = a.columns
+    signed = (a.select(*cols, F.lit(1).alias("_w"))
+              .unionByName(b.select(*cols, F.lit(-1).alias("_w"))))
+    return signed.groupBy(*cols).agg(F.sum("_w").alias("_n")).filter(F.col("_n") != 0).isEmpty()
+
+
 def _empty_sweep(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in SWEEP_COLUMNS))
 
@@ -61,8 +70,7 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
         restored = ops.decrypt_columns(copies, USER_CELLS, key).select("target", *USER_CELLS)
         expected = sources.select(F.element_at(target_of, F.col("file_name")).alias("target"),
                                   *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in USER_CELLS])
-        if set(written) != set(pairs.values()) or not restored.exceptAll(expected).isEmpty() \
-                or not expected.exceptAll(restored).isEmpty():
+        if set(written) != set(pairs.values()) or not same_multiset(restored, expected):
             raise SweepError("protected copies do not match their sources")
         published = []
         for source, target in sorted(pairs.items()):

@@ -178,3 +178,10 @@ def test_matches_duckdb(spark, request, which, fn, sql):
 
     root = request.getfixturevalue(which)
     assert_same_rows(fn(spark, root), duck(root), sql)
+
+
+def test_same_multiset(spark):
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", "1")], "a string, b string")
+    assert jobs.same_multiset(a, a.orderBy("b"))
+    assert not jobs.same_multiset(a, a.limit(2))
+    assert not jobs.same_multiset(a, a.union(a.filter("a = 'y'")))
