@@ -98,13 +98,5 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize", "spread", "work_path", "fresh_path",
-           "is_local_path", "local_os_path"]
+__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize", "spread",
+           "work_path", "fresh_path"]

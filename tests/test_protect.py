@@ -185,3 +185,16 @@ def test_same_multiset(spark):
     assert jobs.same_multiset(a, a.orderBy("b"))
     assert not jobs.same_multiset(a, a.limit(2))
     assert not jobs.same_multiset(a, a.union(a.filter("a = 'y'")))
+
+
+def test_token_checks_as_columns(spark):
+    from quarry.functions.fernet import decrypt_token, token_is_valid
+
+    key = generate_key()
+    tokens = ops.encrypt_columns(_users(spark, ROWS[:2]), USER_CELLS, key)
+    checked = tokens.select(token_is_valid(F.col("name"), key).alias("ok"),
+                            token_is_valid(F.col("name"), generate_key()).alias("other"),
+                            decrypt_token(F.col("name"), key).alias("text")).collect()
+    assert [(r.ok, r.other, r.text) for r in checked] == [(True, False, ROWS[0][1]), (True, False, ROWS[1][1])]
+    junk = spark.createDataFrame([("not a token!",)], "t string")
+    assert junk.select(token_is_valid(F.col("t"), key)).first()[0] is False

@@ -127,3 +127,16 @@ def test_web_logs_ranges_and_partitioning(spark):
     assert all(1 <= len(r.url.split("/")) - 1 <= 3 for r in rows)
     again = ops.generate_web_logs(spark, 2000, 5, dt.datetime(2024, 3, 1, 12, 0, 0)).repartition(3)
     assert logs.exceptAll(again).isEmpty()
+
+
+def test_lookup_from_text_files(spark, tmp_path):
+    from quarry.sources.lookup import read_lookup_files
+
+    # Made-up lookup files: a repeated value, a trailing carriage return, an empty line.
+    (tmp_path / "names.txt").write_text("Анна\nАнна\r\n  Иван-Петр \n\n", encoding="utf-8")
+    (tmp_path / "cities.txt").write_text("Тверь\n", encoding="utf-8")
+    lines = read_lookup_files(spark, {"names.txt": str(tmp_path / "names.txt"),
+                                      "cities.txt": str(tmp_path / "cities.txt")})
+    got = sorted((r.file, r.idx, r.value) for r in read_lookup(lines).collect())
+    assert got == [("cities.txt", 0, "Тверь"), ("names.txt", 0, ""), ("names.txt", 1, "Анна"),
+                   ("names.txt", 2, "Анна"), ("names.txt", 3, "Иван-Петр")]
