@@ -87,3 +87,9 @@ def access_log_bytes_by_day(lines: DataFrame) -> DataFrame:
     records = parse_records(spread(lines)).filter(F.col("outcome") == "record")
     return (records.groupBy(F.col("local_date").alias("date"))
             .agg(F.sum("bytes").cast("bigint").alias("total_bytes")))
+
+
+def access_log_quarantine_by_reason(lines: DataFrame) -> DataFrame:
+    """Lines that are not valid records, counted per reason (format, ip, time, bytes)."""
+    rejected = parse_records(spread(lines)).filter(F.col("outcome") == "quarantine")
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("line_count")).orderBy("reason")

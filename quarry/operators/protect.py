@@ -93,3 +93,12 @@ def select_unprotected_snapshots(names: DataFrame, as_of: dt.date, days: int = 6
     """(file_name, snapshot_date) of the distinct names that qualify for protection."""
     return (names.select(column).distinct().filter(is_unprotected_recent(column, as_of, days))
             .select(F.col(column).alias("file_name"), snapshot_date(column).alias("snapshot_date")))
+
+
+def snapshot_inventory(rows: DataFrame, column: str = "file_name") -> DataFrame:
+    """Per snapshot file: its date (null when the name has none), whether it is protected
+    (the name contains 'safe'), and its number of data rows."""
+    return (rows.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.col(column).alias("file_name"), snapshot_date(column).alias("snapshot_date"),
+                    F.col(column).contains("safe").alias("protected"), "row_count")
+            .orderBy("file_name"))

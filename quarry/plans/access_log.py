@@ -41,6 +41,10 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder).filter(F.col("outcome") == "quarantine").select("line", "reason")
 
 
+def access_log_quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return ops.access_log_quarantine_by_reason(_lines(spark, root))
+
+
 def access_log_report(spark: SparkSession, root: str) -> DataFrame:
     """Writes the report as CSV, replacing the previous one, and returns it as written."""
     path = work_path(spark, "access_log", "report")

@@ -152,6 +152,10 @@ def select_unprotected_snapshots(spark: SparkSession, root: str, as_of: dt.date
     return ops.select_unprotected_snapshots(rows, as_of, days)
 
 
+def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return ops.snapshot_inventory(read_table(spark, root, "user_rows"))
+
+
 def lookup_for(spark: SparkSession, root: str) -> DataFrame:
     return read_lookup(read_table(spark, root, "lookup_lines"))
 
@@ -177,3 +181,8 @@ def _mask_sql(col: str) -> str:
 MASK_COLUMNS_SQL = f"""
 SELECT file_name, {", ".join(_mask_sql(c) for c in USER_CELLS)}
 FROM user_rows WHERE NOT contains(file_name, 'safe')"""
+SNAPSHOT_INVENTORY_SQL = """
+SELECT file_name, CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS snapshot_date,
+  contains(file_name, 'safe') AS protected, count(*) AS row_count
+FROM user_rows GROUP BY file_name ORDER BY file_name"""

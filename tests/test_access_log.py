@@ -77,3 +77,13 @@ def test_strict_records_and_quarantine(spark):
     others = [r for line, r in parsed.items() if line != good]
     assert all(r.outcome == "quarantine" and r.ip is None for r in others)
     assert {r.reason for r in others} == {"format", "ip", "time"}
+
+
+def test_quarantine_by_reason_adds_up(spark, sf001):
+    from quarry.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "access_lines")
+    by_reason = {r.reason: r.line_count for r in ops.access_log_quarantine_by_reason(lines).collect()}
+    records = access_log.access_log_records(spark, sf001).count()
+    assert sum(by_reason.values()) + records == lines.count()
+    assert set(by_reason) <= {"format", "ip", "time", "bytes"} and by_reason["format"] > 0
