@@ -18,11 +18,14 @@ def read_lookup(lines: DataFrame) -> DataFrame:
     within each file. Empty lines give '' and repeated lines stay separate rows.
 
     Indexes follow the sorted values, so the same lines get the same indexes however the
-    input is partitioned (equal values are interchangeable); the sort is a range
-    partitioned shuffle, never one task per file.
+    input is partitioned (equal values are interchangeable). The sort is a range
+    partitioned shuffle, never one task per file, and its key ends with each line's scan
+    position so that many copies of one value still spread over several partitions.
     """
-    values = lines.select("file", strip_white_space("line").alias("value")).orderBy("file", "value")
-    return dense_index(values, ["file"], "idx").select("file", "idx", "value")
+    values = lines.select("file", strip_white_space("line").alias("value"),
+                          F.monotonically_increasing_id().alias("_pos"))
+    ordered = values.orderBy("file", "value", "_pos").drop("_pos")
+    return dense_index(ordered, ["file"], "idx").select("file", "idx", "value")
 
 
 def read_lookup_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
