@@ -160,7 +160,6 @@ def lookup_for(spark: SparkSession, root: str) -> DataFrame:
     return read_lookup(read_table(spark, root, "lookup_lines"))
 
 
-
 _DATED = """(SELECT file_name, CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
   THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS snapshot_date
   FROM (SELECT DISTINCT file_name FROM user_rows))"""
