@@ -109,3 +109,42 @@ SELECT {" || '.' || ".join(f"CAST({_draw(f'ip-{i}', 256)} AS VARCHAR)" for i in
   CAST({_pick('status', ops.WEB_STATUS_CODES)} AS INTEGER) AS response_code,
   CAST(100 + {_draw('size', 9901)} AS INTEGER) AS response_size
 FROM (SELECT row_number() OVER () - 1 AS id FROM web_requests)"""
+
+
+def _user_draw(purpose: str, m: str) -> str:
+    return draw_sql(SEED, purpose, "CAST(id AS VARCHAR)", m)
+
+
+_SENTINEL = ops.Sentinel()
+_DOMAINS = ", ".join(f"'{d}'" for d in ops.DEFAULT_DOMAINS)
+_LOOKUP = f"""(SELECT file, value, row_number() OVER (PARTITION BY file ORDER BY value) - 1 AS idx
+  FROM (SELECT file, {_TRIM_WS} AS value FROM lookup_lines))"""
+_N_NAMES = "(SELECT count(*) FROM lookup_lines WHERE file = 'names.txt')"
+_N_CITIES = "(SELECT count(*) FROM lookup_lines WHERE file = 'cities.txt')"
+_LATIN = _LATIN_CASE
+GENERATE_USERS_SQL = f"""
+WITH lk AS {_LOOKUP},
+ids AS (SELECT row_number() OVER () - 1 AS id FROM user_rows)
+SELECT CAST(id AS BIGINT) AS id, nm.value AS name,
+  array_to_string(list_transform(string_split(nm.value, ''), lambda c: {_LATIN}), '')
+    || CAST(id AS VARCHAR) || [{_DOMAINS}][{_user_draw('domain', str(len(ops.DEFAULT_DOMAINS)))} + 1] AS email,
+  ct.value AS city,
+  CAST(18 + {_user_draw('age', '78')} AS INTEGER) AS age,
+  CAST(10000 + {_user_draw('salary', '140001')} AS INTEGER) AS salary,
+  CAST(DATE '{AS_OF}' - CAST(1 + {_user_draw('registered', '365')} AS INTEGER) AS DATE) AS registration_date,
+  false AS is_sentinel
+FROM ids
+JOIN lk nm ON nm.file = 'names.txt' AND nm.idx = {_user_draw('name', _N_NAMES)}
+JOIN lk ct ON ct.file = 'cities.txt' AND ct.idx = {_user_draw('city', _N_CITIES)}
+UNION ALL SELECT {_SENTINEL.id}, '{_SENTINEL.name}', '{_SENTINEL.email}', '{_SENTINEL.city}', {_SENTINEL.age},
+  {_SENTINEL.salary}, DATE '{AS_OF}', true"""
+_NULLED_COLUMNS = ops.NULLABLE_COLUMNS
+INJECT_NULLS_SQL = f"""
+WITH users AS ({GENERATE_USERS_SQL}),
+draws AS (SELECT DISTINCT {_user_draw('null-row', '(SELECT count(*) FROM user_rows)')} AS r,
+                 {_user_draw('null-column', str(len(_NULLED_COLUMNS)))} AS c
+          FROM (SELECT range AS id FROM range(CAST(floor(0.05 * ((SELECT count(*) FROM user_rows) + 1)) AS BIGINT))))
+SELECT id, {", ".join(
+    f"CASE WHEN NOT is_sentinel AND EXISTS (SELECT 1 FROM draws WHERE r = id AND c = {i}) THEN NULL ELSE {c} END AS {c}"
+    for i, c in enumerate(_NULLED_COLUMNS))}, is_sentinel
+FROM users"""

@@ -12,6 +12,8 @@ from quarry.sources.tables import read_table, read_with_row_id
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (synth.generate_users, synth.GENERATE_USERS_SQL),
+    (synth.inject_nulls, synth.INJECT_NULLS_SQL),
     (synth.generate_web_logs, synth.GENERATE_WEB_LOGS_SQL),
     (synth.transliterate_columns, synth.TRANSLITERATE_COLUMNS_SQL),
     (synth.upper_long_words, synth.UPPER_LONG_WORDS_SQL),
