@@ -185,3 +185,6 @@ SELECT file_name, CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-
   THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS snapshot_date,
   contains(file_name, 'safe') AS protected, count(*) AS row_count
 FROM user_rows GROUP BY file_name ORDER BY file_name"""
+DECRYPT_COLUMNS_SQL = f"""
+SELECT file_name, {", ".join(f"coalesce({c}, 'None') AS {c}" for c in USER_CELLS)}
+FROM user_rows WHERE NOT contains(file_name, 'safe')"""

@@ -122,7 +122,9 @@ _LOOKUP = f"""(SELECT file, value, row_number() OVER (PARTITION BY file ORDER BY
 _N_NAMES = "(SELECT count(*) FROM lookup_lines WHERE file = 'names.txt')"
 _N_CITIES = "(SELECT count(*) FROM lookup_lines WHERE file = 'cities.txt')"
 _LATIN = _LATIN_CASE
-GENERATE_USERS_SQL = f"""
+def users_sql(as_of_sql: str) -> str:
+    """``generate_users`` with the registered seed and n, as of ``as_of_sql``, in SQL."""
+    return f"""
 WITH lk AS {_LOOKUP},
 ids AS (SELECT row_number() OVER () - 1 AS id FROM user_rows)
 SELECT CAST(id AS BIGINT) AS id, nm.value AS name,
@@ -131,16 +133,22 @@ SELECT CAST(id AS BIGINT) AS id, nm.value AS name,
   ct.value AS city,
   CAST(18 + {_user_draw('age', '78')} AS INTEGER) AS age,
   CAST(10000 + {_user_draw('salary', '140001')} AS INTEGER) AS salary,
-  CAST(DATE '{AS_OF}' - CAST(1 + {_user_draw('registered', '365')} AS INTEGER) AS DATE) AS registration_date,
+  CAST({as_of_sql} - CAST(1 + {_user_draw('registered', '365')} AS INTEGER) AS DATE) AS registration_date,
   false AS is_sentinel
 FROM ids
 JOIN lk nm ON nm.file = 'names.txt' AND nm.idx = {_user_draw('name', _N_NAMES)}
 JOIN lk ct ON ct.file = 'cities.txt' AND ct.idx = {_user_draw('city', _N_CITIES)}
 UNION ALL SELECT {_SENTINEL.id}, '{_SENTINEL.name}', '{_SENTINEL.email}', '{_SENTINEL.city}', {_SENTINEL.age},
-  {_SENTINEL.salary}, DATE '{AS_OF}', true"""
+  {_SENTINEL.salary}, CAST({as_of_sql} AS DATE), true"""
+
+
 _NULLED_COLUMNS = ops.NULLABLE_COLUMNS
-INJECT_NULLS_SQL = f"""
-WITH users AS ({GENERATE_USERS_SQL}),
+
+
+def nulled_users_sql(as_of_sql: str) -> str:
+    """``inject_nulls`` over ``users_sql(as_of_sql)``, in SQL."""
+    return f"""
+WITH users AS ({users_sql(as_of_sql)}),
 draws AS (SELECT DISTINCT {_user_draw('null-row', '(SELECT count(*) FROM user_rows)')} AS r,
                  {_user_draw('null-column', str(len(_NULLED_COLUMNS)))} AS c
           FROM (SELECT range AS id FROM range(CAST(floor(0.05 * ((SELECT count(*) FROM user_rows) + 1)) AS BIGINT))))
@@ -148,3 +156,9 @@ SELECT id, {", ".join(
     f"CASE WHEN NOT is_sentinel AND EXISTS (SELECT 1 FROM draws WHERE r = id AND c = {i}) THEN NULL ELSE {c} END AS {c}"
     for i, c in enumerate(_NULLED_COLUMNS))}, is_sentinel
 FROM users"""
+
+
+GENERATE_USERS_SQL = users_sql(f"DATE '{AS_OF}'")
+INJECT_NULLS_SQL = nulled_users_sql(f"DATE '{AS_OF}'")
+READ_LOOKUP_SQL = f"""
+SELECT file, CAST(idx AS BIGINT) AS idx, value FROM {_LOOKUP}"""

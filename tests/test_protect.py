@@ -173,7 +173,8 @@ def test_names_with_spaces_and_signs_survive(spark):
     (jobs.select_unprotected_snapshots, jobs.SELECT_UNPROTECTED_SNAPSHOTS_SQL),
     (jobs.mask_columns, jobs.MASK_COLUMNS_SQL),
     (jobs.snapshot_inventory, jobs.SNAPSHOT_INVENTORY_SQL),
-], ids=["select_unprotected_snapshots", "mask_columns", "snapshot_inventory"])
+    (jobs.decrypt_columns, jobs.DECRYPT_COLUMNS_SQL),
+], ids=["select_unprotected_snapshots", "mask_columns", "snapshot_inventory", "decrypt_columns"])
 def test_matches_duckdb(spark, request, which, fn, sql):
     from tests.oracle import assert_same_rows, duck
 

@@ -12,6 +12,7 @@ from quarry.sources.tables import read_table, read_with_row_id
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (synth.read_lookup, synth.READ_LOOKUP_SQL),
     (synth.generate_users, synth.GENERATE_USERS_SQL),
     (synth.inject_nulls, synth.INJECT_NULLS_SQL),
     (synth.generate_web_logs, synth.GENERATE_WEB_LOGS_SQL),
