@@ -162,3 +162,21 @@ GENERATE_USERS_SQL = users_sql(f"DATE '{AS_OF}'")
 INJECT_NULLS_SQL = nulled_users_sql(f"DATE '{AS_OF}'")
 READ_LOOKUP_SQL = f"""
 SELECT file, CAST(idx AS BIGINT) AS idx, value FROM {_LOOKUP}"""
+
+
+def _row_key(table: str) -> str:
+    # The row identity used for draws: file name and 0-based position in the file.
+    return f"'{table}.parquet:' || CAST(row_number() OVER () - 1 AS VARCHAR)"
+
+
+SAMPLE_LOOKUP_SQL = f"""
+WITH lk AS {_LOOKUP},
+r AS (SELECT *, {_row_key('web_requests')} AS k FROM web_requests)
+SELECT ip, ts, method, url, response_code, response_size, c.value AS city
+FROM r JOIN lk c ON c.file = 'cities.txt' AND c.idx = {draw_sql(SEED, 'city', 'k', _N_CITIES)}"""
+DERIVE_EMAILS_SQL = f"""
+WITH r AS (SELECT *, {_row_key('user_rows')} AS k FROM user_rows)
+SELECT file_name, id, name,
+  array_to_string(list_transform(string_split(name, ''), lambda c: {_LATIN}), '') || id
+    || [{_DOMAINS}][{draw_sql(SEED, 'domain', 'k', str(len(ops.DEFAULT_DOMAINS)))} + 1] AS email
+FROM r WHERE NOT contains(file_name, 'safe') AND id IS NOT NULL AND name IS NOT NULL"""

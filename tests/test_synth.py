@@ -12,6 +12,8 @@ from quarry.sources.tables import read_table, read_with_row_id
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (synth.sample_lookup, synth.SAMPLE_LOOKUP_SQL),
+    (synth.derive_emails, synth.DERIVE_EMAILS_SQL),
     (synth.read_lookup, synth.READ_LOOKUP_SQL),
     (synth.generate_users, synth.GENERATE_USERS_SQL),
     (synth.inject_nulls, synth.INJECT_NULLS_SQL),
