@@ -114,3 +114,16 @@ ACCESS_LOG_BYTES_BY_DAY_SQL = f"""
 SELECT CAST(local_ts AS DATE) AS date,
        CAST(sum(TRY_CAST(m.bytes AS BIGINT)) AS BIGINT) AS total_bytes
 FROM {_VALID} WHERE local_ts IS NOT NULL GROUP BY 1"""
+ACCESS_LOG_QUARANTINE_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS line_count FROM (
+  SELECT CASE
+    WHEN m.a = '' THEN 'format'
+    WHEN NOT (CAST(m.a AS INT) <= 255 AND CAST(m.b AS INT) <= 255 AND CAST(m.c AS INT) <= 255
+              AND CAST(m.d AS INT) <= 255) THEN 'ip'
+    WHEN try_strptime(m.yyyy || '-' || m.mon || '-' || m.dd || ' ' || m.hh || ':' || m.mi || ':' || m.ss,
+                      '%Y-%b-%d %H:%M:%S') IS NULL
+         OR CAST(m.zh AS INT) > 23 OR CAST(m.zm AS INT) > 59 THEN 'time'
+    WHEN m.bytes <> '-' AND TRY_CAST(m.bytes AS BIGINT) IS NULL THEN 'bytes'
+  END AS reason
+  FROM {_PARTS})
+WHERE reason IS NOT NULL GROUP BY reason ORDER BY reason"""

@@ -15,6 +15,7 @@ CASES = [
     (access_log.access_log_report, access_log.ACCESS_LOG_REPORT_SQL, False),
     (access_log.access_log_records, access_log.ACCESS_LOG_RECORDS_SQL, False),
     (access_log.access_log_bytes_by_day, access_log.ACCESS_LOG_BYTES_BY_DAY_SQL, False),
+    (access_log.access_log_quarantine_by_reason, access_log.ACCESS_LOG_QUARANTINE_BY_REASON_SQL, True),
     (tables.table_row_counts, tables.TABLE_ROW_COUNTS_SQL, False),
     (tables.csv_round_trip, tables.CSV_ROUND_TRIP_SQL, False),
 ]
