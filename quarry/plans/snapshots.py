@@ -12,7 +12,8 @@ from quarry.operators import protect as ops
 from quarry.operators import synth
 from quarry.sources import fs
 from quarry.sources.lookup import read_lookup
-from quarry.sources.snapshots import SnapshotStore, snapshot_name
+from quarry.sources.csv import write_csv
+from quarry.sources.snapshots import CELL_SCHEMA, SnapshotStore, snapshot_name
 from quarry.sources.tables import USER_CELLS, read_table
 
 SWEEP_COLUMNS = ("source", "target", *USER_CELLS)
@@ -63,9 +64,13 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
     target_of = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
     tokens = ops.encrypt_columns(sources, USER_CELLS, key, null_as="").withColumn(
         "target", F.element_at(target_of, F.col("file_name")))
-    staging = store.staging()
+    staging, empty_staging = store.staging(), store.staging()
     try:
         written = store.write_many(tokens.drop("file_name"), "target", staging)
+        # A source with a header and no rows still gets a copy: the header alone.
+        for i, name in enumerate(sorted(set(pairs.values()) - set(written))):
+            written[name] = f"{empty_staging}/{i}"
+            write_csv(spark.createDataFrame([], CELL_SCHEMA), written[name], USER_CELLS)
         copies = store.read_partitioned(staging, "target")
         restored = ops.decrypt_columns(copies, USER_CELLS, key).select("target", *USER_CELLS)
         expected = sources.select(F.element_at(target_of, F.col("file_name")).alias("target"),
@@ -81,6 +86,7 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
                 store.retire(source)
     finally:
         fs.remove_own(spark, staging)
+        fs.remove_own(spark, empty_staging)
     if not published:
         return _empty_sweep(spark)
     source_of = F.create_map(*[F.lit(x) for s, t in published for x in (t, s)])

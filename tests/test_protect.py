@@ -200,3 +200,17 @@ def test_token_checks_as_columns(spark):
     assert [(r.ok, r.other, r.text) for r in checked] == [(True, False, ROWS[0][1]), (True, False, ROWS[1][1])]
     junk = spark.createDataFrame([("not a token!",)], "t string")
     assert junk.select(token_is_valid(F.col("t"), key)).first()[0] is False
+
+
+def test_sweep_copies_an_empty_snapshot(spark):
+    from quarry.sources.csv import write_csv
+    from quarry.sources.snapshots import CELL_SCHEMA
+
+    store = _store(spark)
+    write_csv(spark.createDataFrame([], CELL_SCHEMA), store.path("2024-07-31-dev.csv"))
+    store.append(_users(spark, ROWS[:1]), "2024-07-29-dev.csv")
+    swept = jobs.protect_snapshots(store, dt.date(2024, 8, 2), generate_key(), 60)
+    assert swept.count() == 1
+    assert store.names() == ["2024-07-29-dev.csv", "2024-07-29-dev_safe.csv",
+                             "2024-07-31-dev.csv", "2024-07-31-dev_safe.csv"]
+    assert store.read(["2024-07-31-dev_safe.csv"]).isEmpty()
