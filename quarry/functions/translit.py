@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quarry.functions.text import char_map_literal, map_characters
 
@@ -32,3 +33,9 @@ RUSSIAN_TO_LATIN = _with_capitals(LOWER_RUSSIAN_TO_LATIN)
 def transliterate(col: Column | str, mapping: dict[str, str] | None = None) -> Column:
     """Latin spelling of ``col``; characters without a mapping pass unchanged."""
     return map_characters(col, char_map_literal(mapping or RUSSIAN_TO_LATIN))
+
+
+def transliterate_columns(df: DataFrame, columns: list[str] | tuple[str, ...],
+                          mapping: dict[str, str] | None = None) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its Latin spelling."""
+    return df.select(*[transliterate(c, mapping).alias(c) if c in columns else F.col(c) for c in df.columns])

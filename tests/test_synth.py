@@ -145,3 +145,11 @@ def test_lookup_from_text_files(spark, tmp_path):
     got = sorted((r.file, r.idx, r.value) for r in read_lookup(lines).collect())
     assert got == [("cities.txt", 0, "Тверь"), ("names.txt", 0, ""), ("names.txt", 1, "Анна"),
                    ("names.txt", 2, "Анна"), ("names.txt", 3, "Иван-Петр")]
+
+
+def test_transliterate_columns_keeps_other_columns(spark):
+    from quarry.functions.translit import transliterate_columns
+
+    df = spark.createDataFrame([(1, "Юлия", "Щёкино")], "id int, name string, city string")
+    assert tuple(transliterate_columns(df, ["name"]).first()) == (1, "Yuliya", "Щёкино")
+    assert tuple(transliterate_columns(df, ["name", "city"], {"Ю": "Iu", "Щ": "Sc"}).first()) == (1, "Iuлия", "Scёкино")
