@@ -193,7 +193,9 @@ def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.datetime
     words = [F.when(segments >= i, pick(f"url-word-{i}", URL_WORDS)) for i in range(3)]
     return spark.range(n).select(
         F.concat_ws(".", *[draw(seed, f"ip-{i}", key, 256).cast("string") for i in range(4)]).alias("ip"),
-        F.timestamp_add("SECOND", draw(seed, "time", key, span), F.lit(start).cast("timestamp_ntz")).alias("ts"),
+        F.timestamp_add("SECOND", draw(seed, "time", key, span),
+                        F.make_timestamp_ntz(F.lit(start.year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+        .alias("ts"),
         pick("method", WEB_METHODS).alias("method"),
         F.concat(F.lit("/"), F.concat_ws("/", *words)).alias("url"),
         pick("status", WEB_STATUS_CODES).cast("int").alias("response_code"),
