@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import nth_field
 from quarry.session import materialize, spread
-from quarry.sources.access_log import log_fields, parse_records
+from quarry.sources.access_log import keep_outcome, log_fields, parse_records
 
 REPORT_SECTIONS = ("total_requests", "unique_ips", "method", "top_url")
 
@@ -84,12 +84,12 @@ def access_log_status_count(lines: DataFrame, code: int = 404, column: str = "li
 def access_log_bytes_by_day(lines: DataFrame) -> DataFrame:
     """Bytes per day written in the time field of valid lines, in that line's own offset;
     '-' counts as nothing and a day with only '-' has a null total."""
-    records = parse_records(spread(lines)).filter(F.col("outcome") == "record")
+    records = keep_outcome(parse_records(spread(lines)), "record", ["local_date", "bytes"])
     return (records.groupBy(F.col("local_date").alias("date"))
             .agg(F.sum("bytes").cast("bigint").alias("total_bytes")))
 
 
 def access_log_quarantine_by_reason(lines: DataFrame) -> DataFrame:
     """Lines that are not valid records, counted per reason (format, ip, time, bytes)."""
-    rejected = parse_records(spread(lines)).filter(F.col("outcome") == "quarantine")
+    rejected = keep_outcome(parse_records(spread(lines)), "quarantine", ["reason"])
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("line_count")).orderBy("reason")

@@ -116,11 +116,23 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def keep_outcome(parsed: DataFrame, outcome: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """``columns`` of the ``parse_records`` rows with ``outcome``.
+
+    Rows are kept by a generator (a one-element array for matching rows, none for the
+    rest) rather than a filter: the optimizer copies a filter's test below the
+    projection that parses the line, which would run the validation twice per line and,
+    for a spread input, before the split; a generator stays where it is.
+    """
+    wanted = F.when(F.col("outcome") == outcome, F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(F.inline(wanted))
+
+
 def access_log_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """The typed records of the valid lines; repeated lines give repeated rows."""
-    return parse_records(lines, column).filter(F.col("outcome") == "record").select(*RECORD_COLUMNS)
+    return keep_outcome(parse_records(lines, column), "record", RECORD_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """The lines that are not valid records, with their text and the reason."""
-    return parse_records(lines, column).filter(F.col("outcome") == "quarantine").select("line", "reason")
+    return keep_outcome(parse_records(lines, column), "quarantine", ["line", "reason"])
