@@ -91,3 +91,23 @@ def test_text_rules_match_python(spark, texts):
         fields = re.findall(r"[^ \t]+", t)
         for i in (1, 2, 6):
             assert row[f"f{i}"] == (fields[i - 1] if len(fields) >= i else ""), t
+
+
+def test_hot_keys_keep_results_whole(spark):
+    import collections
+
+    from quarry.sources import inserts
+
+    # Made-up rows where one id and one IP hold a third of all rows.
+    rows = [("de_course", "7" if i % 3 == 0 else str(1000 + i), f"n{i}", str(i % 100)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "target string, id string, name string, score string").repartition(6)
+    checked = {r.reason: r.n for r in inserts.course_rows(df).groupBy("reason").count()
+               .withColumnRenamed("count", "n").collect()}
+    assert checked == {"duplicate id": 1000, None: 2000}
+    counts = inserts.constraint_violations(df).first()
+    assert (counts.row_total, counts.duplicate_ids, counts.bad_id) == (3000, 1, 0)
+
+    ips = ["10.0.0.1" if i % 3 == 0 else f"10.1.{i % 50}.{i % 7}" for i in range(3000)]
+    logs = spark.createDataFrame([(ip, f"/p{i % 5}") for i, ip in enumerate(ips)], "ip string, url string")
+    want = sorted(collections.Counter(ips).items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert [tuple(r) for r in traffic.top_ips(logs.repartition(5)).collect()] == want
