@@ -153,3 +153,8 @@ def test_transliterate_columns_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "Юлия", "Щёкино")], "id int, name string, city string")
     assert tuple(transliterate_columns(df, ["name"]).first()) == (1, "Yuliya", "Щёкино")
     assert tuple(transliterate_columns(df, ["name", "city"], {"Ю": "Iu", "Щ": "Sc"}).first()) == (1, "Iuлия", "Scёкино")
+
+
+def test_transliteration_examples(spark):
+    df = spark.createDataFrame([("Любомира",), ("Меланья",), ("Ёжик Хомяков",)], "v string")
+    assert [r[0] for r in df.select(transliterate("v")).collect()] == ["Lyubomira", "Melanya", "Ezhik Khomyakov"]
