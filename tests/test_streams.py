@@ -62,3 +62,19 @@ def test_access_report_restart(spark, sf001, tmp_path):
     got = spark.read.parquet(table)
     want = access_report.access_log_report(read_table(spark, sf001, "access_lines"))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_method_counts_restart(spark, sf001, tmp_path):
+    files = _split_into_files(f"{sf001}/web_requests.parquet", str(tmp_path), 3)
+    incoming = tmp_path / "in"
+    incoming.mkdir()
+    table, checkpoint = fresh_path(spark, "t"), fresh_path(spark, "c")
+    for i, path in enumerate(files):
+        (incoming / f"p{i}.parquet").write_bytes(open(path, "rb").read())
+        records = reports.read_stream(spark, str(incoming), SCHEMAS["web_requests"])
+        reports.publish_each_batch(reports.requests_by_method_stream(records), table, checkpoint).awaitTermination()
+        # After each restart the published counts cover exactly the files seen so far.
+        seen = spark.read.schema(SCHEMAS["web_requests"]).parquet(str(incoming))
+        want = traffic.requests_by_method(seen)
+        got = spark.read.parquet(table)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
