@@ -47,6 +47,35 @@ def same_country_casts(cast: DataFrame, more_than: int = 1) -> DataFrame:
             .filter(F.col("_rows") > more_than).drop("_rows"))
 
 
+def busiest_actor_from_tables(movies: DataFrame, movie_actors: DataFrame, actors: DataFrame,
+                              k: int = 1) -> DataFrame:
+    """``busiest_actor`` over the cast, computed with the bridge aggregated first: bridge
+    rows of existing films are counted per actor before the join with actors, so a
+    prolific actor is one partial row per partition and the join sees one row per actor.
+    """
+    per_actor = (movie_actors.filter(F.col("movie_id").isNotNull())
+                 .join(movies.select("movie_id"), "movie_id", "left_semi")
+                 .groupBy("actor_id").agg(F.count(F.lit(1)).alias("n")))
+    named = per_actor.join(actors.select("actor_id", "name"), "actor_id")
+    return (named.groupBy("name").agg(F.sum("n").cast("bigint").alias("num_movies"))
+            .orderBy(F.desc("num_movies"), F.asc_nulls_last("name")).limit(k))
+
+
+def avg_budget_by_genre_from_tables(movies: DataFrame, movie_actors: DataFrame,
+                                    actors: DataFrame) -> DataFrame:
+    """``avg_budget_by_genre`` over the cast, computed with the bridge aggregated first:
+    cast rows are counted per film (for existing actors) and each film's budget weighs by
+    its count, which is the mean over cast rows."""
+    per_movie = (movie_actors.filter(F.col("actor_id").isNotNull())
+                 .join(actors.select("actor_id"), "actor_id", "left_semi")
+                 .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
+    films = per_movie.join(movies.select("movie_id", "genre", "budget"), "movie_id")
+    budget = F.col("budget").cast("decimal(38,9)")
+    weighted = F.sum(budget * F.col("n"))
+    counted = F.sum(F.when(budget.isNotNull(), F.col("n")))
+    return films.groupBy("genre").agg((weighted / counted).cast("double").alias("avg_budget"))
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None,
             tie_breaker: str | None = None) -> DataFrame:
     """``n`` rows for inspection: any rows, or the first ``n`` in the given order with

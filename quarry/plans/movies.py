@@ -24,12 +24,17 @@ def movies_per_genre(spark: SparkSession, root: str, k: int | None = None) -> Da
     return ops.movies_per_genre(read_table(spark, root, "movies"), k)
 
 
+def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, root, "movies"), read_table(spark, root, "movie_actors"),
+            read_table(spark, root, "actors"))
+
+
 def busiest_actor(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
-    return ops.busiest_actor(_cast(spark, root), k)
+    return ops.busiest_actor_from_tables(*_tables(spark, root), k=k)
 
 
 def avg_budget_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return ops.avg_budget_by_genre(_cast(spark, root))
+    return ops.avg_budget_by_genre_from_tables(*_tables(spark, root))
 
 
 def same_country_casts(spark: SparkSession, root: str, more_than: int = 1) -> DataFrame:

@@ -111,3 +111,16 @@ def test_hot_keys_keep_results_whole(spark):
     logs = spark.createDataFrame([(ip, f"/p{i % 5}") for i, ip in enumerate(ips)], "ip string, url string")
     want = sorted(collections.Counter(ips).items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [tuple(r) for r in traffic.top_ips(logs.repartition(5)).collect()] == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_film_aggregates_before_joins_equal_the_cast_versions(spark, request, which):
+    root = request.getfixturevalue(which)
+    m, ma, ac = (read_table(spark, root, t) for t in ("movies", "movie_actors", "actors"))
+    cast = movies.movie_cast(m, ma, ac)
+    a, b = movies.busiest_actor_from_tables(m, ma, ac, 5), movies.busiest_actor(cast, 5)
+    assert a.collect() == b.collect()
+    x = {r.genre: r.avg_budget for r in movies.avg_budget_by_genre_from_tables(m, ma, ac).collect()}
+    y = {r.genre: r.avg_budget for r in movies.avg_budget_by_genre(cast).collect()}
+    assert x.keys() == y.keys()
+    assert all((x[g] is None and y[g] is None) or abs(x[g] - y[g]) <= 1e-9 * abs(y[g]) for g in x)
