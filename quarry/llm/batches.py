@@ -13,6 +13,8 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from quarry.session import fresh_path
+
 # Separates words: ASCII space and the control characters from tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +34,14 @@ def ship_library(df: DataFrame) -> None:
     _ship(df.sparkSession.sparkContext.applicationId)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the cluster's shared folder and reads it back. This cuts the lineage, so
+    lost executors cost no recomputation, and tells the optimizer the real size."""
+    path = fresh_path(df.sparkSession, "interim")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def derive(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``df`` followed by ``fields`` (a DDL string), which
     ``compute`` returns for each Arrow batch of rows, one array per field. Batches are

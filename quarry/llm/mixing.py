@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import WORD
-from quarry.session import materialize
+from quarry.llm.batches import WORD, stored
 
 SLICES = 4096
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,11 +71,11 @@ def mix(docs: DataFrame, size: Column, quality: Column, source: str = "source",
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + 0.5) / float(1 << 53)
     draw = -F.log(uniform) / quality
     order = F.struct(draw.alias("draw"), F.col(key).alias("id"), size.alias("size"))
-    thin = materialize(docs.select(F.col(source).alias("source"), order.alias("order"), quality.alias("quality")))
+    thin = stored(docs.select(F.col(source).alias("source"), order.alias("order"), quality.alias("quality")))
 
     sizes = thin.groupBy("source").agg(F.sum("order.size").alias("source_size"), F.avg("quality").alias("mean_quality"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = materialize(source_targets(sizes, weights, cap).withColumn("epochs", epochs)
+    plan = stored(source_targets(sizes, weights, cap).withColumn("epochs", epochs)
                        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
 
     slice_ = F.floor((1 - F.exp(-F.col("order.draw") * F.col("mean_quality"))) * SLICES)
@@ -99,7 +98,7 @@ def mix(docs: DataFrame, size: Column, quality: Column, source: str = "source",
 
     chosen = F.coalesce(order <= F.col("_upto"), order < F.col("_first"), F.lit(False))
     copies = (F.col("_epochs") + F.when((F.col("_size") > 0) & chosen, 1).otherwise(0)).cast("int")
-    return (docs.withColumn("_size", size).join(materialize(bounds), F.col(source).eqNullSafe(F.col("_of")))
+    return (docs.withColumn("_size", size).join(stored(bounds), F.col(source).eqNullSafe(F.col("_of")))
             .select(*names, F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                     F.col("_target").alias("target"), copies.alias("copies"),
                     (F.col("_size") * copies).alias("taken")))

@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import derive, ship_library
+from quarry.llm.batches import derive, ship_library, stored
 from quarry.llm.components import components
 from quarry.llm.shingles import mix64, shingle_sets
-from quarry.session import materialize
 
 WIDTH = 5
 PERCENT = 80
@@ -168,18 +167,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
               .filter("size > 1")
               .groupBy("size", "members").agg(F.min(F.struct("token", "hub")).alias("group"))  # same sets: once
               .select("group.token", "group.hub"))
-    members = materialize(tokens.join(groups, "token"))
+    members = stored(tokens.join(groups, "token"))
     smaller = F.least("hub.shared", "set.shared")
     star = (members.filter(F.col("hub.id") != F.col("set.id"))
             .filter(_enough(smaller, F.col("hub.n"), F.col("set.n"), percent))
             .select(F.least("hub.id", "set.id").alias("a"), F.greatest("hub.id", "set.id").alias("b")).distinct())
-    first = materialize(_linked(star, sets, percent))
+    first = stored(_linked(star, sets, percent))
 
     found = components(first)
     placed = (members.select("token", F.col("set.id").alias("id"))
               .join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    open_ = materialize(placed.join(split.select("token"), "token").join(sets.select("id", "n", "profile"), "id"))
+    open_ = stored(placed.join(split.select("token"), "token").join(sets.select("id", "n", "profile"), "id"))
     a, b = open_.alias("a"), open_.alias("b")
     bound = F.aggregate(F.zip_with("a.profile", "b.profile", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id")) & (
@@ -215,9 +214,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         ids = pa.array(_set_ids(ngrams, starts).view(np.int64), mask=sizes == 0)
         return [pa.array(sizes.astype(np.int64)), ids]
 
-    sized = materialize(derive(source, "n_shingles bigint, id bigint", measure, ["key"]))
+    sized = stored(derive(source, "n_shingles bigint, id bigint", measure, ["key"]))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = materialize(_shared(source, "text", width, percent, total))
+    sets = stored(_shared(source, "text", width, percent, total))
     found = components(_links(sets, percent))
 
     placed = sized.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.llm.batches import stored
 
 STEPS_PER_SHARD = 1024
 _SLICES = 1024
@@ -52,7 +52,7 @@ def shard(rows: DataFrame, size: Column, group: list[Column], shards: int, key:
     steps = 1 << (shards * STEPS_PER_SHARD - 1).bit_length()
     names = [f"group_{i}" for i in range(len(group))]
     columns = [F.col(key).alias("key"), size.cast("bigint").alias("size"), *(g.alias(n) for g, n in zip(group, names))]
-    thin = materialize(rows.select(*columns).select(
+    thin = stored(rows.select(*columns).select(
         "*", F.shiftrightunsigned(F.xxhash64(*names), 64 - steps.bit_length() + 1).alias("step"),
         F.pmod(F.xxhash64("key", F.lit(1)), F.lit(_SLICES)).alias("slice")))
 
