@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import derive, ship_library, stored
 from quarry.llm.components import components
+from quarry.llm.packing import changes, joined, pack
 from quarry.llm.shingles import mix64, shingle_sets
 
 WIDTH = 5
@@ -32,47 +33,16 @@ _PIECES = 4  # fragments in which the overlap of a pair is counted
 _PROFILE = 32  # fragments whose n-gram counts bound the overlap of a pair
 
 
-def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Byte strings cut from ``values`` at ``starts``, which end with the total."""
-    offsets = (starts * values.itemsize).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(pa.binary())
-
-
-def _joined(table: pa.Table, column: str, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=dtype)
-
-
-def _changes(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of the sorted ``keys`` begins."""
-    new = np.zeros(len(keys[0]), dtype=bool)
-    new[:1] = True
-    for key in keys:
-        new[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(new)
-
-
 def _set_ids(ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(mix64(ngrams), dtype=np.uint64)]).astype(np.uint64)
     return mix64(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64))
 
 
-def _pack(part: np.ndarray, sets: np.ndarray, sizes: np.ndarray, ngrams: np.ndarray, *more: np.ndarray) -> list[pa.Array]:
-    """One row per part: its sets, their sizes, how many entries each has, and the entries.
-    The arguments hold one value per entry, in order of part and set."""
-    runs = _changes(part, sets)
-    rows = _changes(part[runs])
-    run_ends, entry_ends = np.append(rows, len(runs)), np.append(runs[rows], len(part))
-    counts = np.diff(np.append(runs, len(part))).astype(np.uint32)
-    return [pa.array(part[runs][rows].astype(np.int32)), _binary(sets[runs], run_ends), _binary(sizes[runs], run_ends),
-            _binary(counts, run_ends), *(_binary(m, entry_ends) for m in (ngrams, *more))]
-
-
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set, set size and n-gram of every entry."""
-    counts = _joined(table, "counts", "u4")
-    return (np.repeat(_joined(table, "sets", "u8"), counts), np.repeat(_joined(table, "sizes", "u4"), counts),
-            _joined(table, "ngrams", "u8"))
+    counts = joined(table, "counts", "u4")
+    return (np.repeat(joined(table, "sets", "u8"), counts), np.repeat(joined(table, "sizes", "u4"), counts),
+            joined(table, "ngrams", "u8"))
 
 
 _PACKED = "part int, sets binary, sizes binary, counts binary, ngrams binary"
@@ -93,31 +63,31 @@ def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int) ->
         fragment = ((ngrams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         order = np.argsort(fragment.astype(np.min_scalar_type(fragments)), kind="stable")
         row = row[order]
-        return _pack(fragment[order], sets[row], sizes[row].astype(np.uint32), ngrams[order])
+        return pack(fragment[order], sets[row], sizes[row].astype(np.uint32), ngrams[order])
 
     def count(table: pa.Table) -> pa.Table:
         sets, sizes, ngrams = _unpack(table)
         order = np.argsort(ngrams)
-        begins = _changes(ngrams[order])
+        begins = changes(ngrams[order])
         repeated = order[np.repeat(np.diff(np.append(begins, len(order))) > 1, np.diff(np.append(begins, len(order))))]
         sets, sizes, ngrams = sets[repeated], sizes[repeated], ngrams[repeated]
         order = np.lexsort((sets, ngrams))
-        order = order[_changes(ngrams[order], sets[order])]  # copies in other batches
-        begins = _changes(ngrams[order])
+        order = order[changes(ngrams[order], sets[order])]  # copies in other batches
+        begins = changes(ngrams[order])
         frequency = np.diff(np.append(begins, len(order)))
         frequency = np.repeat(frequency, frequency).astype(np.uint32)
         order, frequency = order[frequency > 1], frequency[frequency > 1]
         part = sets[order] % np.uint64(groups)
         again = np.lexsort((sets[order], part))
         order = order[again]
-        arrays = _pack(part[again], sets[order], sizes[order], ngrams[order], frequency[again])
+        arrays = pack(part[again], sets[order], sizes[order], ngrams[order], frequency[again])
         return pa.Table.from_arrays(arrays, names=["part", "sets", "sizes", "counts", "ngrams", "frequencies"])
 
     def select(table: pa.Table) -> pa.Table:
         sets, sizes, ngrams = _unpack(table)
-        order = np.lexsort((ngrams, _joined(table, "frequencies", "u4"), sets))
+        order = np.lexsort((ngrams, joined(table, "frequencies", "u4"), sets))
         sets, sizes, ngrams = sets[order], sizes[order], ngrams[order]
-        begins = _changes(sets)
+        begins = changes(sets)
         rows = []
         for start, end in zip(begins.tolist(), [*begins[1:].tolist(), len(sets)]):
             n, shared = int(sizes[start]), end - start
