@@ -88,7 +88,8 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows:
     """``docs`` with the measures, ``base_failed`` (under 20 words, or over 30 % of them in
     repeated passages) and ``kept`` (no rule rejects). Empty and null texts fail."""
     conditions = rules(text)
-    sample = stored(measure(docs.select(key, text).orderBy(F.xxhash64(key)).limit(sample_rows), text))
+    sample = stored(docs.select(key, text).orderBy(F.xxhash64(key)).limit(sample_rows))
+    sample = stored(measure(sample, text))
     order = cheapest_first(sample, conditions)
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rejected = F.when(F.col("base_failed"), True)

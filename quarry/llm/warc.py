@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import ship_library
+from quarry.llm.batches import ship_library, stored
 from quarry.session import fresh_path
 
 FILE_BYTES = 256 << 20  # compressed size at which a file is closed
@@ -115,8 +115,8 @@ def plan_records(pages: DataFrame, small: int = SMALL) -> DataFrame:
     sized = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")})
     large = sized.filter(F.col("payload_bytes") >= small)
-    repeated = (large.groupBy("payload_digest", "payload_bytes")
-                .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    repeated = stored(large.groupBy("payload_digest", "payload_bytes")
+                      .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return (sized.join(repeated, ["payload_digest", "payload_bytes"], "left")
             .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
@@ -188,14 +188,14 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
             rows, held = [], 0
             with store.open_input_stream(f"{base}/{name}", compression=None) as file:
                 for fields, http, payload in records(_inflated(file)):
-                    stored = fields["WARC-Type"] == "response"
+                    whole_page = fields["WARC-Type"] == "response"
                     rows.append({
                         "page_id": whole(fields.get("Page-ID")), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
                         "refers_to": whole(fields.get("Refers-To-Page")),
-                        "payload_bytes": len(payload) if stored else int(re.search(rb"Content-Length: (\d+)", http)[1]),
-                        "payload_digest": hashlib.sha1(payload).hexdigest() if stored
+                        "payload_bytes": len(payload) if whole_page else int(re.search(rb"Content-Length: (\d+)", http)[1]),
+                        "payload_digest": hashlib.sha1(payload).hexdigest() if whole_page
                         else base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex(),
-                        "payload": payload if stored else None})
+                        "payload": payload if whole_page else None})
                     held += len(payload)
                     if held > 8 << 20 or len(rows) == 5_000:
                         yield pa.RecordBatch.from_pylist(rows, schema)
