@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def dense_index(df: DataFrame, by: list[str], name: str = "idx") -> DataFrame:
-    """Adds ``name``: 0..c-1 within each group of ``by``, every row once.
+    """Adds ``name``: 0..c-1 within each group of ``by``, every row once, in the order of ``df``.
 
-    Rows are numbered inside each (group, input partition) slice, which is never larger
-    than one input partition, and each slice is shifted by the sizes of the slices before
-    it. The offset table has one row per group and input partition, so its size is
-    bounded by the partition count and it is broadcast. Indexes follow the order of the
-    input scan, so the same files give the same indexes on every run.
-    """
-    keyed = df.select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_pos"))
+    The rows are written to the shared folder once, with the partition and the place they have
+    there. Sizes and places both come from that copy, so they agree whatever Spark recomputes.
+    Rows are numbered inside each (group, partition) slice, and each slice is shifted by the
+    sizes of those before it."""
+    keyed = materialize(df.select("*", F.spark_partition_id().alias("_part"),
+                                  F.monotonically_increasing_id().alias("_pos")))
     slice_key = [*by, "_part"]
     numbered = keyed.withColumn(
         "_within", F.row_number().over(Window.partitionBy(*slice_key).orderBy("_pos")) - 1)
-    sizes = keyed.groupBy(*slice_key).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_size").over(Window.partitionBy(*by).orderBy("_part")
-                            .rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(*slice_key, F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    joined = numbered.join(F.broadcast(offsets), slice_key)
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_within")).cast("bigint").alias(name))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy(*slice_key).agg(F.count(F.lit(1)).alias("_size"))
+               .select(*slice_key, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    return numbered.join(offsets, slice_key).select(
+        *df.columns, (F.col("_offset") + F.col("_within")).cast("bigint").alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import nth_field
-from quarry.session import materialize, spread
+from quarry.session import materialize
 from quarry.sources.access_log import keep_outcome, log_fields, parse_records
 
 REPORT_SECTIONS = ("total_requests", "unique_ips", "method", "top_url")
@@ -23,12 +23,12 @@ REPORT_SECTIONS = ("total_requests", "unique_ips", "method", "top_url")
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """(ip, method, url) for every line, positional fields, '' when missing."""
-    return log_fields(spread(lines))
+    return log_fields(lines)
 
 
 def field_counts(lines: DataFrame) -> DataFrame:
     """Lines per ip, per method and per url as (kind, key, n), in one aggregate."""
-    fields = log_fields(spread(lines))
+    fields = log_fields(lines)
     grouped = (fields.groupingSets([["ip"], ["method"], ["url"]], "ip", "method", "url")
                .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")))
     # grouping_id bits, high to low: ip, method, url rolled up.
@@ -65,31 +65,31 @@ def access_log_report(lines: DataFrame) -> DataFrame:
 
 def top_url(lines: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` field-7 values on most lines; ties to the greatest URL."""
-    return (log_fields(spread(lines)).groupBy("url").agg(F.count(F.lit(1)).alias("request_count"))
+    return (log_fields(lines).groupBy("url").agg(F.count(F.lit(1)).alias("request_count"))
             .orderBy(F.desc("request_count"), F.desc("url")).limit(k))
 
 
 def access_log_top_ips(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` field-1 values on most lines; ties by IP ascending."""
-    return (log_fields(spread(lines)).groupBy("ip").agg(F.count(F.lit(1)).alias("request_count"))
+    return (log_fields(lines).groupBy("ip").agg(F.count(F.lit(1)).alias("request_count"))
             .orderBy(F.desc("request_count"), F.asc("ip")).limit(k))
 
 
 def access_log_status_count(lines: DataFrame, code: int = 404, column: str = "line") -> DataFrame:
     """One row: lines whose field 9 is exactly the decimal text of ``code``."""
-    return (spread(lines).filter(nth_field(column, 9) == F.lit(str(code)))
+    return (lines.filter(nth_field(column, 9) == F.lit(str(code)))
             .agg(F.count(F.lit(1)).alias("status_count")))
 
 
 def access_log_bytes_by_day(lines: DataFrame) -> DataFrame:
     """Bytes per day written in the time field of valid lines, in that line's own offset;
     '-' counts as nothing and a day with only '-' has a null total."""
-    records = keep_outcome(parse_records(spread(lines)), "record", ["local_date", "bytes"])
+    records = keep_outcome(parse_records(lines), "record", ["local_date", "bytes"])
     return (records.groupBy(F.col("local_date").alias("date"))
             .agg(F.sum("bytes").cast("bigint").alias("total_bytes")))
 
 
 def access_log_quarantine_by_reason(lines: DataFrame) -> DataFrame:
     """Lines that are not valid records, counted per reason (format, ip, time, bytes)."""
-    rejected = keep_outcome(parse_records(spread(lines)), "quarantine", ["reason"])
+    rejected = keep_outcome(parse_records(lines), "quarantine", ["reason"])
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("line_count")).orderBy("reason")

@@ -70,10 +70,10 @@ def avg_budget_by_genre_from_tables(movies: DataFrame, movie_actors: DataFrame,
                  .join(actors.select("actor_id"), "actor_id", "left_semi")
                  .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
     films = per_movie.join(movies.select("movie_id", "genre", "budget"), "movie_id")
-    budget = F.col("budget").cast("decimal(38,9)")
-    weighted = F.sum(budget * F.col("n"))
+    budget = F.col("budget").cast("decimal(24,9)")  # times a count of up to 13 digits, all 9 decimals stay
+    weighted = F.sum(budget * F.col("n").cast("decimal(13,0)"))
     counted = F.sum(F.when(budget.isNotNull(), F.col("n")))
-    return films.groupBy("genre").agg((weighted / counted).cast("double").alias("avg_budget"))
+    return films.groupBy("genre").agg((weighted.cast("double") / counted).alias("avg_budget"))
 
 
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None,

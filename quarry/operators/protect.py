@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.fernet import decrypt_bytes, encrypt_text, token_bytes
 from quarry.functions.text import char_map_literal, map_characters
-from quarry.session import spread
 
 # Characters the default mask replaces: Latin and Russian lower-case letters, digits,
 # punctuation and space.
@@ -45,14 +44,14 @@ def mask_columns(df: DataFrame, columns: tuple[str, ...] | list[str],
     """Each cell's text (``null_as`` for null), lower-cased by Unicode rules, with every
     character found in ``mapping`` replaced in a single pass."""
     m = char_map_literal(mapping or DEFAULT_MASK)
-    return _replace(spread(df), columns, lambda c: map_characters(F.lower(_cell_text(c, null_as)), m))
+    return _replace(df, columns, lambda c: map_characters(F.lower(_cell_text(c, null_as)), m))
 
 
 def encrypt_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: str,
                     null_as: str = "None") -> DataFrame:
     """Each cell's text (``null_as`` for null) as a Fernet token under ``key``. Equal
     cells give different tokens; the key is visible in the query plan."""
-    return _replace(spread(df), columns, lambda c: encrypt_text(_cell_text(c, null_as), key))
+    return _replace(df, columns, lambda c: encrypt_text(_cell_text(c, null_as), key))
 
 
 def decrypt_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: str) -> DataFrame:
@@ -60,7 +59,7 @@ def decrypt_columns(df: DataFrame, columns: tuple[str, ...] | list[str], key: st
     base64 at all, fails the query. Tokens are decoded in a projection of their own so
     each is decoded once, not once per use in the checks."""
     fail = F.raise_error(F.lit("Fernet token failed verification")).cast("binary")
-    decoded = _replace(spread(df), columns, lambda c: F.when(
+    decoded = _replace(df, columns, lambda c: F.when(
         F.col(c).isNotNull() & token_bytes(F.col(c)).isNull(), fail).otherwise(token_bytes(F.col(c))))
     return _replace(decoded, columns, lambda c: decrypt_bytes(F.col(c), key))
 

@@ -26,8 +26,6 @@ NULLABLE_COLUMNS = USER_COLUMNS[1:]
 AGE_RANGE = (18, 95)
 SALARY_RANGE = (10_000, 150_000)
 REGISTRATION_DAYS = (1, 365)
-# A lookup side larger than this is joined with a shuffle instead of being broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -43,10 +41,6 @@ class Sentinel:
     registration_date: dt.date | None = field(default=None)
 
 
-def _sized_side(lookup: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
-
-
 def _uniform_between(seed: int, purpose: str, key: Column, low: int, high: int) -> Column:
     return F.lit(low) + draw(seed, purpose, key, high - low + 1)
 
@@ -56,9 +50,8 @@ def sample_lookup(df: DataFrame, lookup: DataFrame, seed: int, key: Column | str
     """Adds ``column``: for each row an independent uniform pick among the lines of
     ``lookup`` (idx, value), so a value on k of L lines is drawn with probability k/L.
 
-    ``key`` must identify rows independently of partitioning (for tables read from
-    Parquet, ``quarry.sources.tables.read_with_row_id`` gives one). The lookup's size is
-    counted first; it is broadcast only below ``MAX_BROADCAST_ROWS``.
+    ``key`` must identify rows independently of partitioning and file layout, as that of
+    ``quarry.sources.tables.with_row_id`` does.
     """
     size = lookup.count()
     if size == 0:
@@ -66,7 +59,7 @@ def sample_lookup(df: DataFrame, lookup: DataFrame, seed: int, key: Column | str
     key_col = F.col(key) if isinstance(key, str) else key
     picked = df.withColumn("_pick", draw(seed, purpose or column, key_col, size))
     side = lookup.select(F.col("idx").alias("_pick"), F.col("value").alias(column))
-    return picked.join(_sized_side(side, size), "_pick").drop("_pick")
+    return picked.join(side, "_pick").drop("_pick")
 
 
 def with_sentinel_row(users: DataFrame, sentinel: Sentinel, as_of: dt.date) -> DataFrame:
@@ -104,8 +97,7 @@ def generate_users(spark: SparkSession, lookup: DataFrame, n: int, seed: int, as
     name_side = names.select(F.col("idx").alias("_name"), F.col("value").alias("name"),
                              transliterate("value").alias("_latin"))
     city_side = cities.select(F.col("idx").alias("_city"), F.col("value").alias("city"))
-    joined = (ids.join(_sized_side(name_side, n_names), "_name")
-              .join(_sized_side(city_side, n_cities), "_city"))
+    joined = ids.join(name_side, "_name").join(city_side, "_city")
     domain = F.element_at(F.array(*[F.lit(d) for d in domains]), (draw(seed, "domain", key, len(domains)) + 1).cast("int"))
     users = joined.select(
         F.col("id"),
@@ -168,8 +160,8 @@ def derive_emails(rows: DataFrame, seed: int, key: Column | str,
 # Request methods, response codes and URL path words of generated web logs.
 WEB_METHODS = ("GET", "POST", "PUT", "DELETE")
 WEB_STATUS_CODES = (200, 301, 404, 500)
-URL_WORDS = ("app", "blog", "category", "explore", "list", "main", "posts", "search", "tags",
-             "wp-content", "home", "about", "index", "help", "login", "register")
+URL_WORDS = ("account", "archive", "basket", "cart", "contact", "delivery", "docs", "feed",
+             "gallery", "invoices", "news", "orders", "prices", "shop", "support", "terms")
 RESPONSE_SIZE_RANGE = (100, 10_000)
 
 

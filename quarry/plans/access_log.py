@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import access_report as ops
-from quarry.session import spread, work_path
+from quarry.session import fresh_path
 from quarry.sources import access_log as src
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import read_table
@@ -25,20 +25,23 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     return ops.parse_access_log(_lines(spark, root))
 
 
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed line, written once and read back with its schema."""
+    parsed = src.parse_records(_lines(spark, root)).drop("local_date")
+    folder = fresh_path(spark, "access_log", "parsed")
+    parsed.write.partitionBy("outcome").parquet(folder)
+    return spark.read.schema(parsed.schema).parquet(folder)
+
+
 def access_log_records(spark: SparkSession, root: str) -> DataFrame:
     """Parses the log once and writes every line to one table partitioned by outcome,
     so records and quarantine come from the same pass; returns the records."""
-    folder = work_path(spark, "access_log", "parsed")
-    (src.parse_records(spread(_lines(spark, root))).drop("local_date")
-     .write.mode("overwrite").partitionBy("outcome").parquet(folder))
-    return (spark.read.parquet(folder).filter(F.col("outcome") == "record")
-            .select(*src.RECORD_COLUMNS))
+    return _parsed(spark, root).filter(F.col("outcome") == "record").select(*src.RECORD_COLUMNS)
 
 
 def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined lines with their reason, as written by ``access_log_records``."""
-    folder = work_path(spark, "access_log", "parsed")
-    return spark.read.parquet(folder).filter(F.col("outcome") == "quarantine").select("line", "reason")
+    """The quarantined lines with their reason."""
+    return _parsed(spark, root).filter(F.col("outcome") == "quarantine").select("line", "reason")
 
 
 def access_log_quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +50,7 @@ def access_log_quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame
 
 def access_log_report(spark: SparkSession, root: str) -> DataFrame:
     """Writes the report as CSV, replacing the previous one, and returns it as written."""
-    path = work_path(spark, "access_log", "report")
+    path = fresh_path(spark, "access_log", "report")
     write_csv(ops.access_log_report(_lines(spark, root)), path, ["section", "key", "value"])
     return read_csv(spark, path, REPORT_SCHEMA)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import books as ops
 from quarry.plans.outputs import row_counts, write_outputs
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def books_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The books job: writes the four book results as named outputs and returns the row
     count of each."""
     results = ops.books_report(*_tables(spark, root), year=2000, k=5)
-    return row_counts(spark, write_outputs(results, work_path(spark, "books_report")))
+    return row_counts(spark, write_outputs(results, fresh_path(spark, "books_report")))
 
 
 _JOINED = """(SELECT b.author_id, b.book_id, b.title, b.genre, b.price, b.publish_date, a.name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources import inserts as ops
 from quarry.sources.tables import read_table
 
@@ -16,18 +16,21 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "insert_rows")
 
 
-def _write_split(df: DataFrame, folder: str, columns: list[str], by: list[str]) -> None:
-    """Writes accepted and quarantined rows in one pass, partitioned by outcome."""
-    df.select(*columns, "outcome", *by).write.mode("overwrite").partitionBy("outcome", *by).parquet(folder)
+def _write_split(df: DataFrame, name: str, columns: list[str], by: list[str]) -> DataFrame:
+    """Writes accepted and quarantined rows in one pass, partitioned by outcome, and returns
+    the accepted ones. The schema is stated, so an empty table reads back as no rows."""
+    rows = df.select(*columns, "outcome", *by)
+    folder = fresh_path(df.sparkSession, "inserts", name)
+    rows.write.partitionBy("outcome", *by).parquet(folder)
+    return df.sparkSession.read.schema(rows.schema).parquet(folder).filter(F.col("outcome") == "accepted")
 
 
 def table_from_rows(spark: SparkSession, root: str) -> DataFrame:
     """Converts the literals once, writing accepted rows and the quarantine together,
     and returns the accepted rows."""
-    folder = work_path(spark, "inserts", "typed")
     parsed = ops.parse_literals(_rows(spark, root))
-    _write_split(parsed, folder, ["target", "id", "name", "score", "id_text", "score_text", "reason"], [])
-    return spark.read.parquet(folder).filter(F.col("outcome") == "accepted").select(*ops.TYPED_COLUMNS)
+    return _write_split(parsed, "typed", ["target", "id", "name", "score", "id_text", "score_text", "reason"],
+                        []).select(*ops.TYPED_COLUMNS)
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +40,8 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def full_names(spark: SparkSession, root: str) -> DataFrame:
     """Loads the three name tables keyed by id (quarantining invalid and repeated ids with
     the reason), then joins the written tables into full names."""
-    folder = work_path(spark, "inserts", "names")
     keyed = ops.keyed_rows(_rows(spark, root), ops.NAME_TARGETS)
-    _write_split(keyed, folder, ["id", "name", "id_text", "reason"], ["target"])
-    accepted = spark.read.parquet(folder).filter(F.col("outcome") == "accepted")
+    accepted = _write_split(keyed, "names", ["id", "name", "id_text", "reason"], ["target"])
     tables = {t: accepted.filter(F.col("target") == t).select("id", F.col("name").alias(t))
               for t in ops.NAME_TARGETS}
     return ops.join_full_names(tables)
@@ -48,10 +49,9 @@ def full_names(spark: SparkSession, root: str) -> DataFrame:
 
 def course_scores_load(spark: SparkSession, root: str) -> DataFrame:
     """Writes the typed course table and its quarantine in one pass; returns the table."""
-    folder = work_path(spark, "inserts", "course")
     checked = ops.course_rows(_rows(spark, root))
-    _write_split(checked, folder, ["id", "name", "score", "id_text", "score_text", "reason"], [])
-    return spark.read.parquet(folder).filter(F.col("outcome") == "accepted").select("id", "name", "score")
+    return _write_split(checked, "course", ["id", "name", "score", "id_text", "score_text", "reason"],
+                        []).select("id", "name", "score")
 
 
 # White space with the Unicode White_Space property, for RE2.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import movies as ops
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.plans.sql import sql_over_views
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
@@ -50,7 +50,7 @@ def movies_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The films job: builds the cast table once as a written table (so the three cast
     results neither repeat the joins nor depend on executors that may be lost), exposes
     it to SQL as ``movie_cast``, writes the four results and returns their row counts."""
-    folder = work_path(spark, "movies_report")
+    folder = fresh_path(spark, "movies_report")
     _cast(spark, root).write.mode("overwrite").parquet(f"{folder}/_cast")
     cast = sql_over_views(spark, {"movie_cast": spark.read.parquet(f"{folder}/_cast")},
                           "SELECT * FROM movie_cast")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sales as ops
 from quarry.plans.outputs import write_outputs
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     sales = _sales(spark, root)
     paths = write_outputs({"sales_lines": ops.sales_lines(sales),
                            "sales_report": ops.sales_report(sales)},
-                          work_path(spark, "sales_report"))
+                          fresh_path(spark, "sales_report"))
     return spark.read.parquet(paths["sales_report"])
 
 

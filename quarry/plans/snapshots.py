@@ -50,9 +50,12 @@ def protect_snapshots(store: SnapshotStore, as_of: dt.date, key: str, days: int
     step fails the staging folder is removed and the sources are untouched. A second run
     with the same ``as_of`` finds every copy present and does nothing.
 
-    Returns the swept rows: source, target and the seven tokens.
+    A store that does not exist raises. Returns the swept rows: source, target and the seven
+    tokens.
     """
     spark = store.spark
+    if not fs.exists(spark, store.root):
+        raise FileNotFoundError(store.root)
     listing = store.listing()
     chosen = (ops.select_unprotected_snapshots(listing, as_of, days)
               .withColumn("target", ops.protected_name("file_name"))
@@ -103,13 +106,14 @@ def user_snapshot_job(store: SnapshotStore, lookup: DataFrame, n: int, seed: int
     cells, optionally mask or encrypt every cell, optionally sweep older snapshots, then
     append the rows to the day's snapshot. Returns the rows this run appended, read back.
 
-    An unknown ``protect`` mode is rejected before anything is written. Encryption and
-    the sweep use ``key`` (a new one is made when none is given).
+    An unknown ``protect`` mode is rejected before anything is written, and so is encryption
+    or a sweep without ``key``: nobody could read the result.
     """
     if protect not in PROTECT_MODES:
         raise ValueError(f"protect must be one of {PROTECT_MODES}, not {protect!r}")
+    if key is None and (sweep or protect == "encrypt"):
+        raise ValueError("encryption and the sweep need a key")
     spark = store.spark
-    key = key or generate_key()
     users = synth.generate_users(spark, lookup, n, seed, as_of, sentinel=sentinel)
     if nulls:
         users = synth.inject_nulls(users, seed, counts=(n + 1, n))
@@ -118,7 +122,8 @@ def user_snapshot_job(store: SnapshotStore, lookup: DataFrame, n: int, seed: int
         cells = ops.mask_columns(cells, USER_CELLS, mask)
     elif protect == "encrypt":
         cells = ops.encrypt_columns(cells, USER_CELLS, key)
-    if sweep:
+    if sweep and key is not None:
+        fs.mkdirs(spark, store.root)
         protect_snapshots(store, as_of, key, 60)
     name = snapshot_name(as_of, protect != "none")
     new_files = store.append(cells, name)
@@ -140,8 +145,8 @@ def mask_columns(spark: SparkSession, root: str) -> DataFrame:
     return ops.mask_columns(_plain_rows(spark, root), USER_CELLS)
 
 
-def encrypt_columns(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
-    return ops.encrypt_columns(_plain_rows(spark, root), USER_CELLS, key or generate_key())
+def encrypt_columns(spark: SparkSession, root: str, key: str) -> DataFrame:
+    return ops.encrypt_columns(_plain_rows(spark, root), USER_CELLS, key)
 
 
 def decrypt_columns(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:

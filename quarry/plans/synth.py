@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.draw import draw_sql
+from quarry.functions.text import strip_white_space
 from quarry.functions.translit import RUSSIAN_TO_LATIN, transliterate
 from quarry.operators import synth as ops
 from quarry.operators.words import upper_long_words as words_op
 from quarry.sources.lookup import CITIES_FILE, NAMES_FILE, lookup_list, read_lookup as lookup_op
-from quarry.sources.tables import read_table, read_with_row_id
+from quarry.sources.tables import SCHEMAS, read_table, with_row_id
 
 SEED = 20240731
 AS_OF = dt.date(2024, 7, 31)
@@ -35,8 +36,8 @@ def read_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transliterate_columns(spark: SparkSession, root: str) -> DataFrame:
-    names = read_lookup(spark, root).filter(F.col("file") == NAMES_FILE)
-    return names.select("value", transliterate("value").alias("latin"))
+    names = read_table(spark, root, "lookup_lines").filter(F.col("file") == NAMES_FILE)
+    return names.select(strip_white_space("line").alias("value")).select("value", transliterate("value").alias("latin"))
 
 
 def upper_long_words(spark: SparkSession, root: str, longer_than: int = 3) -> DataFrame:
@@ -45,7 +46,7 @@ def upper_long_words(spark: SparkSession, root: str, longer_than: int = 3) -> Da
 
 def sample_lookup(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Every request record with a city drawn uniformly from the city lines."""
-    requests = read_with_row_id(spark, root, "web_requests", "_row")
+    requests = with_row_id(read_table(spark, root, "web_requests"), "_row")
     cities = lookup_list(_lookup(spark, root), CITIES_FILE)
     return ops.sample_lookup(requests, cities, seed, "_row", "city").drop("_row")
 
@@ -71,7 +72,7 @@ def generate_web_logs(spark: SparkSession, root: str, seed: int = SEED) -> DataF
 
 def derive_emails(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Emails for the users of unprotected snapshot files."""
-    rows = read_with_row_id(spark, root, "user_rows", "_row").filter(
+    rows = with_row_id(read_table(spark, root, "user_rows"), "_row").filter(
         ~F.col("file_name").contains("safe") & F.col("id").isNotNull() & F.col("name").isNotNull())
     return ops.derive_emails(rows, seed, "_row").select("file_name", "id", "name", "email")
 
@@ -165,8 +166,10 @@ SELECT file, CAST(idx AS BIGINT) AS idx, value FROM {_LOOKUP}"""
 
 
 def _row_key(table: str) -> str:
-    # The row identity used for draws: file name and 0-based position in the file.
-    return f"'{table}.parquet:' || CAST(row_number() OVER () - 1 AS VARCHAR)"
+    # The row identity used for draws: every cell as text, and the number of the copy.
+    columns = SCHEMAS[table].names
+    cells = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '<null>')" for c in columns)
+    return f"{cells} || '|' || CAST(row_number() OVER (PARTITION BY {', '.join(columns)}) AS VARCHAR)"
 
 
 SAMPLE_LOOKUP_SQL = f"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import DOMAIN_TABLES, SCHEMAS, read_table
 
@@ -29,7 +29,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Replaces a CSV folder with the request records (header, fixed column order) and
     reads it back with the table's schema."""
-    path = work_path(spark, "csv_round_trip", "web_requests")
+    path = fresh_path(spark, "csv_round_trip", "web_requests")
     write_csv(read_table(spark, root, "web_requests"), path, REQUEST_COLUMNS)
     return read_csv(spark, path, SCHEMAS["web_requests"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import traffic as ops
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.plans.sql import sql_over_views
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
     traffic = sql_over_views(spark, {"traffic": ops.traffic_with_date(_logs(spark, root))},
                              "SELECT * FROM traffic")
     results = ops.traffic_report(traffic.drop("date"), 10, 404)
-    paths = write_outputs(results, work_path(spark, "web_traffic_report"))
+    paths = write_outputs(results, fresh_path(spark, "web_traffic_report"))
     return row_counts(spark, paths)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import weather as ops
 from quarry.plans.outputs import row_counts, write_outputs
-from quarry.session import work_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def weather_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The weather job: writes the hottest readings, the wettest station of 2023 and the
     monthly means as named outputs; returns their row counts and the number of readings."""
     weather = _weather(spark, root)
-    paths = write_outputs(ops.weather_report(weather, 2023), work_path(spark, "weather_report"))
+    paths = write_outputs(ops.weather_report(weather, 2023), fresh_path(spark, "weather_report"))
     readings = weather.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("readings").alias("result"), "row_count")
     return readings.unionByName(row_counts(spark, paths))

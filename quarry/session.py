@@ -77,21 +77,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, busy_share: int = 4) -> DataFrame:
-    """Spreads a narrow input over all cores before CPU-heavy row work (regular
-    expressions, ciphers, word splitting).
-
-    Only inputs that would leave most of the cluster idle are split: one with at least
-    a ``1/busy_share`` share of the cores' worth of partitions is returned unchanged, so
-    large tables, which a scan already splits finely, are never reshuffled for this. A
-    small one (say, a single Parquet row group) is split round-robin; the split is
-    deterministic, so a retried task sees the same rows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * busy_share >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's outputs and intermediate tables."""
     return "/".join([shared_dir(spark), "quarry", *parts])
@@ -102,5 +87,5 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize", "spread",
+__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize",
            "work_path", "fresh_path"]

@@ -23,6 +23,9 @@ RECORD_PATTERN = (
     r"\"[^\s\"]+ \S+ [^\s\"]+\" [0-9]{3} (?:[0-9]+|-)(?: .*)?\z"
 )
 
+# Four numbers up to 255, with or without leading zeros, for text that has the shape of an address.
+_ADDRESS = r"^(?:(?:[01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])(?:\.|$)){4}"
+
 RECORD_COLUMNS = ("ip", "ts", "method", "url", "protocol", "status", "bytes")
 
 
@@ -39,23 +42,21 @@ def log_fields(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
-def _parts(line: Column) -> dict[str, Column]:
+def _parts(pieces: str) -> dict[str, Column]:
     # A line that matches RECORD_PATTERN splits on single spaces into exactly these
     # parts. Every access is null-safe, because these expressions are also planned for
     # lines that do not match.
-    pieces = F.split(line, " ", 11)
 
     def part(i: int) -> Column:
-        return F.try_element_at(pieces, F.lit(i + 1))
+        return F.try_element_at(F.col(pieces), F.lit(i + 1))
 
     def number(c: Column) -> Column:
         return c.try_cast("int")
 
     stamp = part(3)  # [dd/Mon/yyyy:HH:mm:ss
     zone = part(4)   # ±hhmm]
-    octets = F.split(part(0), r"\.")
     return {
-        "octets_ok": F.forall(octets, lambda o: F.coalesce(number(o) <= 255, F.lit(False))),
+        "octets_ok": part(0).rlike(_ADDRESS),
         "ip": part(0),
         "day": number(F.substring(stamp, 2, 2)),
         "month": F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(stamp, 5, 3)).cast("int"),
@@ -84,8 +85,10 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     when its date or time does not exist, or when its byte count does not fit 64 bits.
     """
     line = F.col(column)
-    shaped = lines.withColumn("_shaped", F.coalesce(line.rlike(RECORD_PATTERN), F.lit(False)))
-    p = _parts(line)
+    # A column of its own, so that a line is split once and not for every field.
+    shaped = (lines.withColumn("_shaped", F.coalesce(line.rlike(RECORD_PATTERN), F.lit(False)))
+              .withColumn("_pieces", F.split(line, " ", 11)))
+    p = _parts("_pieces")
     local = F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"])
     clock_ok = (p["hour"] <= 23) & (p["minute"] <= 59) & (p["second"] <= 59)
     zone_ok = (p["zone_hours"] <= 23) & (p["zone_minutes"] <= 59)
@@ -121,8 +124,8 @@ def keep_outcome(parsed: DataFrame, outcome: str, columns: list[str] | tuple[str
 
     Rows are kept by a generator (a one-element array for matching rows, none for the
     rest) rather than a filter: the optimizer copies a filter's test below the
-    projection that parses the line, which would run the validation twice per line and,
-    for a spread input, before the split; a generator stays where it is.
+    projection that parses the line, which would run the validation twice per line; a
+    generator stays where it is.
     """
     wanted = F.when(F.col("outcome") == outcome, F.array(F.struct(*[F.col(c) for c in columns])))
     return parsed.select(F.inline(wanted))

@@ -5,6 +5,7 @@ Layout of a store:
     <root>/<name>/part-*.csv    one snapshot, e.g. ``2024-07-31-dev.csv``; every part
                                 file has the header line, so appending a run adds files
                                 and never rewrites earlier ones
+    <root>/<name>               the same as one CSV file, written by other tools
     <root>/_staging/<run>/      work area of a sweep, removed by the sweep that made it
     <root>/_retired/<name>      marker: the snapshot is superseded by its protected copy
 
@@ -48,8 +49,12 @@ class SnapshotStore:
     def names(self) -> list[str]:
         """Snapshot names present and not retired."""
         hidden = self.retired()
-        return [n for n in fs.list_children(self.spark, self.root, dirs=True)
-                if not n.startswith(("_", ".")) and n not in hidden]
+        found = [*fs.list_children(self.spark, self.root, dirs=True), *self.single_files()]
+        return sorted(n for n in found if not n.startswith(("_", ".")) and n not in hidden)
+
+    def single_files(self) -> set[str]:
+        """Names of the snapshots that are one CSV file each."""
+        return {n for n in fs.list_children(self.spark, self.root, dirs=False) if n.endswith(".csv")}
 
     def listing(self) -> DataFrame:
         """The snapshot names as a one-column table ``file_name``."""
@@ -60,11 +65,16 @@ class SnapshotStore:
         if not names:
             return self.spark.createDataFrame([], T.StructType(
                 [T.StructField("file_name", T.StringType()), *CELL_SCHEMA.fields]))
-        df = read_csv(self.spark, [self.path(n) for n in names], CELL_SCHEMA)
-        # The folder of each part file, decoded from the file's URI.
-        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-        name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-        return df.select(name.alias("file_name"), *USER_CELLS)
+        single = self.single_files()
+        parts = []
+        # The name is that of the file or, for part files, of their folder, decoded from the URI.
+        for place, chosen in ((-1, [n for n in names if n in single]), (-2, [n for n in names if n not in single])):
+            if chosen:
+                df = read_csv(self.spark, [self.path(n) for n in chosen], CELL_SCHEMA)
+                written = F.element_at(F.split(F.col("_metadata.file_path"), "/"), place)
+                name = F.url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))
+                parts.append(df.select(name.alias("file_name"), *USER_CELLS))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read_partitioned(self, folder: str, name_col: str) -> DataFrame:
         """Rows written by ``write_many`` into ``folder``, with ``name_col`` restored."""
@@ -93,8 +103,9 @@ class SnapshotStore:
 
     def write_many(self, rows: DataFrame, name_col: str, folder: str) -> dict[str, str]:
         """Writes rows of several snapshots in one job into ``folder``, one sub-folder per
-        value of ``name_col``; returns name -> sub-folder."""
-        (rows.select(name_col, *USER_CELLS).write.mode("errorifexists").partitionBy(name_col)
+        value of ``name_col``; returns name -> sub-folder. Rows are gathered by snapshot first,
+        large ones in several tasks, so the number of files follows the data."""
+        (rows.select(name_col, *USER_CELLS).hint("rebalance", name_col).write.mode("errorifexists").partitionBy(name_col)
          .options(**WRITE_OPTIONS).csv(folder))
         prefix = f"{name_col}="
         return {unquote(d[len(prefix):]): f"{folder}/{d}"

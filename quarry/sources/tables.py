@@ -8,6 +8,7 @@ a root folder: ``<root>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions
 from pyspark.sql import types as T
 
 S, L, I, D, F, TS = (T.StringType(), T.LongType(), T.IntegerType(), T.DateType(),
@@ -67,18 +68,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_with_row_id(spark: SparkSession, root: str, name: str, column: str = "row_id") -> DataFrame:
-    """Reads a table and adds a text identity for each row that does not depend on how the
-    files are split into partitions: the file name and the row's position in that file.
+def with_row_id(df: DataFrame, column: str = "row_id") -> DataFrame:
+    """Adds a text identity for each row that depends on the rows alone, not on the files or
+    partitions they are in: the row's cells and the number of the copy among equal rows.
 
-    Seeded draws key on it, so repeated rows still get independent picks and a re-run
-    or a retried task reproduces them exactly.
-    """
-    from pyspark.sql import functions as F
-
-    df = read_table(spark, root, name)
-    return df.select(
-        "*",
-        F.concat_ws(":", F.col("_metadata.file_name"),
-                    F.col("_metadata.row_index").cast("string")).alias(column),
-    )
+    Seeded draws key on it, so repeated rows still get independent picks. Equal rows are
+    counted and then written out again, which combines them before the shuffle."""
+    cells = [functions.coalesce(functions.col(c).cast("string"), functions.lit("<null>")) for c in df.columns]
+    copies = df.groupBy(*df.columns).agg(functions.count(functions.lit(1)).alias("_copies"))
+    return (copies.select(*df.columns, functions.explode(functions.sequence(functions.lit(1), functions.col("_copies"))).alias("_copy"))
+            .select(*df.columns, functions.concat_ws("|", *cells, functions.col("_copy").cast("string")).alias(column)))

@@ -27,10 +27,13 @@ from quarry.operators.traffic import traffic_with_date
 from quarry.sources.access_log import log_fields
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving under the folder ``path`` as a stream, in the order they
-    appear. A path naming a single ``.parquet`` file streams that file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    appear. A micro-batch takes all files that wait, or at most ``files_per_batch``. A path
+    naming a single ``.parquet`` file streams that file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
         # A one-name brace pattern: the stream source lists it like a folder of one file.

@@ -153,7 +153,7 @@ def test_daily_job(spark, sf001):
     masked = jobs.user_snapshot_job(store, lookup, 20, 1, dt.date(2024, 8, 1), protect="mask")
     assert masked.count() == 21 and masked.filter(F.col("name").isNull()).isEmpty()
     assert store.names() == ["2024-08-01-dev.csv", "2024-08-01-dev_safe.csv"]
-    again = jobs.user_snapshot_job(store, lookup, 20, 1, dt.date(2024, 8, 1), nulls=True, sweep=True)
+    again = jobs.user_snapshot_job(store, lookup, 20, 1, dt.date(2024, 8, 1), nulls=True, sweep=True, key=generate_key())
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows.collect()))
     assert store.read(["2024-08-01-dev.csv"]).count() == 42
 

@@ -8,7 +8,7 @@ from quarry.functions.translit import transliterate
 from quarry.operators import synth as ops
 from quarry.plans import synth
 from quarry.sources.lookup import CITIES_FILE, lookup_list, read_lookup
-from quarry.sources.tables import read_table, read_with_row_id
+from quarry.sources.tables import read_table, with_row_id
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -75,7 +75,7 @@ def test_sample_lookup(spark, sf001):
         p = k / lines
         assert abs(shares.get(value, 0) / total - p) <= 4 * math.sqrt(p * (1 - p) / total)
     # The same seed picks the same cities whatever the partitioning.
-    rows = read_with_row_id(spark, sf001, "web_requests", "_row")
+    rows = with_row_id(requests, "_row")
     again = ops.sample_lookup(rows.repartition(7), cities, synth.SEED, "_row").drop("_row")
     assert out.exceptAll(again).count() == 0
 
