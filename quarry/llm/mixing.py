@@ -31,7 +31,7 @@ def text_quality(text: str = "text") -> Column:
     """A weight from 0.05 to 1: the share of characters that are not markup symbols or
     digits. Null and empty texts weigh 0.05."""
     plain = F.length(F.translate(text, "#*$%&|<>0123456789", ""))
-    return F.greatest(F.coalesce(plain / F.length(text), F.lit(0.0)), F.lit(0.05))
+    return F.greatest(F.coalesce(F.try_divide(plain, F.length(text)), F.lit(0.0)), F.lit(0.05))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], cap: float) -> DataFrame:

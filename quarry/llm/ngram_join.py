@@ -34,7 +34,8 @@ _PROFILE = 32  # fragments whose n-gram counts bound the overlap of a pair
 
 
 def _set_ids(ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    sums = np.concatenate([[0], np.cumsum(mix64(ngrams), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(ngrams) + 1, dtype=np.uint64)
+    np.cumsum(mix64(ngrams), out=sums[1:])
     return mix64(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64))
 
 
@@ -59,9 +60,9 @@ def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int) ->
         sets, sizes = _set_ids(ngrams, starts), np.diff(starts)
         first = np.zeros(len(sets), dtype=bool)
         first[np.unique(sets, return_index=True)[1]] = True  # copies within the batch count once
-        ngrams, row = ngrams[np.repeat(first, sizes)], np.repeat(np.arange(len(sets)), np.where(first, sizes, 0))
-        fragment = ((ngrams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-        order = np.argsort(fragment.astype(np.min_scalar_type(fragments)), kind="stable")
+        ngrams, row = ngrams[np.repeat(first, sizes)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, sizes, 0))
+        fragment = (((ngrams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
+        order = np.argsort(fragment, kind="stable")
         row = row[order]
         return pack(fragment[order], sets[row], sizes[row].astype(np.uint32), ngrams[order])
 

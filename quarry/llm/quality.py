@@ -68,7 +68,7 @@ def rules(text: str = "text") -> dict[str, Column]:
     return {
         "markup": 10 * F.col("n_symbols") > F.col("n_words"),
         "repeated lines": 10 * F.col("n_dup_lines") > 3 * F.col("_n_lines"),
-        "word length": ~(F.col("word_chars") / F.col("n_words")).between(2, 15),
+        "word length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
         "capitals": 2 * F.regexp_count(text, F.lit(r"\p{Lu}")) > letters,
         "few letters": 2 * letters < F.length(text),
     }

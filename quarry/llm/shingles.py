@@ -113,7 +113,12 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of every row, ascending, and the position of each row's
-    first one in them, with the total at the end."""
+    first one in them, with the total at the end. Large columns are halved, which bounds the
+    memory that the steps between take."""
+    if len(column) > 1 and column.nbytes > 4 << 20:
+        middle = len(column) // 2
+        (left, begins), (right, more) = shingle_sets(column[:middle], width), shingle_sets(column[middle:], width)
+        return np.concatenate([left, right]), np.concatenate([begins, more[1:] + len(left)])
     hashes, rows = shingle_hashes(*word_hashes(column), width)
     if np.any(rows[1:] < rows[:-1]):
         order = np.argsort(rows, kind="stable")
