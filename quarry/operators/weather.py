@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT_MM = "decimal(38,9)"
@@ -66,3 +66,16 @@ def weather_report(weather: DataFrame, year: int = 2023) -> dict[str, DataFrame]
         "wettest_station": wettest_station(weather, year, 1),
         "monthly_avg_temperature": monthly_avg_temperature(weather),
     }
+
+
+def heat_waves(readings: DataFrame, threshold: float = 25, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates on which a station's highest reading
+    reaches ``threshold``. A date without a reading ends a run."""
+    hot = (readings.groupBy("station_id", "date").agg(F.max("temperature").alias("highest"))
+           .filter(F.col("highest") >= threshold))
+    # Dates of one run differ from their place in the station's order by the same amount.
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("date"))
+    return (hot.withColumn("run", F.date_sub("date", place)).groupBy("station_id", "run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("days"), F.max("highest").alias("max_temperature"))
+            .filter(F.col("days") >= min_days).drop("run"))

@@ -64,3 +64,17 @@ SELECT 'readings' AS result, count(*) AS row_count FROM weather_readings
 UNION ALL SELECT 'hottest_days', count(*) FROM ({HOTTEST_DAYS_SQL})
 UNION ALL SELECT 'wettest_station', count(*) FROM ({WETTEST_STATION_SQL})
 UNION ALL SELECT 'monthly_avg_temperature', count(*) FROM ({MONTHLY_AVG_TEMPERATURE_SQL})"""
+
+
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Heat waves of every station: three days or more with 25 degrees or more."""
+    return ops.heat_waves(read_table(spark, root, "weather_readings"))
+
+
+HEAT_WAVES_SQL = """
+WITH hot AS (SELECT station_id, date, max(temperature) AS highest FROM weather_readings
+  GROUP BY station_id, date HAVING max(temperature) >= 25),
+runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER) AS run FROM hot)
+SELECT station_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+  max(highest) AS max_temperature
+FROM runs GROUP BY station_id, run HAVING count(*) >= 3"""
