@@ -101,7 +101,8 @@ def _inflated(file: pa.NativeFile) -> Iterator[bytes]:
     member = zlib.decompressobj(31)
     while data := file.read(1 << 20):
         while data:
-            yield member.decompress(data)
+            if piece := member.decompress(data):  # the first bytes of a member may give nothing yet
+                yield piece
             data = member.unused_data
             if member.eof:
                 member = zlib.decompressobj(31)
