@@ -4,8 +4,9 @@ A word's probability is that of its class after the class of the word before, ti
 word within its class. Words are counted over the whole corpus. The most frequent ones are
 assigned to classes by the exchange algorithm, which moves each word to the class that raises
 the likelihood of the class bigrams most; all other words form one class and the end of a text
-another. The counts of rare words never leave the tasks that hold their part of the hash range:
-every document sends its words there and gets back one partial sum.
+another. Every task knows the counts of frequent words, a bounded number. Those of rare words stay
+in tables, one row per part of the hash range: a document sends its rare words there and gets back
+partial sums. So no task handles all occurrences of a frequent word.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import derive, ship_library, stored
-from quarry.llm.packing import changes, joined, pack
+from quarry.llm.packing import binary, changes, joined
 from quarry.llm.shingles import word_hashes
 
 WORDS = 512  # frequent words that get a class by exchange
 CLASSES = 40
-PART_BYTES = 16 << 20  # compressed input whose words one task counts
+FREQUENT = 1 << 20  # a word is frequent when it is more than one in this many tokens
+PART_BYTES = 32 << 20  # text whose words one task counts
 _PRIOR = 10.0  # weight of the class frequencies in a transition
 
 
@@ -36,17 +38,16 @@ class ClassModel:
     classes: np.ndarray
     transitions: np.ndarray
 
-    def sums(self, column: pa.Array) -> np.ndarray:
+    def sums(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Per text, the sum over its tokens of what depends on classes alone."""
-        codes, starts = _codes(column, self.words)
+        codes, starts = _codes(hashes, starts, self.words)
         classes = np.append(self.classes, [self.transitions.shape[0] - 2, self.transitions.shape[0] - 1])[codes]
         return np.add.reduceat(self.transitions[np.concatenate([classes[-1:], classes[:-1]]), classes], starts[:-1])
 
 
-def _codes(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _codes(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of every token among ``words``, then one more for all others and one for the end
     of a text, and where each text starts. The token before a text's first is an end too."""
-    hashes, starts = word_hashes(column)
     place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
     codes = np.where(words[place] == hashes, place, len(words)) if len(words) else np.zeros(len(hashes), np.int64)
     return np.insert(codes, starts[1:], len(words) + 1), starts + np.arange(len(starts))
@@ -93,61 +94,81 @@ def exchange_classes(bigrams: np.ndarray, words: int, classes: int, sweeps: int
     return of
 
 
-def _count(docs: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
-    """Partial sums (id, n_known, log_counts) per document and part of the hash range, and per part
-    its training tokens, distinct words and most frequent words."""
+def _part(words: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the hash range that each word belongs to; ascending for ascending words."""
+    return (((words >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+
+
+def _count(training: DataFrame, parts: int) -> DataFrame:
+    """Per part of the hash range its distinct words, ascending, with their counts, and the number
+    of its tokens and words. A batch of texts sends every word once, however frequent it is."""
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
-        words, starts = word_hashes(batch.column("text"))
-        row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        part = ((words >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        order = np.lexsort((words, row))
-        order = order[np.argsort(part[order].astype(np.min_scalar_type(parts)), kind="stable")]
-        begins = changes(row[order], words[order])
-        times = np.diff(np.append(begins, len(order))).astype(np.uint32)
-        first = order[begins]
-        ids = batch.column("id").to_numpy().view(np.uint64)
-        learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint32)
-        return pack(part[first], ids[row[first]], learn[row[first]], words[first], times)
-
-    def count(table: pa.Table) -> pa.Table:
-        runs = _columns(table)
-        ids, learn, words, times = runs
+        words, times = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
+        part = _part(words, parts)
+        begins = changes(part)
+        ends = np.append(begins, len(part))
+        return [pa.array(part[begins]), binary(words, ends), binary(times, ends)]
+
+    def add(table: pa.Table) -> pa.Table:
+        words, times = joined(table, "words", "u8"), joined(table, "counts", "i8")
         order = np.argsort(words)
         begins = changes(words[order])
-        lengths = np.diff(np.append(begins, len(order)))
-        c = np.add.reduceat((times * learn)[order].astype(np.int64), begins) if len(order) else np.empty(0, np.int64)
-        each = np.empty(len(order), np.int64)
-        each[order] = np.repeat(c, lengths)
-        by_id = np.argsort(ids, kind="stable")
-        starts = changes(ids[by_id])
-        known = np.add.reduceat((times * (each > 0))[by_id].astype(np.int64), starts)
-        logs = np.add.reduceat((times * np.log10(each + 1.0))[by_id], starts)
-        top = np.argsort(-c, kind="stable")[:WORDS]
-        arrays = [pa.array([x.tobytes()], pa.binary()) for x in (ids[by_id][starts], known, logs, words[order][begins][top], c[top])]
-        return pa.Table.from_arrays([*arrays, pa.array([int(c.sum())]), pa.array([int((c > 0).sum())])],
-                                    names=["ids", "known", "logs", "words", "counts", "tokens", "distinct_words"])
-
-    packed = derive(docs, "part int, sets binary, sizes binary, counts binary, ngrams binary, times binary", cut, [])
-    counted = stored(packed.groupBy("part").applyInArrow(
-        count, "ids binary, known binary, logs binary, words binary, counts binary, tokens bigint, distinct_words bigint"))
-
-    def unpack(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.int64)
-                known, logs = np.frombuffer(row["known"], np.int64), np.frombuffer(row["logs"])
-                for i in range(0, len(ids), 50_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[i:i + 50_000]) for x in (ids, known, logs)], names=["id", "n_known", "log_counts"])
+        counts = np.add.reduceat(times[order], begins)
+        return pa.table({"part": table.column("part")[:1], "words": pa.array([words[order][begins].tobytes()], pa.binary()),
+                         "counts": pa.array([counts.tobytes()], pa.binary()), "tokens": [int(counts.sum())],
+                         "distinct_words": [len(counts)]})
+
+    packed = derive(training.select("text"), "part int, words binary, counts binary", cut, [])
+    return stored(packed.groupBy("part").applyInArrow(
+        add, "part int, words binary, counts binary, tokens bigint, distinct_words bigint"))
+
+
+def _frequent(counted: DataFrame, tokens: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words that make up more than one in ``limit`` of all tokens, ascending, and their
+    counts. There are fewer than ``limit`` of them, whatever the size of the corpus."""
+    def select(batch: pa.RecordBatch) -> list[pa.Array]:
+        words, counts = joined(batch, "words", "u8"), joined(batch, "counts", "i8")
+        kept = counts > tokens / limit
+        return [pa.array(words[kept].view(np.int64)), pa.array(counts[kept])]
 
-    sums = counted.select("ids", "known", "logs").mapInArrow(unpack, "id bigint, n_known bigint, log_counts double")
-    return (sums.groupBy("id").agg(F.sum("n_known").alias("n_known"), F.sum("log_counts").alias("log_counts")),
-            counted.select("words", "counts", "tokens", "distinct_words"))
+    found = derive(counted.select("words", "counts"), "word bigint, n bigint", select, []).toArrow()
+    words = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found.column("n").to_numpy()[order]
 
 
-def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    counts = joined(table, "counts", "u4")
-    return (np.repeat(joined(table, "sets", "u8"), counts), np.repeat(joined(table, "sizes", "u4"), counts),
-            joined(table, "ngrams", "u8"), joined(table, "times", "u4"))
+def _look_up(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each of ``words``, 0 for those not in ``known`` (ascending)."""
+    if not len(known):
+        return np.zeros(len(words), np.int64)
+    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[place] == words, counts[place], 0)
+
+
+def _rare_sums(texts: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
+    """(id, rare_known, rare_logs) for ``texts`` (id, rare): how many of the words in ``rare`` were
+    counted and the sum of log10(count + 1), looked up where the counts are."""
+    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
+        each = [np.frombuffer(r, np.uint64) for r in batch.column("rare").to_pylist()]
+        words = np.concatenate(each)
+        ids = np.repeat(batch.column("id").to_numpy(), [len(e) for e in each])
+        part = _part(words, parts)
+        order = np.argsort(part, kind="stable")
+        begins = changes(part[order])
+        ends = np.append(begins, len(order))
+        return [pa.array(part[order][begins]), binary(ids[order], ends), binary(words[order], ends)]
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        ids, words = joined(asked, "ids", "i8"), joined(asked, "rare", "u8")
+        c = _look_up(words, joined(known, "words", "u8"), joined(known, "counts", "i8"))
+        texts_, row = np.unique(ids, return_inverse=True)
+        return pa.table({"id": texts_, "known": np.bincount(row, c > 0, len(texts_)).astype(np.int64),
+                         "logs": np.bincount(row, np.log10(c + 1.0), len(texts_)).astype(float)})
+
+    asked = derive(texts.filter("length(rare) > 0").select("id", "rare"), "part int, ids binary, rare binary", cut, [])
+    found = asked.groupBy("part").cogroup(counted.select("part", "words", "counts").groupBy("part")).applyInArrow(
+        look_up, "id bigint, known bigint, logs double")
+    return found.groupBy("id").agg(F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"))
 
 
 def _bigrams(training: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -157,7 +178,7 @@ def _bigrams(training: DataFrame, words: np.ndarray) -> np.ndarray:
     def count(batches):
         total = np.zeros((size, size), dtype=np.int64)
         for batch in batches:
-            codes, _ = _codes(batch.column("text"), words)
+            codes, _ = _codes(*word_hashes(batch.column("text")), words)
             if len(codes):
                 total += np.bincount(np.concatenate([codes[-1:], codes[:-1]]) * size + codes, minlength=size * size).reshape(size, size)
         yield pa.RecordBatch.from_pydict({"first": np.arange(size, dtype=np.int32), "counts": list(total)})
@@ -171,54 +192,50 @@ def _bigrams(training: DataFrame, words: np.ndarray) -> np.ndarray:
     return total
 
 
-def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", classes: int = CLASSES) -> DataFrame:
+def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", classes: int = CLASSES,
+          frequent_words: int = FREQUENT) -> DataFrame:
     """(key, learn, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     The rows for which ``learn`` holds train the model. Tokens are the words of the text without
     the case of A-Z, and one end. ``n_known`` counts those seen in training. ``base_score`` is the
     log10 probability under smoothed word frequencies, ``score`` that under the class model. Null
     texts count as empty and have the end alone. Repeated rows count each in training and score
-    the same."""
+    the same. Fewer than ``frequent_words`` words are sent to every task; it changes no result."""
     ship_library(docs)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    rows = rows.withColumn("id", F.xxhash64("key", "text"))
-    size = rows.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if("learn").alias("ends")).first()
-    sums, parts = _count(rows.select("id", "text", "learn"), 1 + (size.bytes or 0) // (2 * PART_BYTES))
-    found = parts.collect()
-    ends = size.ends
-    n, v = sum(r.tokens for r in found) + ends, sum(r.distinct_words for r in found) + (ends > 0)
-
-    counts = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r.counts, np.int64) for r in found)])
-    words = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r.words, np.uint64) for r in found)])
-    top = np.lexsort((words, -counts))[:WORDS]
-    top = top[counts[top] > 0]
-    top = top[np.argsort(words[top])]
-    words, counts = words[top], counts[top]
-    bigrams = _bigrams(rows.filter("learn"), words)
-    of = exchange_classes(bigrams, len(words), min(classes, max(1, len(words))))
-    model = docs.sparkSession.sparkContext.broadcast(_model(words, counts, of, bigrams, n, v, ends))
+    training = rows.filter("learn")
+    size = training.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count(F.lit(1)).alias("ends")).first()
+    ends, parts = size.ends, 1 + (size.bytes or 0) // PART_BYTES
+    counted = _count(training, parts)
+    totals = counted.agg(F.sum("tokens").alias("tokens"), F.sum("distinct_words").alias("words")).first()
+    n, v = (totals.tokens or 0) + ends, (totals.words or 0) + (ends > 0)
+
+    frequent, times = _frequent(counted, n, frequent_words)
+    top = np.sort(np.argsort(-times, kind="stable")[:WORDS])
+    bigrams = _bigrams(training, frequent[top])
+    of = exchange_classes(bigrams, len(top), min(classes, max(1, len(top))))
+    model = _model(frequent[top], times[top], of, bigrams, n, v, ends)
+    shared = docs.sparkSession.sparkContext.broadcast((model, frequent, times))
 
     def measure(batch: pa.RecordBatch) -> list[pa.Array]:
-        column = batch.column("text")
-        return [pa.array(np.diff(word_hashes(column)[1]) + 1), pa.array(model.value.sums(column))]
-
-    measured = derive(rows, "n_tokens bigint, class_sum double", measure, ["key", "learn", "id"])
-    end_log = float(np.log10(ends + 1))
-    logs = F.coalesce("log_counts", F.lit(0.0)) + end_log
-    return measured.join(_once(sums, rows), "id", "left").select(
-        F.col("key").alias(key), "learn", "n_tokens", (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        model, frequent, times = shared.value
+        words, starts = word_hashes(batch.column("text"))
+        counts, row = _look_up(words, frequent, times), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        rare = np.flatnonzero(counts == 0)
+        return [pa.array(np.diff(starts) + 1), pa.array(np.bincount(row, counts > 0, len(starts) - 1).astype(np.int64)),
+                pa.array(np.bincount(row, np.log10(counts + 1.0), len(starts) - 1).astype(float)), pa.array(model.sums(words, starts)),
+                binary(words[rare], np.searchsorted(rare, starts))]
+
+    measured = stored(derive(rows.withColumn("id", F.monotonically_increasing_id()),
+                             "n_tokens bigint, n_known bigint, logs double, class_sum double, rare binary", measure, ["key", "learn", "id"]))
+    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(ends + 1))
+    return measured.join(_rare_sums(measured, counted, parts), "id", "left").select(
+        F.col("key").alias(key), "learn", "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(int(n)).cast("bigint").alias("train_tokens"), (logs - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
         (logs + F.col("class_sum")).alias("score"))
 
 
-def _once(sums: DataFrame, rows: DataFrame) -> DataFrame:
-    """Sums of rows that occur several times, brought back to one."""
-    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    times = F.coalesce("times", F.lit(1))
-    return sums.join(repeated, "id", "left").select(
-        "id", (F.col("n_known") / times).cast("bigint").alias("n_known"), (F.col("log_counts") / times).alias("log_counts"))
-
-
 def _model(words: np.ndarray, counts: np.ndarray, of: np.ndarray, bigrams: np.ndarray, n: int, v: int, ends: int) -> ClassModel:
     size = int(of.max()) + 1
     onto = np.eye(size)[of]

@@ -18,7 +18,7 @@ def binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(pa.binary())
 
 
-def joined(table: pa.Table, column: str, dtype: str) -> np.ndarray:
+def joined(table: pa.Table | pa.RecordBatch, column: str, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=dtype)
 
 

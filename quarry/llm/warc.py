@@ -139,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
     digest = F.md5(F.coalesce(F.col("page_id").cast("string"), F.lit("None")).cast("binary"))
     number = F.floor(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") * ranges / F.lit(1 << 32)).cast("int")
     placed = (planned.withColumn("order", digest).withColumn("range", number)
-              .repartition("range").sortWithinPartitions("range", "order", "payload_digest", "url"))
+              .repartitionById(ranges, "range").sortWithinPartitions("range", "order", "payload_digest", "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
@@ -175,9 +175,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
-    """The records of the files in ``manifest``, one file per task at a time: page_id, url,
-    record_type, refers_to, payload_bytes, payload_digest (hexadecimal) and payload, which is
-    null for revisits. A damaged record fails the job."""
+    """The records of the files in ``manifest``, a task for the files of each range: page_id,
+    url, record_type, refers_to, payload_bytes, payload_digest (hexadecimal) and payload, which
+    is null for revisits. A damaged record fails the job."""
     ship_library(manifest)
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
@@ -203,8 +203,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = manifest.select("file").repartition("file")
-    return files.mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
+    files = manifest.select("file", F.regexp_extract("file", r"(\d+)", 1).cast("int").alias("range"))
+    ranges = 1 + (files.agg(F.max("range")).first()[0] or 0)
+    return files.repartitionById(ranges, "range").mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
                                   "payload_digest string, payload binary")
 
 
