@@ -147,7 +147,8 @@ def _look_up(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.nda
 
 def _rare_sums(texts: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
     """(id, rare_known, rare_logs) for ``texts`` (id, rare): how many of the words in ``rare`` were
-    counted and the sum of log10(count + 1), looked up where the counts are."""
+    counted and the sum of log10(count + 1), looked up where the counts are. The answers for all texts
+    of one input partition travel together."""
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         each = [np.frombuffer(r, np.uint64) for r in batch.column("rare").to_pylist()]
         words = np.concatenate(each)
@@ -161,14 +162,24 @@ def _rare_sums(texts: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
         ids, words = joined(asked, "ids", "i8"), joined(asked, "rare", "u8")
         c = _look_up(words, joined(known, "words", "u8"), joined(known, "counts", "i8"))
+        texts_, known_, logs = sums(ids, c > 0, np.log10(c + 1.0))
+        home = (texts_ >> 33).astype(np.int32)  # Spark's ids begin with the number of their partition
+        begins = changes(home)
+        ends = np.append(begins, len(home))
+        return pa.table({"home": home[begins], "ids": binary(texts_, ends), "known": binary(known_, ends), "logs": binary(logs, ends)})
+
+    def sums(ids: np.ndarray, known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         texts_, row = np.unique(ids, return_inverse=True)
-        return pa.table({"id": texts_, "known": np.bincount(row, c > 0, len(texts_)).astype(np.int64),
-                         "logs": np.bincount(row, np.log10(c + 1.0), len(texts_)).astype(float)})
+        return texts_, np.bincount(row, known, len(texts_)).astype(np.int64), np.bincount(row, logs, len(texts_)).astype(float)
+
+    def total(table: pa.Table) -> pa.Table:
+        found = sums(joined(table, "ids", "i8"), joined(table, "known", "i8"), joined(table, "logs", "f8"))
+        return pa.table(dict(zip(("id", "rare_known", "rare_logs"), found)))
 
     asked = derive(texts.filter("length(rare) > 0").select("id", "rare"), "part int, ids binary, rare binary", cut, [])
-    found = asked.groupBy("part").cogroup(counted.select("part", "words", "counts").groupBy("part")).applyInArrow(
-        look_up, "id bigint, known bigint, logs double")
-    return found.groupBy("id").agg(F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"))
+    answers = asked.groupBy("part").cogroup(counted.select("part", "words", "counts").groupBy("part")).applyInArrow(
+        look_up, "home int, ids binary, known binary, logs binary")
+    return answers.groupBy("home").applyInArrow(total, "id bigint, rare_known bigint, rare_logs double")
 
 
 def _bigrams(training: DataFrame, words: np.ndarray) -> np.ndarray:
