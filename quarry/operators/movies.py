@@ -7,9 +7,13 @@ broadcasts a side when its measured size allows and splits skewed partitions oth
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 CAST_COLUMNS = ("movie_id", "title", "genre", "release_date", "budget",
                 "actor_id", "name", "birth_date", "country")
 
@@ -96,3 +100,26 @@ def movies_report(cast: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
         "avg_budget_by_genre": avg_budget_by_genre(cast),
         "same_country_casts": same_country_casts(cast, 1),
     }
+
+
+def actor_separation(cast: DataFrame, actors: DataFrame) -> DataFrame:
+    """(actor_id, name, degrees): over how many shared films each actor of ``cast`` is linked
+    to the one with the most films (ties: the smallest id); null where no chain leads there.
+
+    The search goes outwards a film at a time. A film is looked at once, when the search
+    first reaches it, and its bridge rows leave the table then, so all steps together read
+    little more than the bridge. Each step is kept in the shared checkpoint folder."""
+    bridge = materialize(cast.select("movie_id", "actor_id").distinct())
+    front = materialize(bridge.groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"))
+                        .orderBy(F.desc("films"), "actor_id").limit(1).select("actor_id"))
+    steps = [front.withColumn("degrees", F.lit(0))]
+    rest = bridge
+    while not front.isEmpty():
+        films = materialize(rest.join(front, "actor_id", "left_semi").select("movie_id").distinct())
+        front = materialize(rest.join(films, "movie_id", "left_semi").select("actor_id").distinct()
+                            .join(front, "actor_id", "left_anti"))
+        rest = materialize(rest.join(films, "movie_id", "left_anti"))
+        steps.append(front.withColumn("degrees", F.lit(len(steps))))
+    reached = reduce(DataFrame.unionByName, steps)
+    return (bridge.select("actor_id").distinct().join(actors.select("actor_id", "name"), "actor_id")
+            .join(reached, "actor_id", "left").select("actor_id", "name", "degrees"))

@@ -101,3 +101,10 @@ def snapshot_inventory(rows: DataFrame, column: str = "file_name") -> DataFrame:
             .select(F.col(column).alias("file_name"), snapshot_date(column).alias("snapshot_date"),
                     F.col(column).contains("safe").alias("protected"), "row_count")
             .orderBy("file_name"))
+
+
+def rotate_key(df: DataFrame, columns: tuple[str, ...] | list[str], old_key: str, new_key: str) -> DataFrame:
+    """The same texts as new tokens under ``new_key``. A cell that holds no token under
+    ``old_key``, a null one included, fails the query."""
+    tokens = _replace(df, columns, lambda c: F.coalesce(F.col(c), F.lit("")))
+    return encrypt_columns(decrypt_columns(tokens, columns, old_key), columns, new_key)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import strip_white_space
 from quarry.session import materialize
 
 
@@ -108,3 +109,16 @@ def sales_by_month(sales: DataFrame) -> DataFrame:
             .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
             .agg(F.coalesce(F.sum(line_total()), F.lit(0)).cast("bigint").alias("total"))
             .orderBy("month"))
+
+
+def unify_product_names(sales: DataFrame) -> DataFrame:
+    """Adds ``clean_name``: one spelling for all names that differ only in case or in white
+    space around them. It is the trimmed spelling found on most rows, ties going to the
+    greatest; a null name stays null. Spellings are counted before anything is joined."""
+    trimmed = strip_white_space("product_name")
+    spellings = (sales.filter(F.col("product_name").isNotNull()).groupBy(trimmed.alias("spelling"))
+                 .agg(F.count(F.lit(1)).alias("found")))
+    chosen = (spellings.groupBy(F.lower("spelling").alias("_product"))
+              .agg(F.max(F.struct("found", "spelling"))["spelling"].alias("clean_name")))
+    return (sales.withColumn("_product", F.lower(trimmed)).join(chosen, "_product", "left")
+            .select(*sales.columns, "clean_name"))

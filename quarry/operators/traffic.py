@@ -8,7 +8,7 @@ input partition rather than one hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import materialize
@@ -116,3 +116,32 @@ def requests_by_hour(logs: DataFrame) -> DataFrame:
     """Requests per hour of the day (0-23) over all dates; null ts are left out."""
     return (logs.filter(F.col("ts").isNotNull()).groupBy(F.hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("request_count")).orderBy("hour"))
+
+
+def web_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per client: runs of one IP's requests without a pause longer than the gap.
+
+    Requests of one IP in the same slot of ``gap_minutes`` always belong together, so slots
+    are aggregated first, which combines map-side. Only the slots are put in order per IP: a
+    busy client has at most 48 rows a day there with the default gap, however many requests
+    it sends. Of several requests at a visit's first or last moment, the smallest URL counts;
+    requests without a time are left out."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    first_url = F.min(F.struct(F.col("ts") - epoch, F.col("url").isNull(), "url"))["url"]
+    last_url = F.min(F.struct(epoch - F.col("ts"), F.col("url").isNull(), "url"))["url"]
+    slots = (logs.filter(F.col("ts").isNotNull())
+             .groupBy("ip", F.window("ts", f"{gap_minutes} minutes").alias("slot"))
+             .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+                  F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response_code") >= 400).alias("failed"),
+                  F.sum("response_size").alias("bytes"), first_url.alias("entry_url"), last_url.alias("exit_url")))
+    in_order = Window.partitionBy("ip").orderBy("started_at")
+    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    begins = F.coalesce(pause > F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
+    visits = (slots.withColumn("begins", begins.cast("int"))
+              .withColumn("visit", F.sum("begins").over(in_order)))
+    return visits.groupBy("ip", "visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.min_by("entry_url", "started_at").alias("entry_url"),
+        F.max_by("exit_url", "ended_at").alias("exit_url")).drop("visit")

@@ -46,6 +46,30 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5,
     return ops.preview(read_table(spark, root, "movies"), n, order_by, tie_breaker="movie_id")
 
 
+def actor_separation(spark: SparkSession, root: str) -> DataFrame:
+    return ops.actor_separation(_cast(spark, root), read_table(spark, root, "actors"))
+
+
+def top_films_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The three dearest films of every genre and the size of their cast, in SQL over the
+    film tables and the cast table by name."""
+    names = ("movies", "movie_actors", "actors")
+    tables = dict(zip(names, _tables(spark, root))) | {"movie_cast": _cast(spark, root)}
+    return sql_over_views(spark, tables, TOP_FILMS_BY_GENRE)
+
+
+# The limit on the row number reaches the sort, which keeps three films per genre and task.
+TOP_FILMS_BY_GENRE = """
+WITH placed AS (SELECT genre, movie_id, title, budget,
+    row_number() OVER (PARTITION BY genre ORDER BY budget DESC, movie_id) AS place
+  FROM movies WHERE budget IS NOT NULL),
+top AS (SELECT * FROM placed WHERE place <= 3)
+SELECT top.genre, CAST(top.place AS INT) AS place, top.movie_id, top.title, top.budget,
+  count(DISTINCT movie_cast.actor_id) AS cast_size
+FROM top LEFT JOIN movie_cast ON movie_cast.movie_id = top.movie_id
+GROUP BY top.genre, top.place, top.movie_id, top.title, top.budget"""
+
+
 def movies_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The films job: builds the cast table once as a written table (so the three cast
     results neither repeat the joins nor depend on executors that may be lost), exposes
@@ -79,3 +103,9 @@ SELECT 'movies_per_genre' AS result, count(*) AS row_count FROM ({MOVIES_PER_GEN
 UNION ALL SELECT 'busiest_actor', count(*) FROM ({BUSIEST_ACTOR_SQL})
 UNION ALL SELECT 'avg_budget_by_genre', count(*) FROM ({AVG_BUDGET_BY_GENRE_SQL})
 UNION ALL SELECT 'same_country_casts', count(*) FROM ({SAME_COUNTRY_CASTS_SQL})"""
+TOP_FILMS_BY_GENRE_SQL = f"""
+SELECT m.genre, CAST((SELECT count(*) FROM movies o WHERE o.genre IS NOT DISTINCT FROM m.genre
+    AND (o.budget > m.budget OR (o.budget = m.budget AND o.movie_id <= m.movie_id))) AS INTEGER) AS place,
+  m.movie_id, m.title, m.budget,
+  (SELECT count(DISTINCT c.actor_id) FROM ({MOVIE_CAST_SQL}) c WHERE c.movie_id = m.movie_id) AS cast_size
+FROM movies m WHERE m.budget IS NOT NULL AND place <= 3"""

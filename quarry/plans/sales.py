@@ -34,6 +34,10 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ops.sales_by_month(_sales(spark, root))
 
 
+def unify_product_names(spark: SparkSession, root: str) -> DataFrame:
+    return ops.unify_product_names(_sales(spark, root))
+
+
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The sales job: writes the line totals and the (section, key, total) report as
     named outputs and returns the report as written."""
@@ -68,3 +72,9 @@ UNION ALL SELECT 'best_date', strftime(best_date, '%Y-%m-%d'), best_date_total
 SALES_BY_MONTH_SQL = f"""
 SELECT strftime(date, '%Y-%m') AS month, CAST(coalesce(sum({_TOTAL}), 0) AS BIGINT) AS total
 FROM product_sales WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+UNIFY_PRODUCT_NAMES_SQL = r"""
+WITH named AS (SELECT *, regexp_replace(product_name,
+  '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS spelling FROM product_sales),
+chosen AS (SELECT lower(spelling) AS product, spelling AS clean_name FROM named WHERE spelling IS NOT NULL
+  GROUP BY spelling QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling DESC) = 1)
+SELECT product_name, quantity, price, date, clean_name FROM named LEFT JOIN chosen ON lower(spelling) = product"""

@@ -4,12 +4,16 @@ the protection queries over the snapshot table."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.fernet import generate_key
+from quarry.functions.fernet import generate_key, split_key
 from quarry.operators import protect as ops
 from quarry.operators import synth
+from quarry.operators.users import sorted_users
+from quarry.session import fresh_path
 from quarry.sources import fs
 from quarry.sources.lookup import read_lookup
 from quarry.sources.csv import write_csv
@@ -130,6 +134,56 @@ def user_snapshot_job(store: SnapshotStore, lookup: DataFrame, n: int, seed: int
     return store.read_files(new_files)
 
 
+def rotate_snapshot_key(store: SnapshotStore, old_key: str, new_key: str,
+                        names: list[str] | None = None) -> DataFrame:
+    """Re-encrypts the protected snapshots (or those in ``names``) under a new key and returns
+    their rows, read back.
+
+    All new copies are written to staging and verified first; a token that does not verify
+    under the old key fails the job with the store as it was. Then each new copy takes the
+    place of the old one, which moves to ``_replaced/<run>``. The library deletes no data of
+    yours: remove that folder once nobody needs the old key."""
+    spark = store.spark
+    if not fs.exists(spark, store.root):
+        raise FileNotFoundError(store.root)
+    if split_key(old_key)[0] == split_key(new_key)[0]:
+        raise ValueError("the new key must sign differently from the old one")
+    names = [n for n in store.names() if "safe" in n] if names is None else names
+    old = store.read(names)
+    staging = store.staging()
+    try:
+        written = store.write_many(ops.rotate_key(old, USER_CELLS, old_key, new_key), "file_name", staging)
+        copies = store.read_partitioned(staging, "file_name") if written else old
+        restored = ops.decrypt_columns(copies, USER_CELLS, new_key if written else old_key)
+        if not same_multiset(restored, ops.decrypt_columns(old, USER_CELLS, old_key)):
+            raise SweepError("the new copies do not match the stored snapshots")
+        aside = f"{store.root}/_replaced/{uuid.uuid4().hex}"
+        fs.mkdirs(spark, aside)
+        for name, path in sorted(written.items()):
+            if not (fs.rename(spark, store.path(name), f"{aside}/{name}") and fs.rename(spark, path, store.path(name))):
+                raise SweepError(f"{name} could not be replaced; its old copy is in {store.root} or {aside}")
+    finally:
+        fs.remove_own(spark, staging)
+    return store.read(names)
+
+
+def load_user_snapshots(store: SnapshotStore) -> DataFrame:
+    """Loads every unprotected snapshot of the store, folders and single CSV files alike, into
+    one typed user table and returns that table as written.
+
+    Rows that do not convert go to a quarantine table beside it, with their file name and
+    cells; header lines stored as data are dropped. A store that does not exist raises."""
+    spark = store.spark
+    if not fs.exists(spark, store.root):
+        raise FileNotFoundError(store.root)
+    rows = sorted_users(store.read([n for n in store.names() if "safe" not in n]))
+    folder = fresh_path(spark, "user_snapshots")
+    users = rows.filter("outcome = 'accepted'").select("file_name", "snapshot_date", "user.*")
+    users.write.parquet(f"{folder}/users")
+    rows.filter("outcome = 'quarantined'").select("file_name", *USER_CELLS).write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(users.schema).parquet(f"{folder}/users")
+
+
 def _plain_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_rows").filter(~F.col("file_name").contains("safe"))
 
@@ -199,3 +253,15 @@ FROM user_rows GROUP BY file_name ORDER BY file_name"""
 DECRYPT_COLUMNS_SQL = f"""
 SELECT file_name, {", ".join(f"coalesce({c}, 'None') AS {c}" for c in USER_CELLS)}
 FROM user_rows WHERE NOT contains(file_name, 'safe')"""
+_WHOLE = "regexp_full_match({0}, '[+-]?[0-9]+') AND TRY_CAST({0} AS {1}) IS NOT NULL"
+_DATE = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({0} AS DATE) IS NOT NULL"
+LOAD_USER_SNAPSHOTS_SQL = f"""
+WITH cells AS (SELECT file_name, {", ".join(f"nullif({c}, '') AS {c}" for c in USER_CELLS)}
+  FROM user_rows WHERE NOT contains(file_name, 'safe'))
+SELECT file_name, CASE WHEN {_DATE.format("substr(file_name, 1, 10)")} THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END
+    AS snapshot_date,
+  TRY_CAST(id AS BIGINT) AS id, name, email, city, TRY_CAST(age AS INTEGER) AS age, TRY_CAST(salary AS INTEGER) AS salary,
+  TRY_CAST(registration_date AS DATE) AS registration_date
+FROM cells WHERE {_WHOLE.format("id", "BIGINT")} AND (age IS NULL OR {_WHOLE.format("age", "INTEGER")})
+  AND (salary IS NULL OR {_WHOLE.format("salary", "INTEGER")})
+  AND (registration_date IS NULL OR {_DATE.format("registration_date")})"""

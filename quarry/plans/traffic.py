@@ -55,6 +55,10 @@ def requests_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.requests_by_hour(_logs(spark, root))
 
 
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ops.web_sessions(_logs(spark, root))
+
+
 def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The traffic job: dates the requests and exposes them to SQL as ``traffic``, then
     writes top IPs, requests per method, the 404 count and bytes per day as named
@@ -94,3 +98,12 @@ FROM web_requests GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 REQUESTS_BY_HOUR_SQL = """
 SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS request_count FROM web_requests
 WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
+WEB_SESSIONS_SQL = """
+WITH timed AS (SELECT *, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS before FROM web_requests WHERE ts IS NOT NULL),
+placed AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+  OVER (PARTITION BY ip ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM timed),
+edged AS (SELECT *, min(ts) OVER w AS first_ts, max(ts) OVER w AS last_ts FROM placed WINDOW w AS (PARTITION BY ip, visit))
+SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests,
+  count(*) FILTER (WHERE response_code >= 400) AS failed, CAST(coalesce(sum(response_size), 0) AS BIGINT) AS bytes,
+  min(url) FILTER (WHERE ts = first_ts) AS entry_url, min(url) FILTER (WHERE ts = last_ts) AS exit_url
+FROM edged GROUP BY ip, visit"""

@@ -214,3 +214,30 @@ def test_sweep_copies_an_empty_snapshot(spark):
     assert store.names() == ["2024-07-29-dev.csv", "2024-07-29-dev_safe.csv",
                              "2024-07-31-dev.csv", "2024-07-31-dev_safe.csv"]
     assert store.read(["2024-07-31-dev_safe.csv"]).isEmpty()
+
+
+def test_key_rotation_replaces_all_or_nothing(spark):
+    old, new = generate_key(), generate_key()
+    store = SnapshotStore(spark, fresh_path(spark, "rotation"))
+    store.append(ops.encrypt_columns(_users(spark, ROWS), USER_CELLS, old), "2024-01-01-dev_safe.csv")
+    store.append(ops.encrypt_columns(_users(spark, ROWS), USER_CELLS, new), "2024-01-02-dev_safe.csv")
+    before = sorted(map(tuple, store.read(store.names()).collect()))
+    with pytest.raises(Exception, match="failed verification"):
+        jobs.rotate_snapshot_key(store, old, new)
+    assert sorted(map(tuple, store.read(store.names()).collect())) == before
+    got = jobs.rotate_snapshot_key(store, old, new, ["2024-01-01-dev_safe.csv"])
+    texts = ops.decrypt_columns(got, USER_CELLS, new).select(*USER_CELLS)
+    assert jobs.same_multiset(texts, _users(spark, [tuple(c or "None" for c in r) for r in ROWS]))
+
+
+def test_loading_sorts_rows(spark):
+    from quarry.operators.users import sorted_users
+
+    good = ("1", "Анна", "", None, "+30", "-5", "2024-02-29")
+    rows = [good, USER_CELLS, *[(*good[:i], bad, *good[i + 1:]) for i, bad in
+                                [(0, None), (0, "1\n"), (4, " 30"), (5, "3000000000"), (6, "2023-02-29"), (6, "2024-2-9")]]]
+    got = sorted_users(spark.createDataFrame([("2024-01-01-dev.csv", *r) for r in rows], f"file_name string, {CELLS}")).collect()
+    assert [r.outcome for r in got] == ["accepted", "header", *["quarantined"] * 6]
+    assert tuple(got[0].user) == (1, "Анна", None, None, 30, -5, dt.date(2024, 2, 29))
+    with pytest.raises(FileNotFoundError):
+        jobs.load_user_snapshots(SnapshotStore(spark, fresh_path(spark, "absent")))

@@ -17,6 +17,9 @@ CASES = [
     (traffic.web_traffic_report_job, traffic.WEB_TRAFFIC_REPORT_JOB_SQL, False),
     (traffic.error_share_by_day, traffic.ERROR_SHARE_BY_DAY_SQL, True),
     (traffic.requests_by_hour, traffic.REQUESTS_BY_HOUR_SQL, True),
+    (traffic.web_sessions, traffic.WEB_SESSIONS_SQL, False),
+    (sales.unify_product_names, sales.UNIFY_PRODUCT_NAMES_SQL, False),
+    (movies.top_films_by_genre, movies.TOP_FILMS_BY_GENRE_SQL, False),
     (sales.sales_by_month, sales.SALES_BY_MONTH_SQL, True),
     (sales.sales_lines, sales.SALES_LINES_SQL, False),
     (sales.sales_by_product, sales.SALES_BY_PRODUCT_SQL, False),
