@@ -4,7 +4,8 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a th
 global order of n-grams is cut into fragments. Every fragment counts on its own in how many
 distinct sets each of its n-grams occurs, and only n-grams of two sets or more go on. A set
 that shares less of itself than the threshold can link with nothing and drops out here, which
-leaves the near copies.
+leaves the near copies. An n-gram that very many sets share, such as one of a common licence
+text, would fill a fragment on its own; its entries are spread over all fragments.
 
 The rest are compared through their rarest n-grams: linked sets have one in common among the
 first few, in order of frequency. Of the sets that have such an n-gram in common, each is
@@ -29,6 +30,7 @@ from quarry.llm.shingles import mix64, shingle_sets
 WIDTH = 5
 PERCENT = 80
 FRAGMENT_NGRAMS = 1 << 20  # n-grams that one task counts at a time: 8 MB of hashes
+_SEEN = 8  # sets of one batch that share an n-gram before the batch reports it as frequent
 _PIECES = 4  # fragments in which the overlap of a pair is counted
 _PROFILE = 32  # fragments whose n-gram counts bound the overlap of a pair
 
@@ -49,19 +51,60 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _PACKED = "part int, sets binary, sizes binary, counts binary, ngrams binary"
 
 
-def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int) -> DataFrame:
+def _first_copies(sets: np.ndarray) -> np.ndarray:
+    """True where a set of the batch comes up for the first time."""
+    first = np.zeros(len(sets), dtype=bool)
+    first[np.unique(sets, return_index=True)[1]] = True
+    return first
+
+
+def _often(ngrams: np.ndarray, starts: np.ndarray, sets: np.ndarray) -> pa.Array:
+    """The n-grams that many distinct sets of the batch share, as a list in the first row."""
+    ordered = np.sort(ngrams[np.repeat(_first_copies(sets), np.diff(starts))])
+    begins = changes(ordered)
+    times = np.diff(np.append(begins, len(ordered)))
+    often = times >= max(_SEEN, len(sets) >> 10)
+    found = pa.StructArray.from_arrays([pa.array(ordered[begins[often]].view(np.int64)), pa.array(times[often])], ["ngram", "times"])
+    ends = np.full(len(sets) + 1, len(found), dtype=np.int32)
+    ends[0] = 0
+    return pa.ListArray.from_arrays(pa.array(ends), found)
+
+
+def _frequent(sized: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that would fill a good part of a fragment, ascending, and how often each was
+    reported. Each holds over a millionth of all entries, so there are at most 2**20."""
+    most = max(FRAGMENT_NGRAMS >> 2, total >> 20)
+    found = (sized.select(F.explode("often").alias("found")).groupBy("found.ngram").agg(F.sum("found.times").alias("times"))
+             .filter(F.col("times") > most).toArrow())
+    ngrams, times = (found.column(c).to_numpy() for c in ("ngram", "times"))
+    order = np.argsort(ngrams.view(np.uint64))
+    return ngrams.view(np.uint64)[order], np.minimum(times[order], 2**32 - 1).astype(np.uint32)
+
+
+def _reported(ngrams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each n-gram was reported as frequent; 0 for the others."""
+    listed, times = frequent
+    if len(listed) == 0:
+        return np.zeros(len(ngrams), dtype=np.uint32)
+    place = np.minimum(np.searchsorted(listed, ngrams), len(listed) - 1)
+    return np.where(listed[place] == ngrams, times[place], np.uint32(0))
+
+
+def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int,
+            frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """(id, n, shared, prefix, profile, pieces) for each distinct n-gram set of which at least
     ``percent`` occurs in other sets too."""
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
     fragments = 1 + total // FRAGMENT_NGRAMS
     groups = 1 + fragments // 4
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         ngrams, starts = shingle_sets(batch.column(0), width)
         sets, sizes = _set_ids(ngrams, starts), np.diff(starts)
-        first = np.zeros(len(sets), dtype=bool)
-        first[np.unique(sets, return_index=True)[1]] = True  # copies within the batch count once
+        first = _first_copies(sets)  # copies within the batch count once
         ngrams, row = ngrams[np.repeat(first, sizes)], np.repeat(np.arange(len(sets), dtype=np.int32), np.where(first, sizes, 0))
-        fragment = (((ngrams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
+        place = np.where(_reported(ngrams, known.value) > 0, mix64(ngrams ^ sets[row]), ngrams)
+        fragment = (((place >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
         order = np.argsort(fragment, kind="stable")
         row = row[order]
         return pack(fragment[order], sets[row], sizes[row].astype(np.uint32), ngrams[order])
@@ -69,14 +112,15 @@ def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int) ->
     def count(table: pa.Table) -> pa.Table:
         sets, sizes, ngrams = _unpack(table)
         order = np.argsort(ngrams)
-        begins = changes(ngrams[order])
-        repeated = order[np.repeat(np.diff(np.append(begins, len(order))) > 1, np.diff(np.append(begins, len(order))))]
+        times = np.diff(np.append(changes(ngrams[order]), len(order)))
+        repeated = order[(np.repeat(times, times) > 1) | (_reported(ngrams[order], known.value) > 0)]
         sets, sizes, ngrams = sets[repeated], sizes[repeated], ngrams[repeated]
         order = np.lexsort((sets, ngrams))
         order = order[changes(ngrams[order], sets[order])]  # copies in other batches
         begins = changes(ngrams[order])
         frequency = np.diff(np.append(begins, len(order)))
-        frequency = np.repeat(frequency, frequency).astype(np.uint32)
+        reported = _reported(ngrams[order], known.value)  # these are in other fragments too
+        frequency = np.where(reported > 0, reported, np.repeat(frequency, frequency).astype(np.uint32))
         order, frequency = order[frequency > 1], frequency[frequency > 1]
         part = sets[order] % np.uint64(groups)
         again = np.lexsort((sets[order], part))
@@ -182,15 +226,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     def measure(batch: pa.RecordBatch) -> list[pa.Array]:
         ngrams, starts = shingle_sets(batch.column(1), width)
         sizes = np.diff(starts)
-        ids = pa.array(_set_ids(ngrams, starts).view(np.int64), mask=sizes == 0)
-        return [pa.array(sizes.astype(np.int64)), ids]
+        sets = _set_ids(ngrams, starts)
+        ids = pa.array(sets.view(np.int64), mask=sizes == 0)
+        return [pa.array(sizes.astype(np.int64)), ids, _often(ngrams, starts, sets)]
 
-    sized = stored(derive(source, "n_shingles bigint, id bigint", measure, ["key"]))
+    sized = stored(derive(source, "n_shingles bigint, id bigint, often array<struct<ngram: bigint, times: bigint>>",
+                          measure, ["key"]))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = stored(_shared(source, "text", width, percent, total))
+    sets = stored(_shared(source, "text", width, percent, total, _frequent(sized, total)))
     found = components(_links(sets, percent))
 
-    placed = sized.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = sized.drop("often").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("smallest", "key").alias("component_id"))
