@@ -19,7 +19,7 @@ from quarry.streaming import reports
 
 def _places(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = work_path(spark, "streams", name, tag)
+    base = work_path(spark, "live_reports", name, tag)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -34,7 +34,7 @@ def stream_requests_by_method(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _places(spark, "requests_by_method", source)
     records = reports.read_stream(spark, source, SCHEMAS["web_requests"])
     _run(reports.publish_each_batch(reports.requests_by_method_stream(records), table, checkpoint))
-    return spark.read.parquet(table)
+    return reports.published(spark, table)
 
 
 def stream_response_size_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_response_size_by_day(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _places(spark, "response_size_by_day", source)
     records = reports.read_stream(spark, source, SCHEMAS["web_requests"])
     _run(reports.publish_each_batch(reports.response_size_by_day_stream(records), table, checkpoint))
-    return spark.read.parquet(table).orderBy("date")
+    return reports.published(spark, table).orderBy("date")
 
 
 def stream_access_log_report(spark: SparkSession, root: str) -> DataFrame:
@@ -50,4 +50,4 @@ def stream_access_log_report(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _places(spark, "access_log_report", source)
     lines = reports.read_stream(spark, source, SCHEMAS["access_lines"])
     _run(reports.access_log_report_stream(lines, table, checkpoint))
-    return spark.read.parquet(table)
+    return reports.published(spark, table)

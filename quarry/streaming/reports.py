@@ -4,9 +4,10 @@ Each report is a streaming aggregation whose state lives in the query's checkpoi
 together with the progress through the source. Nothing is dropped for lateness: the
 aggregates have no watermark, so a row counts whenever it arrives, and the state holds
 one entry per key (method, day, or log field value). In complete output mode every
-micro-batch hands the whole current result to ``foreachBatch``, which publishes it by
-replacing the previous version; a batch replayed after a restart publishes the same
-result again, so a stop and restart neither loses nor double-counts rows.
+micro-batch hands the whole current result to ``foreachBatch``, which writes it as a new
+version and announces that once it is complete, so readers (``published``) always find a
+whole report. A batch replayed after a restart publishes the same result again, so a stop
+and restart neither loses nor double-counts rows.
 
 For large key sets (the access-log report keeps one entry per distinct IP and URL) use
 the RocksDB state store: ``spark.sql.streaming.stateStore.providerClass`` =
@@ -15,6 +16,7 @@ the RocksDB state store: ``spark.sql.streaming.stateStore.providerClass`` =
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from quarry.operators.access_report import report_from_counts
 from quarry.operators.traffic import traffic_with_date
+from quarry.sources import fs
 from quarry.sources.access_log import log_fields
 
 
@@ -68,15 +71,24 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str,
                        shape: Callable[[DataFrame], DataFrame] = lambda df: df,
                        available_now: bool = True) -> StreamingQuery:
     """Starts ``result`` in complete mode; after every micro-batch ``shape`` turns the
-    whole current result into the published table, which replaces the previous one."""
+    whole current result into a new version of the published table. The last two versions
+    of this run stay, for readers that have just begun; older ones of this run are removed."""
+    made: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The shaped result may read the batch several times; keep it for the write.
+        spark, version = batch.sparkSession, f"{batch_id:012d}-{uuid.uuid4().hex}"
         batch.persist()
         try:
-            shape(batch).write.mode("overwrite").parquet(table)
+            shape(batch).write.parquet(f"{table}/{version}")
         finally:
             batch.unpersist()
+        fs.touch(spark, f"{table}/_published/{version}")
+        made.append(version)
+        for old in made[:-2]:
+            fs.remove_own(spark, f"{table}/_published/{old}")
+            fs.remove_own(spark, f"{table}/{old}")
+        del made[:-2]
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -84,6 +96,11 @@ def publish_each_batch(result: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
+def published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a published report."""
+    return spark.read.parquet(f"{table}/{fs.list_children(spark, f'{table}/_published', dirs=False)[-1]}")
+
+
 def access_log_report_stream(lines: DataFrame, table: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keeps the access-log report (section, key, value) published at ``table``."""

@@ -19,6 +19,13 @@ def test_matches_duckdb(spark, request, which, fn, sql, ordered):
     assert_same_rows(fn(spark, root), duck(root), sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_full_names_come_in_descending_order(spark, request, which):
+    root = request.getfixturevalue(which)
+    want = [r[1] for r in duck(root).execute(inserts.FULL_NAMES_SQL).fetchall()]
+    assert [r.full_name for r in inserts.full_names(spark, root).collect()] == want
+
+
 def _rows(spark, rows):
     return spark.createDataFrame(rows, "target string, id string, name string, score string")
 

@@ -29,8 +29,8 @@ CASES = [
     (books.books_with_authors, books.BOOKS_WITH_AUTHORS_SQL, False),
     (books.top_authors_by_revenue, books.TOP_AUTHORS_BY_REVENUE_SQL, True),
     (books.books_per_genre, books.BOOKS_PER_GENRE_SQL, False),
-    (books.avg_price_by_author, books.AVG_PRICE_BY_AUTHOR_SQL, False),
-    (books.books_published_after, books.BOOKS_PUBLISHED_AFTER_SQL, False),
+    (books.avg_price_by_author, books.AVG_PRICE_BY_AUTHOR_SQL, True),
+    (books.books_published_after, books.BOOKS_PUBLISHED_AFTER_SQL, True),
     (books.books_report_job, books.BOOKS_REPORT_JOB_SQL, False),
     (movies.movie_cast, movies.MOVIE_CAST_SQL, False),
     (movies.movies_per_genre, movies.MOVIES_PER_GENRE_SQL, True),
