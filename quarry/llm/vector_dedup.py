@@ -1,11 +1,14 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A sample of the vectors serves as pivots, and every vector is described by its nearest pivots
-in order. Vectors at a small angle have nearly the same nearest pivots, so those that share two
-of them are candidates: each vector stands in the inverted list of every two of its nearest
-pivots. The vectors of a list are compared exactly, in double precision, and a pair in several
-lists counts in the first alone. Lists that are too long for one comparison are cut into blocks
-that are compared with each other, so a dense spot spreads over many tasks.
+Directions drawn at random serve as pivots, and every vector is described by its nearest pivots.
+Vectors at a small angle have nearly the same nearest pivots, so those that share two of them are
+candidates: each vector stands in the inverted list of every two of its nearest pivots. Whether a
+pair shares two depends on its angle alone, not on how the table's vectors are spread, so a dense
+group is found as well as a lone pair. How many pivots describe a vector follows from their number:
+enough for pairs right at the required cosine. The vectors of a list are compared exactly, in double
+precision, and a pair in several lists counts in the first alone. Lists that are too long for one
+comparison are cut into blocks that are compared with each other, so a dense spot spreads over many
+tasks.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.batches import derive, ship_library, stored
 from quarry.llm.components import components
 
 COSINE = 0.9
-NEAREST = 5  # pivots that describe a vector
+RECALL = 0.98  # share of the pairs right at the required cosine that have two common pivots
+MOST_NEAREST = 12  # pivots that describe a vector, at most
 BLOCK = 2_048  # vectors compared with each other at a time
 
 
@@ -40,38 +45,51 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
-def _pivot_count(n: int) -> int:
-    return max(8, int(np.ceil(np.sqrt(n))))
+def _nearest(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :count]
 
 
-def _entries(vectors: DataFrame, nearest: int) -> DataFrame:
-    """(list, id, unit, pivots): every vector once per two of its nearest pivots. The pivots are
-    the square root of the table's size in number, so lists stay short as it grows."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(_pivot_count(vectors.count()))
-    rows = derive(sample, "unit binary", lambda b: [_packed(unit_vectors(b.column(1)))], ["id"]).collect()
-    units = [np.frombuffer(r.unit) for r in rows if r.unit is not None]
-    by_size = {d: np.stack([u for u in units if len(u) == d]) for d in {len(u) for u in units}}
-    pivots = vectors.sparkSession.sparkContext.broadcast(by_size)
+def choose_pivots(n: int, length: int, cosine: float, seed: int = 7) -> tuple[np.ndarray, int]:
+    """Pivots for ``n`` vectors of ``length`` components, and how many of them describe a vector.
+    There are as many as the square root of ``n``, so lists stay short as the table grows, or
+    fewer in a space of few dimensions. Pairs drawn at ``cosine`` tell how many are needed."""
+    rng = np.random.default_rng(seed)
+    one, turn = rng.normal(size=(2, 2_000, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
+    other = cosine * one + np.sqrt(max(0.0, 1 - cosine * cosine)) * turn
+    count = max(8, int(np.ceil(np.sqrt(n))))
+    while True:
+        pivots = rng.normal(size=(count, length))
+        pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+        a, b = (_nearest(x, pivots, MOST_NEAREST) for x in (one, other))
+        same = a[:, :, None] == b[:, None]
+        for nearest in range(2, min(MOST_NEAREST, count) + 1):
+            if (same[:, :nearest, :nearest].sum(axis=(1, 2)) >= 2).mean() >= RECALL:
+                return pivots, nearest
+        count //= 2
+
+
+def _entries(vectors: DataFrame, cosine: float, number: str) -> DataFrame:
+    """(list, id, vector, pivots): every vector once per two of its nearest pivots."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().filter("length > 0").collect()
+    pivots = vectors.sparkSession.sparkContext.broadcast({r["length"]: choose_pivots(r["count"], r["length"], cosine) for r in lengths})
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         all_units = unit_vectors(batch.column(1))
         near: list[list[int] | None] = [None] * len(all_units)
         for d in {len(u) for u in all_units if u is not None}:
             at = [i for i, u in enumerate(all_units) if u is not None and len(u) == d]
-            known = pivots.value.get(d, np.zeros((1, d)))
-            cosines = np.stack([all_units[i] for i in at]) @ known.T
-            for i, order in zip(at, np.argsort(-cosines, axis=1, kind="stable")[:, :nearest]):
+            for i, order in zip(at, _nearest(np.stack([all_units[i] for i in at]), *pivots.value[d])):
                 near[i] = sorted(order.tolist())
-        lists = [None if p is None else [d << 48 | a << 24 | b for a, b in (combinations(p, 2) if len(p) > 1 else [(0, 0)])]
-                 for p, d in zip(near, (0 if u is None else len(u) for u in all_units))]
-        return [_packed(all_units), pa.array(near, pa.list_(pa.int32())), pa.array(lists, pa.list_(pa.int64()))]
-
-    described = derive(vectors, "unit binary, pivots array<int>, lists array<bigint>", describe, ["id"])
-    return described.filter("unit IS NOT NULL").select(F.explode("lists").alias("list"), "id", "unit", "pivots")
-
+        lists = [None if p is None else [len(u) << 48 | a << 24 | b for a, b in combinations(p, 2)] for p, u in zip(near, all_units)]
+        packed = [None if u is None else v.values.to_numpy(zero_copy_only=False).astype(number).tobytes()
+                  for u, v in zip(all_units, batch.column(1))]
+        return [pa.array(packed, pa.binary()), pa.array(near, pa.list_(pa.int32())), pa.array(lists, pa.list_(pa.int64()))]
 
-def _packed(units: list[np.ndarray | None]) -> pa.Array:
-    return pa.array([None if u is None else u.tobytes() for u in units], pa.binary())
+    described = derive(vectors.withColumnRenamed("vector", "raw"), "vector binary, pivots array<int>, lists array<bigint>", describe, ["id"])
+    return described.filter("vector IS NOT NULL").select(F.explode("lists").alias("list"), "id", "vector", "pivots")
 
 
 def _compare(ids: np.ndarray, units: np.ndarray, pivots: np.ndarray, block: np.ndarray, key: int,
@@ -85,8 +103,11 @@ def _compare(ids: np.ndarray, units: np.ndarray, pivots: np.ndarray, block: np.n
     close = close[np.ix_(linked, linked)]
     kinds, kind = np.unique(pivots[linked], axis=0, return_inverse=True)
     second = key & 0xFFFFFF  # a pair counts where the list has its two first common pivots
-    common = (kinds[:, None, :, None] == kinds[None, :, None, :]).any(axis=3)
-    first = (common & (kinds[:, None, :] < second)).sum(axis=2) <= 1
+    before, place = np.unique(kinds, return_inverse=True)
+    has = np.zeros((len(kinds), len(before)), dtype=np.float32)
+    np.put_along_axis(has, place.reshape(kinds.shape), 1, axis=1)
+    has = has[:, before < second]
+    first = has @ has.T <= 1
     counts = (close & first[kind.ravel()][:, kind.ravel()]).sum(axis=1)
     label = np.arange(len(linked))
     while True:
@@ -98,25 +119,26 @@ def _compare(ids: np.ndarray, units: np.ndarray, pivots: np.ndarray, block: np.n
 
 
 def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE,
-                    nearest: int = NEAREST, block: int = BLOCK) -> DataFrame:
+                    block: int = BLOCK) -> DataFrame:
     """(key, n_links, component_id, kept) for every row of ``table``.
 
     ``n_links`` counts the other vectors found at a cosine of at least ``cosine``, component_id is
     the smallest key reachable by links, itself included, and ``kept`` marks the row that has it.
-    No pair below ``cosine`` links; pairs without two common pivots are missed. Vectors that are
+    No pair below ``cosine`` links; the few without two common pivots are missed. Vectors that are
     null, zero or have a null or non-finite component link with nothing, nor do vectors of different
     lengths or without a key. Rows that repeat a key count as one vector, the greatest."""
     ship_library(table)
     source = table.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     vectors = stored(source.dropna(subset=["id"]).groupBy("id").agg(F.max("vector").alias("vector")))
-    entries = _entries(vectors, nearest)
+    number = "f4" if table.schema[vector].dataType == T.ArrayType(T.FloatType(), table.schema[vector].dataType.containsNull) else "f8"
+    entries = _entries(vectors, cosine, number)
     long = entries.groupBy("list").count().filter(F.col("count") > block).select(
         "list", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = (entries.join(long, "list", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", mine)
              .select("*", other.alias("other")).withColumn("low", F.least("block", "other"))
-             .withColumn("high", F.greatest("block", "other")).select("list", "low", "high", "block", "id", "unit", "pivots"))
+             .withColumn("high", F.greatest("block", "other")).select("list", "low", "high", "block", "id", "vector", "pivots"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, at = [], None
@@ -124,7 +146,9 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
         def flush() -> Iterator[pa.RecordBatch]:
             cell = pa.Table.from_batches(held)
             if cell.num_rows > 1:
-                units = np.frombuffer(b"".join(cell.column("unit").to_pylist())).reshape(cell.num_rows, -1)
+                units = np.frombuffer(b"".join(cell.column("vector").to_pylist()), number).reshape(cell.num_rows, -1).astype(float)
+                units /= np.abs(units).max(axis=1, keepdims=True)
+                units /= np.sqrt((units * units).sum(axis=1, keepdims=True))
                 pivots = cell.column("pivots").combine_chunks().flatten().to_numpy().reshape(cell.num_rows, -1)
                 found = _compare(cell.column("id").to_numpy(), units, pivots, cell.column("block").to_numpy(), at[0], cosine)
                 yield pa.RecordBatch.from_arrays([pa.array(f.astype(np.int64)) for f in found], names=["a", "b", "n"])

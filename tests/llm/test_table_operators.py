@@ -52,6 +52,28 @@ def test_vectors_against_all_pairs(spark):
     assert vector_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def _at_cosine(rng, units, cosine):
+    """For every unit vector another one at the given cosine."""
+    turn = rng.normal(size=units.shape)
+    turn -= (turn * units).sum(axis=1, keepdims=True) * units
+    return cosine * units + np.sqrt(1 - cosine**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+
+
+def _units(rng, n):
+    vectors = rng.normal(size=(n, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_links_within_a_large_group_of_noisy_copies(spark):
+    rng = np.random.default_rng(8)
+    group = _at_cosine(rng, np.repeat(_units(rng, 1), 2_000, axis=0), 0.96)
+    vectors = np.concatenate([group, _units(rng, 4_000)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    links = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    found = sum(r.n_links for r in vector_dedup.near_duplicates(table).collect())
+    assert 0.95 * links <= found <= links
+
+
 def test_cuts_are_optimal():
     rng = random.Random(5)
     for _ in range(60):
