@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,17 @@ def test_links_within_a_large_group_of_noisy_copies(spark):
     assert 0.95 * links <= found <= links
 
 
+@pytest.mark.parametrize("n", [2_000, 40_000])
+def test_links_right_at_the_cosine_in_small_and_large_tables(spark, n):
+    rng = np.random.default_rng(9)
+    vectors = _units(rng, n)
+    cosines = rng.uniform(0.9001, 0.92, (n // 4, 1))
+    vectors[:n // 4] = _at_cosine(rng, vectors[-(n // 4):], cosines)
+    rows = pa.table({"vec_id": np.arange(n), "embedding": list(vectors.astype(np.float32))})
+    found = sum(r.n_links for r in vector_dedup.near_duplicates(spark.createDataFrame(rows)).select("n_links").collect())
+    assert 0.95 * 2 * (n // 4) <= found <= 2 * (n // 4)
+
+
 def test_cuts_are_optimal():
     rng = random.Random(5)
     for _ in range(60):
