@@ -11,8 +11,11 @@ The rest are compared through their rarest n-grams: linked sets have one in comm
 first few, in order of frequency. Of the sets that have such an n-gram in common, each is
 compared with the most typical one first. Only where that leaves them in separate components
 are pairs compared, after a bound from their n-gram counts per fragment. The overlap of a pair
-is counted fragment by fragment and summed. So no group of copies is expanded into all its
-pairs, and no link that could connect two components is left out.
+is counted fragment by fragment and summed. So no link that could connect two components is left
+out.
+
+Links never leave a component. To count them, the sets of each component are compared with each
+other in blocks of bounded size, every pair once, and only the counts leave the task.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ PERCENT = 80
 FRAGMENT_NGRAMS = 1 << 20  # n-grams that one task counts at a time: 8 MB of hashes
 _SEEN = 8  # sets of one batch that share an n-gram before the batch reports it as frequent
 _PIECES = 4  # fragments in which the overlap of a pair is counted
+BLOCK_SETS, BLOCK_NGRAMS = 512, 1 << 20  # of one component that are compared with each other at a time
+_COLUMNS = 4_096  # n-grams whose occurrences in a block are multiplied at a time
 _PROFILE = 32  # fragments whose n-gram counts bound the overlap of a pair
 
 
@@ -209,14 +214,53 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(_enough(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
 
+def _link_counts(found: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """(id, others): how many rows with another set each set of a component (``found``) links with.
+    ``copies`` has the number of rows of every set."""
+    members = stored(found.join(sets.select("id", "n", "pieces"), "id").join(copies, "id"))
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
+    cells = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .select("component", "low", "high", "block", "id", "n", "copies", "pieces"))
+
+    def count(cell: pa.Table) -> pa.Table:
+        n, copies, block = (cell.column(c).to_numpy() for c in ("n", "copies", "block"))
+        each = [np.frombuffer(b"".join(p), "u8") for p in cell.column("pieces").to_pylist()]
+        ngrams, row = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
+        order = np.argsort(ngrams)
+        begins = changes(ngrams[order])
+        times = np.diff(np.append(begins, len(order)))
+        shared = np.repeat(times, times) > 1
+        row = row[order][shared]
+        column = np.repeat(np.arange((times > 1).sum()), times[times > 1])
+        overlap = np.zeros((len(each), len(each)))
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            here = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+            has = np.zeros((len(each), int(column[here][-1]) - start + 1), dtype=np.float32)
+            has[row[here], column[here] - start] = 1
+            overlap += has @ has.T
+        close = 100 * overlap >= percent * (n[:, None].astype(np.int64) + n[None] - overlap)
+        np.fill_diagonal(close, False)
+        if block.min() != block.max():  # two blocks: each was compared with itself elsewhere
+            close &= block[:, None] != block[None]
+        return pa.table({"id": cell.column("id"), "others": pa.array([int(copies[c].sum()) for c in close], pa.int64())})
+
+    counted = cells.groupBy("component", "low", "high").applyInArrow(count, "id bigint, others bigint")
+    return counted.groupBy("id").agg(F.sum("others").alias("others"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
-                    percent: int = PERCENT) -> DataFrame:
-    """(key, n_shingles, component_id) for every row of ``docs``.
+                    percent: int = PERCENT, count_links: bool = True) -> DataFrame:
+    """(key, n_shingles, n_links, component_id) for every row of ``docs``, without ``n_links`` if
+    ``count_links`` is false.
 
     ``n_shingles`` is the number of distinct ``width``-word shingles; a text with fewer words
     is one shingle as a whole, and one without words, or null, has none and links with nothing.
     Rows link when 100 times the shingles they share is at least ``percent`` times those of
-    both; ``component_id`` is the smallest key reachable by links, the own one included.
+    both. ``n_links`` counts the other rows that a row links with, exact copies and rows that
+    repeat its key included; ``component_id`` is the smallest key reachable by links, the own one included.
     Repeated rows and rows that repeat a key each get a row. A null key takes the component's
     smallest key, or null when it stands alone. Words are compared without the case of A-Z.
     Sets are told apart by 64-bit hashes."""
@@ -238,10 +282,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     placed = sized.drop("often").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("smallest"))
+    links = []
+    if count_links:
+        copies = sized.filter("id IS NOT NULL").groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+        counts = copies.join(_link_counts(found, sets, copies, percent), "id", "left").select(
+            "id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")).filter("n_links > 0")
+        placed = placed.join(stored(counts), "id", "left")
+        links = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     return placed.join(smallest, "component", "left").select(
-        F.col("key").alias(key), "n_shingles", F.coalesce("smallest", "key").alias("component_id"))
+        F.col("key").alias(key), "n_shingles", *links, F.coalesce("smallest", "key").alias("component_id"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """The near-duplicate component of every document: five words, similarity 0.8."""
+    """The links and the near-duplicate component of every document: five words, similarity 0.8."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
