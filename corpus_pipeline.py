@@ -6,10 +6,12 @@ folder, so a stage that fails or loses executors starts again from its own input
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, mixing, ngram_join, secret_scan, toxicity
+from quarry.llm.batches import stored
 from quarry.session import fresh_path
 
 
@@ -20,10 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id."""
-    first = (ngram_join.near_duplicates(docs).filter("doc_id <=> component_id")
-             .select(F.col("doc_id").alias("kept")).distinct())
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """Keeps one document of each group of near copies, the one with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by their place in the stored files."""
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:  # not read from files
+        placed = stored(docs).select("*", *place)
+    keyed = placed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_file", "_row").alias("row"), "text")
+    first = ngram_join.near_duplicates(keyed, "row", count_links=False).filter("row = component_id").select("row._file", "row._row")
+    return placed.join(first, ["_file", "_row"], "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
