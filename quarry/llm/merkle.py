@@ -160,4 +160,5 @@ def manifest(rows: DataFrame, digest: Column, group: str, order: str, keep: list
     ship_library(rows)
     leaves = rows.select(F.struct(F.col(group).alias("group")).alias("tree"), F.col(order).alias("place"),
                          digest.alias("digest"), F.struct(*keep).alias("row"))
+    leaves = stored(leaves)  # sorting reads its input twice, and this spares a second look at whole rows
     return _grow(_numbered(leaves), False).select("row.*", F.col("digest").alias("leaf"), "path", "subroot", "root")
