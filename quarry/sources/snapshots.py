@@ -5,8 +5,9 @@ Layout of a store:
     <root>/<name>/part-*.csv    one snapshot, e.g. ``2024-07-31-dev.csv``; every part
                                 file has the header line, so appending a run adds files
                                 and never rewrites earlier ones
-    <root>/<name>               the same as one CSV file, written by other tools
-    <root>/_staging/<run>/      work area of a sweep, removed by the sweep that made it
+    <root>/<name>               the same as one CSV file, written by other tools; an append
+                                turns it into a folder that holds it
+    <root>/_staging/<run>/      work area of a sweep or an append, removed by the run that made it
     <root>/_retired/<name>      marker: the snapshot is superseded by its protected copy
 
 Only file names and counts reach the driver; rows are read and written by Spark.
@@ -29,6 +30,10 @@ from quarry.sources.tables import USER_CELLS
 CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in USER_CELLS])
 
 
+class SnapshotError(RuntimeError):
+    """A snapshot could not be written; the message says where its earlier rows are."""
+
+
 def snapshot_name(day: dt.date, protected: bool) -> str:
     return f"{day:%Y-%m-%d}-dev{'_safe' if protected else ''}.csv"
 
@@ -96,11 +101,34 @@ class SnapshotStore:
 
     def append(self, rows: DataFrame, name: str) -> list[str]:
         """Adds ``rows`` (the seven cells) to snapshot ``name`` as new part files and
-        returns their paths. Earlier runs of that snapshot stay."""
+        returns their paths. Earlier runs of that snapshot stay.
+
+        A snapshot that is one CSV file becomes a folder holding that file and the new
+        ones. The new files are complete before the old one moves, so a failed write
+        leaves it as it was."""
+        if name in self.single_files():
+            return self._append_beside(rows, name)
         before = self.files(name)
         write_csv(rows.select(*USER_CELLS), self.path(name), USER_CELLS, mode="append")
         return [f"{self.path(name)}/{f}" for f in sorted(self.files(name) - before)]
 
+    def _append_beside(self, rows: DataFrame, name: str) -> list[str]:
+        run = self.staging()
+        folder = f"{run}/{name}"
+        try:
+            write_csv(rows.select(*USER_CELLS), folder, USER_CELLS)
+        except Exception:
+            fs.remove_own(self.spark, run)
+            raise
+        if not fs.rename(self.spark, self.path(name), f"{folder}/{name}"):
+            fs.remove_own(self.spark, run)
+            raise SnapshotError(f"{name} could not be moved into a folder; it is as it was")
+        if not fs.rename(self.spark, folder, self.path(name)):
+            back = fs.rename(self.spark, f"{folder}/{name}", self.path(name))
+            raise SnapshotError(f"{name} could not be extended; its earlier rows are in {self.path(name) if back else folder}")
+        fs.remove_own(self.spark, run)
+        return [f"{self.path(name)}/{f}" for f in sorted(self.files(name) - {name})]
+
     def write_many(self, rows: DataFrame, name_col: str, folder: str) -> dict[str, str]:
         """Writes rows of several snapshots in one job into ``folder``, one sub-folder per
         value of ``name_col``; returns name -> sub-folder. Rows are gathered by snapshot first,

@@ -43,15 +43,13 @@ def test_fields_of_blank_and_short_lines(spark):
 def test_report_on_a_small_log(spark):
     log = _lines(
         spark,
-        '192.168.1.1 - - [10/Oct/2023:13:55:36 +0000] "GET /index.html HTTP/1.1" 200 1024',
-        '192.168.1.2 - - [10/Oct/2023:13:56:01 +0000] "POST /form HTTP/1.1" 200 512',
-        '192.168.1.1 - - [10/Oct/2023:13:57:12 +0000] "GET /index.html HTTP/1.1" 304 -',
-        '192.168.1.3 - - [10/Oct/2023:13:58:45 +0000] "GET /about.html HTTP/1.1" 200 2048',
-        '192.168.1.4 - - [10/Oct/2023:13:59:59 +0000] "GET /index.html HTTP/1.1" 404 256',
-        '192.168.1.2 - - [10/Oct/2023:14:00:00 +0000] "GET /contact HTTP/1.1" 200 128')
+        '203.0.113.7 - - [03/Feb/2025:00:00:09 +0000] "PUT /files/a.txt HTTP/1.1" 201 17',
+        '198.51.100.20 - kim [03/Feb/2025:04:10:00 +0100] "GET /files/a.txt HTTP/1.1" 200 17',
+        '203.0.113.7 - - [04/Feb/2025:23:59:59 +0000] "DELETE /files/a.txt HTTP/2" 204 -',
+        '203.0.113.7 - - [04/Feb/2025:23:59:59 +0000] "GET /files/ HTTP/2" 500 0')
     got = {(r.section, r.key): r.value for r in ops.access_log_report(log).collect()}
-    assert got == {("total_requests", ""): 6, ("unique_ips", ""): 4, ("method", "GET"): 5,
-                   ("method", "POST"): 1, ("top_url", "/index.html"): 3}
+    assert got == {("total_requests", ""): 4, ("unique_ips", ""): 2, ("method", "GET"): 2, ("method", "PUT"): 1,
+                   ("method", "DELETE"): 1, ("top_url", "/files/a.txt"): 3}
 
 
 def test_top_url_ties_go_to_the_greatest(spark):

@@ -241,3 +241,37 @@ def test_loading_sorts_rows(spark):
     assert tuple(got[0].user) == (1, "Анна", None, None, 30, -5, dt.date(2024, 2, 29))
     with pytest.raises(FileNotFoundError):
         jobs.load_user_snapshots(SnapshotStore(spark, fresh_path(spark, "absent")))
+
+
+def _single_file_store(spark, tmp_path, name):
+    """A store whose only snapshot is one CSV file with a header, as other tools write it."""
+    (tmp_path / name).write_text(",".join(USER_CELLS) + '\n7,"Анна, мл.",,Тула,30,1,2024-01-01\n', encoding="utf-8")
+    return SnapshotStore(spark, str(tmp_path))
+
+
+def test_appending_to_a_single_file_keeps_its_rows(spark, tmp_path):
+    name = "2024-08-01-dev.csv"
+    store = _single_file_store(spark, tmp_path, name)
+    earlier = ("7", "Анна, мл.", None, "Тула", "30", "1", "2024-01-01")
+    for times in (1, 2):
+        got = write_snapshot(store, _users(spark, ROWS), dt.date(2024, 8, 1), protected=False)
+        assert jobs.same_multiset(got, _users(spark, [earlier, *ROWS * times]))
+    assert store.names() == [name] and store.single_files() == set() and not any((tmp_path / "_staging").iterdir())
+
+
+def test_failed_append_leaves_a_single_file_as_it_was(spark, tmp_path):
+    name = "2024-08-01-dev.csv"
+    store = _single_file_store(spark, tmp_path, name)
+    before = (tmp_path / name).read_bytes()
+    broken = _users(spark, ROWS).withColumn("city", F.raise_error(F.lit("no city today")).cast("string"))
+    with pytest.raises(Exception, match="no city today"):
+        store.append(broken, name)
+    assert (tmp_path / name).read_bytes() == before and store.read([name]).count() == 1
+    assert not any((tmp_path / "_staging").iterdir())
+
+
+def test_daily_job_extends_a_single_file(spark, sf001, tmp_path):
+    lookup = read_lookup(read_table(spark, sf001, "lookup_lines"))
+    store = _single_file_store(spark, tmp_path, "2024-08-01-dev.csv")
+    rows = jobs.user_snapshot_job(store, lookup, 20, 1, dt.date(2024, 8, 1))
+    assert rows.count() == 21 and store.read(["2024-08-01-dev.csv"]).count() == 22
