@@ -79,3 +79,21 @@ def heat_waves(readings: DataFrame, threshold: float = 25, min_days: int = 3) ->
             .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
                  F.count(F.lit(1)).cast("int").alias("days"), F.max("highest").alias("max_temperature"))
             .filter(F.col("days") >= min_days).drop("run"))
+
+
+def weather_gap_fill(readings: DataFrame) -> DataFrame:
+    """One temperature per station and calendar date, from its first to its last date with a reading.
+
+    It is the mean of the date's readings. On dates without one, ``filled`` is true and the temperature lies
+    on the straight line between the nearest dates that have one. Readings that are null or not finite
+    take no part. Only dates with readings are put in order; the days between are made from them."""
+    usable = F.col("temperature").isNotNull() & (F.abs("temperature") < float("inf"))
+    daily = readings.filter(usable).groupBy("station_id", "date").agg(F.avg("temperature").alias("temperature"))
+    order = Window.partitionBy("station_id").orderBy("date")
+    spans = daily.select("*", F.lead("date").over(order).alias("next_date"), F.lead("temperature").over(order).alias("next"))
+    days = F.datediff(F.coalesce("next_date", F.date_add("date", 1)), "date")
+    made = spans.withColumn("days", days).select("*", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("day"))
+    line = (F.col("temperature") * (F.col("days") - F.col("day")) + F.col("next") * F.col("day")) / F.col("days")
+    return made.select("station_id", F.date_add("date", F.col("day")).alias("date"),
+                       F.round(F.when(F.col("day") == 0, F.col("temperature")).otherwise(line), 6).alias("temperature"),
+                       (F.col("day") > 0).alias("filled"))

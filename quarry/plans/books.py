@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import books as ops
+from quarry.operators.names import similar_names
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
@@ -41,6 +42,11 @@ def books_report_job(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(spark, write_outputs(results, fresh_path(spark, "books_report")))
 
 
+def similar_author_names(spark: SparkSession, root: str) -> DataFrame:
+    """Author names at most two edits apart, so that double entries of one author can be merged."""
+    return similar_names(read_table(spark, root, "authors")).withColumnsRenamed({"rows_a": "authors_a", "rows_b": "authors_b"})
+
+
 _JOINED = """(SELECT b.author_id, b.book_id, b.title, b.genre, b.price, b.publish_date, a.name
   FROM books b JOIN authors a ON b.author_id = a.author_id)"""
 BOOKS_WITH_AUTHORS_SQL = f"SELECT * FROM {_JOINED}"

@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.monitoring import failure_bursts, request_outcomes
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming import reports
@@ -51,3 +52,13 @@ def stream_access_log_report(spark: SparkSession, root: str) -> DataFrame:
     lines = reports.read_stream(spark, source, SCHEMAS["access_lines"])
     _run(reports.access_log_report_stream(lines, table, checkpoint))
     return reports.published(spark, table)
+
+
+def stream_failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose requests fail three times or more and then succeed. The stream's state counts
+    outcomes per client and moment, so a late request still takes its place by time."""
+    source = table_path(root, "web_requests")
+    table, checkpoint = _places(spark, "failure_bursts", source)
+    records = reports.read_stream(spark, source, SCHEMAS["web_requests"])
+    _run(reports.publish_each_batch(request_outcomes(records), table, checkpoint, failure_bursts))
+    return reports.published(spark, table)

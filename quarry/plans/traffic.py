@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import monitoring
 from quarry.operators import traffic as ops
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.plans.sql import sql_over_views
@@ -59,6 +60,21 @@ def web_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ops.web_sessions(_logs(spark, root))
 
 
+def peak_concurrent_visits(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.peak_concurrent_visits(ops.web_sessions(_logs(spark, root)))
+
+
+def url_templates(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.url_templates(_logs(spark, root))
+
+
+def response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Stores one summary of the response sizes per date and answers every period from those."""
+    folder = fresh_path(spark, "response_sizes")
+    monitoring.daily_size_summaries(_logs(spark, root)).write.parquet(folder)
+    return monitoring.response_size_quantiles(spark.read.parquet(folder))
+
+
 def web_traffic_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The traffic job: dates the requests and exposes them to SQL as ``traffic``, then
     writes top IPs, requests per method, the 404 count and bytes per day as named
@@ -107,3 +123,21 @@ SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests,
   count(*) FILTER (WHERE response_code >= 400) AS failed, CAST(coalesce(sum(response_size), 0) AS BIGINT) AS bytes,
   min(url) FILTER (WHERE ts = first_ts) AS entry_url, min(url) FILTER (WHERE ts = last_ts) AS exit_url
 FROM edged GROUP BY ip, visit"""
+
+PEAK_CONCURRENT_VISITS_SQL = f"""
+WITH open AS (SELECT started_at, ended_at + INTERVAL 30 MINUTE AS until FROM ({WEB_SESSIONS_SQL})),
+days AS (SELECT *, unnest(generate_series(CAST(started_at AS DATE), CAST(until AS DATE), INTERVAL 1 DAY)) AS midnight FROM open),
+parts AS (SELECT CAST(midnight AS DATE) AS date, greatest(started_at, midnight) AS opens, until FROM days),
+changes AS (SELECT date, opens AS moment, 0 AS ends, 1 AS change FROM parts
+  UNION ALL SELECT date, until, 1, -1 FROM parts WHERE CAST(until AS DATE) = date),
+counts AS (SELECT date, moment, ends, sum(change) OVER (PARTITION BY date ORDER BY moment, ends) AS visits FROM changes)
+SELECT date, CAST(max(visits) AS BIGINT) AS peak_visits, arg_min(moment, (-visits, moment)) AS peak_at
+FROM counts WHERE ends = 0 GROUP BY date"""
+FAILURE_BURSTS_SQL = """
+WITH requests AS (SELECT ip, ts, response_code >= 400 AS failed FROM web_requests WHERE ts IS NOT NULL AND response_code IS NOT NULL),
+placed AS (SELECT *, coalesce(NOT lag(failed) OVER w OR ts - lag(ts) OVER w > INTERVAL 24 HOUR, true) AS starts
+  FROM requests WINDOW w AS (PARTITION BY ip ORDER BY ts, failed DESC)),
+runs AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY ts, failed DESC ROWS UNBOUNDED PRECEDING) AS run
+  FROM placed)
+SELECT ip, min(ts) AS started_at, count(*) FILTER (WHERE failed) AS failures, max(ts) FILTER (WHERE NOT failed) AS succeeded_at
+FROM runs GROUP BY ip, run HAVING count(*) FILTER (WHERE failed) >= 3 AND succeeded_at IS NOT NULL"""

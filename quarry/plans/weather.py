@@ -78,3 +78,17 @@ runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER
 SELECT station_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days,
   max(highest) AS max_temperature
 FROM runs GROUP BY station_id, run HAVING count(*) >= 3"""
+
+
+def weather_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    return ops.weather_gap_fill(_weather(spark, root))
+
+
+WEATHER_GAP_FILL_SQL = """
+WITH daily AS (SELECT station_id, date, avg(temperature) AS t FROM weather_readings WHERE isfinite(temperature) GROUP BY ALL),
+spans AS (SELECT *, lead(t) OVER w AS next_t, coalesce(lead(date) OVER w - date, 1) AS days FROM daily
+  WINDOW w AS (PARTITION BY station_id ORDER BY date)),
+made AS (SELECT *, unnest(range(days)) AS day FROM spans)
+SELECT station_id, CAST(date + CAST(day AS INTEGER) AS DATE) AS date,
+  round(CASE WHEN day = 0 THEN t ELSE (t * (days - day) + next_t * day) / days END, 6) AS temperature, day > 0 AS filled
+FROM made"""
