@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sales as ops
+from quarry.operators.forecast import demand_forecast, forecast_errors
 from quarry.plans.outputs import write_outputs
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
@@ -38,6 +39,17 @@ def unify_product_names(spark: SparkSession, root: str) -> DataFrame:
     return ops.unify_product_names(_sales(spark, root))
 
 
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts the units of every product for the next four weeks, and for the last four from the sales
+    before them. Writes the forecasts and, beside them, their error and that of repeating the four
+    weeks before; returns the forecasts as written."""
+    folder = fresh_path(spark, "demand_forecast")
+    write_outputs({"forecasts": demand_forecast(ops.unify_product_names(_sales(spark, root)), "clean_name")}, folder)
+    forecasts = spark.read.parquet(f"{folder}/forecasts")
+    write_outputs({"errors": forecast_errors(forecasts)}, folder)
+    return forecasts.select("clean_name", "actual_quantity", "tested_quantity", "next_quantity")
+
+
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The sales job: writes the line totals and the (section, key, total) report as
     named outputs and returns the report as written."""

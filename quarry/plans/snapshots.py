@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.fernet import generate_key, split_key
 from quarry.operators import protect as ops
 from quarry.operators import synth
+from quarry.operators.release import k_anonymous
 from quarry.operators.users import sorted_users
 from quarry.session import fresh_path
 from quarry.sources import fs
@@ -217,6 +218,17 @@ def select_unprotected_snapshots(spark: SparkSession, root: str, as_of: dt.date
     return ops.select_unprotected_snapshots(rows, as_of, days)
 
 
+def k_anonymous_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Releases the salaries of all stored users with their city, age and registration date as ranges
+    that at least ``k`` people share; returns the released table as written."""
+    users = sorted_users(_plain_rows(spark, root)).filter("outcome = 'accepted'").select("user.*")
+    people = users.withColumnRenamed("registration_date", "registered")
+    released = k_anonymous(people, ["city", "age", "registered"], ["salary"], k)
+    path = fresh_path(spark, "released_users")
+    released.write.parquet(path)
+    return spark.read.schema(released.schema).parquet(path)
+
+
 def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ops.snapshot_inventory(read_table(spark, root, "user_rows"))
 
