@@ -6,6 +6,9 @@ folder, so a stage that fails or loses executors starts again from its own input
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,29 @@ from quarry.llm.batches import stored
 from quarry.session import fresh_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Lets a stage work under names of its own: other columns of the documents have neutral names
+    meanwhile, so that none is replaced or taken for one that an operator adds."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        neutral = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        return stage(spark, docs.withColumnsRenamed(neutral), sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@keeping_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that score below 0.5."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score(docs, model, docs.columns).filter("score < 0.5").select(*docs.columns)
 
 
+@keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id.
 
@@ -35,12 +55,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return placed.join(first, ["_file", "_row"], "left_semi").select(*docs.columns)
 
 
+@keeping_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every secret by its kind; all documents stay."""
     clean = secret_scan.scan(docs, secret_scan.train(docs), docs.columns, redacted=True)
     return clean.withColumn("text", F.col("clean")).withColumn("n_chars", F.length("clean").cast("bigint")).select(*docs.columns)
 
 
+@keeping_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes every source in its share; a document that the mix takes n times is there n times."""
     mixed = mixing.mix(docs, mixing.word_count(), mixing.text_quality())

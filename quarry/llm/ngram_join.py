@@ -10,8 +10,9 @@ text, would fill a fragment on its own; its entries are spread over all fragment
 The rest are compared through their rarest n-grams: linked sets have one in common among the
 first few, in order of frequency. Of the sets that have such an n-gram in common, each is
 compared with the most typical one first. Only where that leaves them in separate components
-are pairs compared, after a bound from their n-gram counts per fragment. The overlap of a pair
-is counted fragment by fragment and summed. So no link that could connect two components is left
+are pairs compared, and of those only pairs whose parities of n-grams per fragment differ little: texts
+that were put together from the same passages in other selections drop out there. The overlap of a
+pair is counted fragment by fragment and summed. So no link that could connect two components is left
 out.
 
 Links never leave a component. To count them, the sets of each component are compared with each
@@ -37,7 +38,7 @@ _SEEN = 8  # sets of one batch that share an n-gram before the batch reports it
 _PIECES = 4  # fragments in which the overlap of a pair is counted
 BLOCK_SETS, BLOCK_NGRAMS = 512, 1 << 20  # of one component that are compared with each other at a time
 _COLUMNS = 4_096  # n-grams whose occurrences in a block are multiplied at a time
-_PROFILE = 32  # fragments whose n-gram counts bound the overlap of a pair
+_PROFILE = 32  # 64-bit words of parities that bound the overlap of a pair
 
 
 def _set_ids(ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -53,6 +54,13 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             joined(table, "ngrams", "u8"))
 
 
+def _parities(ngrams: np.ndarray) -> np.ndarray:
+    """Whether each of 2,048 fragments holds an odd number of the n-grams, as bits. Where this differs
+    between two sets, so do their n-grams."""
+    counts = np.bincount((ngrams >> np.uint64(53)).astype(np.int64), minlength=64 * _PROFILE)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 _PACKED = "part int, sets binary, sizes binary, counts binary, ngrams binary"
 
 
@@ -148,16 +156,16 @@ def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int,
             ordered = np.sort(ngrams[start:end])
             cuts = np.searchsorted(ordered >> np.uint64(62), np.arange(1, _PIECES))
             rows.append({"id": int(sets[start].view(np.int64)), "n": n, "shared": shared, "prefix": prefix.view(np.int64),
-                         "profile": np.bincount((ordered >> np.uint64(59)).astype(np.int64), minlength=_PROFILE),
+                         "profile": _parities(ordered),
                          "pieces": [p.tobytes() for p in np.split(ordered, cuts)]})
         return pa.Table.from_pylist(rows, pa.schema([
             ("id", pa.int64()), ("n", pa.int32()), ("shared", pa.int32()), ("prefix", pa.list_(pa.int64())),
-            ("profile", pa.list_(pa.int32())), ("pieces", pa.list_(pa.binary()))]))
+            ("profile", pa.list_(pa.int64())), ("pieces", pa.list_(pa.binary()))]))
 
     packed = derive(docs.select(text), _PACKED, cut, [])
     counted = packed.groupBy("part").applyInArrow(count, f"{_PACKED}, frequencies binary")
     return counted.groupBy("part").applyInArrow(
-        select, "id bigint, n int, shared int, prefix array<bigint>, profile array<int>, pieces array<binary>")
+        select, "id bigint, n int, shared int, prefix array<bigint>, profile array<bigint>, pieces array<binary>")
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -198,9 +206,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     placed = (members.select("token", F.col("set.id").alias("id"))
               .join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    open_ = stored(placed.join(split.select("token"), "token").join(sets.select("id", "n", "profile"), "id"))
+    open_ = stored(placed.join(split.select("token"), "token").join(sets.select("id", "n", "shared", "profile"), "id"))
     a, b = open_.alias("a"), open_.alias("b")
-    bound = F.aggregate(F.zip_with("a.profile", "b.profile", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    differing = sum(F.bit_count(F.get("a.profile", F.lit(i)).bitwiseXOR(F.get("b.profile", F.lit(i)))) for i in range(_PROFILE))
+    bound = F.floor((F.col("a.shared") + F.col("b.shared") - differing) / 2)
     apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id")) & (
         F.col("a.component") != F.col("b.component"))
     pairs = (a.join(b, apart & _enough(bound, F.col("a.n"), F.col("b.n"), percent))
@@ -253,7 +262,7 @@ def _link_counts(found: DataFrame, sets: DataFrame, copies: DataFrame, percent:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
                     percent: int = PERCENT, count_links: bool = True) -> DataFrame:
-    """(key, n_shingles, n_links, component_id) for every row of ``docs``, without ``n_links`` if
+    """(key, n_shingles, component_id, n_links) for every row of ``docs``, without ``n_links`` if
     ``count_links`` is false.
 
     ``n_shingles`` is the number of distinct ``width``-word shingles; a text with fewer words
