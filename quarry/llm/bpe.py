@@ -4,12 +4,12 @@ Encoded texts form a monoid: the ids of two neighbouring pieces of text can be j
 into the ids of the whole by re-encoding a small window around the seam. A text is halved
 down to short leaves, the leaves are encoded, and the halves are joined on the way up.
 
-The window is found without guessing. Between a visible character and a blank the split
-pattern always ends a match, whatever stands further left or right: no alternative of the
-pattern runs from a visible character into a blank, and only blanks look ahead. So the ids
+The window is found without guessing. Between a visible character and a blank, and between a letter
+or digit and a punctuation mark, the split pattern always ends a match, whatever stands further left or
+right: no alternative of the pattern crosses such a place, and only blanks look ahead. So the ids
 left of the last such place in the left half, and right of the first one in the right half,
 cannot change. The search for such a place doubles its reach until it finds one, up to the
-whole half when a text has no blanks.
+whole half. A text without any such place is encoded as a whole, since no part of it could be kept.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from quarry.llm.batches import derive, texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 4096
-_SEAM = re.compile(r"\S[ \t\n\r]")
+# Letters and marks that every version of Unicode agrees on: ASCII, kana and common Chinese characters.
+_SEAM = re.compile(r"\S(?=[ \t\n\r])|[0-9A-Za-z\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5](?=[.,;:!?(){}、。，；：！？])")
 _OUTPUTS = {"n_tokens": "bigint", "token_ids": "array<int>", "ids_sha256": "string",
             "decoded": "binary", "decoded_sha256": "string"}
 
@@ -50,7 +51,7 @@ class TreeCodec:
         return self._encoding.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
-        if len(text) <= self._leaf:
+        if len(text) <= self._leaf or not _SEAM.search(text):
             return self._ids(text)
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
@@ -70,20 +71,20 @@ class TreeCodec:
 
 
 def _last_seam(text: str) -> int:
-    """Start of the last blank that follows a visible character; 0 without one."""
+    """The last place in ``text`` where a match always ends; 0 without one."""
     reach = 64
     while True:
         start = max(0, len(text) - reach)
-        found = [m.end() - 1 for m in _SEAM.finditer(text, start)]
+        found = [m.end() for m in _SEAM.finditer(text, start)]
         if found or start == 0:
             return found[-1] if found else 0
         reach *= 2
 
 
 def _first_seam(text: str) -> int:
-    """Start of the first blank that follows a visible character; the end without one."""
+    """The first place in ``text`` where a match always ends; the end without one."""
     found = _SEAM.search(text)
-    return found.end() - 1 if found else len(text)
+    return found.end() if found else len(text)
 
 
 @lru_cache(maxsize=2)

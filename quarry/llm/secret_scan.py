@@ -1,8 +1,9 @@
 """Secrets in texts: fixed patterns, and a character network over every other candidate.
 
 The patterns find assignments to names such as ``password``, cloud access keys and long
-hexadecimal strings. Every other run of token characters that holds a digit is a candidate for
-a small convolutional network, which reads the characters of the run and of its surroundings.
+hexadecimal strings. Every other run of token characters that holds a digit or is longer than
+nearly all words is a candidate for a small convolutional network, which reads the characters of the
+run and of its surroundings. Where a pattern covers part of a run, the rest is still a candidate.
 The network is trained on labelled findings: those of the patterns in a bounded sample of the
 documents, other candidates there, and examples written from the public formats of keys and of
 harmless values. Its scores are calibrated on findings kept aside, and the threshold is the
@@ -27,7 +28,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
-_DIGIT = re.compile(r"[0-9]")
+_CANDIDATE = re.compile(r"(?=.*[0-9]).{8,}|(?=.*[A-Za-z]{16}).+")
+# Not taken for harmless in training, even if no pattern finds it.
+_LIKE_A_KEY = re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[^.]{20,}")
 
 TRAINING_ROWS = 2_000  # documents that labelled findings are taken from, at most
 RECALL = 0.95
@@ -48,9 +51,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Runs of eight token characters or more with a digit that touch no span of ``taken``."""
-    runs = [m.span() for m in _RUN.finditer(text) if _DIGIT.search(m[0])]
-    return [r for r in runs if all(r[1] <= s or r[0] >= e for _, s, e in taken)]
+    """What the spans of ``taken``, in order of start, leave of the runs of token characters: pieces
+    of eight characters or more with a digit, and those with 16 letters in a row."""
+    found, i, covered = [], 0, 0
+    for run in _RUN.finditer(text):
+        start, end = run.span()
+        while start < end:
+            while i < len(taken) and taken[i][1] <= start:
+                covered = max(covered, taken[i][2])
+                i += 1
+            start = max(start, covered)
+            stop = min(end, taken[i][1]) if i < len(taken) else end
+            if start < stop and _CANDIDATE.fullmatch(text, start, stop):
+                found.append((start, stop))
+            start = max(start, stop)
+    return found
 
 
 _CODES = np.full(128, len(_ALPHABET), dtype=np.int64)
@@ -177,14 +192,19 @@ def written_examples(count: int = 1_500, seed: int = 11) -> tuple[list[str], lis
     digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
     mixed = digits + lower + lower.upper()
     number = lambda: int(rng.integers(1, 255))
+    spoken = lambda syllables: "".join(draw("bcdfghklmnprstvwz", 1) + draw("aeiou", 1) + draw("aeiounrstl", int(rng.integers(2)))
+                                       for _ in range(syllables))
     secrets = (lambda: draw("0123456789abcdef", int(rng.choice([20, 32, 40, 64]))), lambda: draw(mixed, int(rng.integers(20, 64))),
                lambda: draw(mixed + "+/", int(rng.integers(24, 60))) + "=", lambda: "ghp_" + draw(mixed, 36),
-               lambda: "sk_live_" + draw(mixed, 24), lambda: draw(lower.upper() + digits, 24), lambda: "xoxb-" + draw(digits, 12) + "-" + draw(mixed, 24))
+               lambda: "sk_live_" + draw(mixed, 24), lambda: draw(lower.upper() + digits, 24), lambda: "xoxb-" + draw(digits, 12) + "-" + draw(mixed, 24),
+               lambda: draw(lower + lower.upper(), int(rng.integers(20, 48))), lambda: draw(lower, int(rng.integers(20, 48))),
+               lambda: draw(lower.upper(), int(rng.integers(20, 48))))
     harmless = (lambda: draw(digits, int(rng.integers(8, 20))), lambda: f"{number()}.{number()}.{number()}.{number()}",
                 lambda: f"20{draw('012', 1)}{draw(digits, 1)}-{draw('01', 1)}{draw('12', 1)}-{draw('012', 1)}{draw(digits, 1)}",
                 lambda: draw(lower, int(rng.integers(5, 12))) + str(number()), lambda: f"{draw(lower, 6)}{number()}.example.com",
                 lambda: f"{draw(lower, 7)}/{draw(lower, 5)}/{number()}.html", lambda: f"{draw(lower, 5)}-{draw(lower, 6)}-{number()}",
-                lambda: f"{draw(digits, 3)}-{draw(digits, 4)}", lambda: f"{draw(lower, 6)}.{number()}", lambda: f"v{number()}.{number()}.{number()}-beta")
+                lambda: f"{draw(digits, 3)}-{draw(digits, 4)}", lambda: f"{draw(lower, 6)}.{number()}", lambda: f"v{number()}.{number()}.{number()}-beta",
+                lambda: spoken(rng.integers(8, 14)), lambda: "".join(spoken(3).title() for _ in range(4)), lambda: "-".join(spoken(3) for _ in range(4)))
 
     def words() -> str:
         """Prose of random words; now and then in capitals or with a mark after every word."""
@@ -197,7 +217,8 @@ def written_examples(count: int = 1_500, seed: int = 11) -> tuple[list[str], lis
     for i in range(count):
         secret = i % 2
         value = (secrets if secret else harmless)[i // 2 % len(secrets if secret else harmless)]()
-        lead = words() + (f" {rng.choice(names)}{rng.choice(['=', ': ', ' = '])}" if secret and rng.random() < 0.4 else " ")
+        named = f" {rng.choice(names)}{rng.choice(['=', ': ', ' = '])}" if rng.random() < 0.7 else f" AKIA{draw(lower.upper() + digits, 16)}/"
+        lead = words() + (named if secret and rng.random() < 0.5 else " ")
         piece = windows(lead + value + " " + words(), len(lead), len(lead) + len(value))
         examples += piece
         labels += [secret] * len(piece)
@@ -211,7 +232,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, text: str = "text") -> Sec
         out = []
         for value in texts(batch, "text"):
             taken = pattern_spans(value)
-            values = [(s, e, 1) for kind, s, e in taken if kind != "assign"] + [(*r, 0) for r in candidates(value, taken)]
+            values = [(s, e, 1) for kind, s, e in taken if kind != "assign"] + [(*r, 0) for r in candidates(value, taken) if not _LIKE_A_KEY.fullmatch(value, *r)]
             out.append([f"{label}{w}" for s, e, label in values for w in windows(value, s, e)])
         return [pa.array(out, pa.list_(pa.string()))]
 
@@ -241,7 +262,8 @@ def scan(docs: DataFrame, model: SecretModel, keep: list[str], text: str = "text
     """The columns ``keep`` of ``docs`` and ``found``, the spans (kind, start, end) of every
     secret in code points, ordered by start and kind, or with ``redacted`` the column
     ``clean``, the text without them. Null counts as empty and holds no secrets; with
-    ``redacted`` it stays null."""
+    ``redacted`` it stays null. Repeated rows are each scanned. A kept column must not be called
+    ``found`` or ``clean``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import derive
+from quarry.llm.batches import derive, stored
 from quarry.llm.shingles import word_hashes
 
 # Terms that can stand for each other in a sentence, one set per line.
@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("cristianos", "musulmanes", "judíos"),
 )
 TRAINING_ROWS = 10_000  # labelled documents that the classifier is fitted on, at most
-FEATURES = 512
+FEATURES = 512  # words with a weight, the most telling ones; identity terms come on top
 _SWAP_PENALTY = 10.0
 _RIDGE = 1.0
 
@@ -127,16 +127,34 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, key: st
 
     def distinct_words(batch: pa.RecordBatch) -> list[pa.Array]:
         words, starts = word_hashes(batch.column(1), string.punctuation)
-        return [pa.array([np.unique(words[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())]
+        return [pa.array([np.unique(words[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])], pa.list_(pa.int64()))]
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    found = derive(texts.select("toxic", "text"), "words binary", distinct_words, ["toxic"]).distinct().collect()
-    found.sort(key=lambda r: (r.words, r.toxic))
-    return fit([np.frombuffer(r.words, np.uint64) for r in found], np.array([r.toxic for r in found]))
+    found = stored(derive(texts.select("toxic", "text"), "words array<bigint>", distinct_words, ["toxic"]).distinct())
+    known = F.broadcast(_telling_words(found))
+    place = found.select("toxic", F.xxhash64("toxic", "words").alias("text"), F.explode_outer("words").alias("word"))
+    rows_ = place.join(known, "word", "left").groupBy("text", "toxic").agg(F.array_sort(F.collect_list("known")).alias("words")).collect()
+    rows_.sort(key=lambda r: (r.words, r.toxic, r.text))
+    return fit([np.array(r.words, np.int64).view(np.uint64) for r in rows_], np.array([r.toxic for r in rows_]))
+
+
+def _telling_words(found: DataFrame) -> DataFrame:
+    """(word, known): the words that differ most in frequency between toxic and other texts, and all
+    identity terms. However long the texts are, only these leave the tasks."""
+    n, positive = found.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    expected = F.col("seen") * (positive / max(n, 1))
+    z = F.abs((F.col("seen_toxic") - expected) / F.sqrt(expected * (1 - positive / max(n, 1)) + 1))
+    strong = (found.select("toxic", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("seen_toxic")).filter("seen > 2")
+              .orderBy(z.desc(), "word").limit(FEATURES).select("word"))
+    terms = _hash([term for terms in IDENTITY_TERMS for term in terms]).view(np.int64).tolist()
+    identity = found.sparkSession.createDataFrame([(t,) for t in terms], "word bigint")
+    return strong.union(identity).distinct().withColumn("known", F.col("word"))
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``score``, the probability that the text is toxic."""
+    """The columns ``keep`` of ``docs`` and ``score``, the probability that the text is toxic. Repeated
+    rows score the same. A kept column must not be called ``score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most a few hundred words
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
