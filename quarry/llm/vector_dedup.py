@@ -1,11 +1,12 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-Directions drawn at random serve as pivots, and every vector is described by its nearest pivots.
-Vectors at a small angle have nearly the same nearest pivots, so those that share two of them are
-candidates: each vector stands in the inverted list of every two of its nearest pivots. Whether a
-pair shares two depends on its angle alone, not on how the table's vectors are spread, so a dense
-group is found as well as a lone pair. How many pivots describe a vector follows from their number:
-enough for pairs right at the required cosine. The vectors of a list are compared exactly, in double
+Directions drawn at random serve as pivots, and every vector is described by the beginning of its
+permutation of pivots, nearest first. They are seen from the middle of the table's vectors: embeddings
+often share a direction, and from the origin all of them would have the same nearest pivots. Vectors at
+a small angle have nearly the same nearest pivots, so those that share two of them are candidates:
+each vector stands in the inverted list of every two of its nearest pivots. Pivots don't gather
+where vectors do, so a dense group is found as well as a lone pair. How many pivots describe a vector
+is tried out on a sample of the table: enough for pairs right at the required cosine. The vectors of a list are compared exactly, in double
 precision, and a pair in several lists counts in the first alone. Lists that are too long for one
 comparison are cut into blocks that are compared with each other, so a dense spot spreads over many
 tasks.
@@ -27,7 +28,8 @@ from quarry.llm.components import components
 
 COSINE = 0.9
 RECALL = 0.98  # share of the pairs right at the required cosine that have two common pivots
-MOST_NEAREST = 12  # pivots that describe a vector, at most
+MOST_NEAREST = 16  # pivots that describe a vector, at most
+SAMPLE = 2_000  # vectors from which the middle and the number of pivots are found
 BLOCK = 2_048  # vectors compared with each other at a time
 
 
@@ -45,36 +47,42 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
-def _nearest(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :count]
+def _nearest(units: np.ndarray, middle: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-((units - middle) @ pivots.T), axis=1, kind="stable")[:, :count]
 
 
-def choose_pivots(n: int, length: int, cosine: float, seed: int = 7) -> tuple[np.ndarray, int]:
-    """Pivots for ``n`` vectors of ``length`` components, and how many of them describe a vector.
-    There are as many as the square root of ``n``, so lists stay short as the table grows, or
-    fewer in a space of few dimensions. Pairs drawn at ``cosine`` tell how many are needed."""
+def choose_pivots(n: int, sample: np.ndarray, cosine: float, seed: int = 7) -> tuple[np.ndarray, np.ndarray, int]:
+    """The middle of ``sample`` (unit vectors), pivots for ``n`` vectors like these, and how many of them
+    describe a vector. There are as many as the square root of ``n``, so lists stay short as the table
+    grows, or fewer if no number of nearest ones suffices. Partners at ``cosine``, drawn for the sample,
+    tell how many are needed."""
     rng = np.random.default_rng(seed)
-    one, turn = rng.normal(size=(2, 2_000, length))
-    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    middle, one = sample.mean(axis=0), np.resize(sample, (SAMPLE, sample.shape[1]))
+    turn = rng.normal(size=one.shape)
     turn -= (turn * one).sum(axis=1, keepdims=True) * one
     turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
     other = cosine * one + np.sqrt(max(0.0, 1 - cosine * cosine)) * turn
     count = max(8, int(np.ceil(np.sqrt(n))))
     while True:
-        pivots = rng.normal(size=(count, length))
+        pivots = rng.normal(size=(count, sample.shape[1]))
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-        a, b = (_nearest(x, pivots, MOST_NEAREST) for x in (one, other))
+        a, b = (_nearest(x, middle, pivots, MOST_NEAREST) for x in (one, other))
         same = a[:, :, None] == b[:, None]
         for nearest in range(2, min(MOST_NEAREST, count) + 1):
-            if (same[:, :nearest, :nearest].sum(axis=(1, 2)) >= 2).mean() >= RECALL:
-                return pivots, nearest
-        count //= 2
+            if count <= 2 or (same[:, :nearest, :nearest].sum(axis=(1, 2)) >= 2).mean() >= RECALL:
+                return middle, pivots, nearest
+        count = max(2, count // 2)
 
 
 def _entries(vectors: DataFrame, cosine: float, number: str) -> DataFrame:
     """(list, id, vector, pivots): every vector once per two of its nearest pivots."""
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().filter("length > 0").collect()
-    pivots = vectors.sparkSession.sparkContext.broadcast({r["length"]: choose_pivots(r["count"], r["length"], cosine) for r in lengths})
+    drawn = unit_vectors(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks())
+    found = {}
+    for r in lengths:
+        like = [u for u in drawn if u is not None and len(u) == r["length"]] or [np.eye(r["length"])[0]]
+        found[r["length"]] = choose_pivots(r["count"], np.stack(like), cosine)
+    pivots = vectors.sparkSession.sparkContext.broadcast(found)
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         all_units = unit_vectors(batch.column(1))

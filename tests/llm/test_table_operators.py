@@ -86,6 +86,30 @@ def test_links_right_at_the_cosine_in_small_and_large_tables(spark, n):
     assert 0.95 * 2 * (n // 4) <= found <= 2 * (n // 4)
 
 
+@pytest.mark.parametrize("shared", [0.5, 0.7])
+def test_vectors_with_a_common_direction_spread_over_the_lists(spark, shared):
+    """At these mean cosines, the compared share of all pairs falls as the table grows."""
+    rng, shares = np.random.default_rng(10), []
+    for n in (3_000, 30_000):
+        vectors = np.sqrt(shared) * _units(rng, 1) + np.sqrt(1 - shared) * _units(rng, n)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors[:n // 4] = _at_cosine(rng, vectors[-(n // 4):], rng.uniform(0.9001, 0.92, (n // 4, 1)))
+        table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(vectors.astype(np.float32))}))
+        entries = vector_dedup._entries(table.toDF("id", "vector"), 0.9, "f4").groupBy("list").count()
+        shares.append(entries.agg(F.sum(F.col("count") * F.col("count"))).first()[0] / n**2)
+        if n == 3_000:
+            links = int((vectors @ vectors.T >= 0.9).sum()) - n
+            found = sum(r.n_links for r in vector_dedup.near_duplicates(table).select("n_links").collect())
+            assert 0.95 * links <= found <= links + 2
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.3
+
+
+def test_rows_that_repeat_an_id_are_one_vector(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 3.0]), (2, [1.0, 0.1])], "vec_id bigint, embedding array<double>")
+    got = [tuple(r) for r in vector_dedup.near_duplicates(table).collect()]
+    assert sorted(got) == [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] * 2
+
+
 def test_cuts_are_optimal():
     rng = random.Random(5)
     for _ in range(60):
@@ -120,6 +144,8 @@ def test_shards_keep_groups_and_number_slots(docs):
         homes.setdefault(r.group_0, set()).add(r.shard)
         sums[r.shard] = sums.get(r.shard, 0) + r.size
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) <= set(range(7))
+    copies = sum(r.size for r in got if r.size == 4 + 16)  # the largest group, which stays whole
+    assert max(sums.values()) <= max(copies, (sum(sums.values()) - copies) / 6 * 1.1) + 400
     assert all(len(h) == 1 for h in homes.values())
     assert sharding.shard(docs.limit(0), size, [F.col("text")], 7).count() == 0
 
