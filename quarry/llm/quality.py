@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import BLANKS, stored
 
 WINDOW = 8
-SAMPLE_ROWS = 500  # documents on which cost and selectivity are estimated
+SAMPLE_ROWS = 2_000  # documents on which cost and selectivity are estimated
 _BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
@@ -52,14 +52,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     trimmed = F.btrim(value, F.lit(BLANKS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _BLANK_RUN))
     lines = F.filter(F.split(value, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    return (docs.withColumn("_words", words).withColumn("_lines", lines).withColumns({
-        "n_words": F.size("_words").cast("bigint"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
+    return (docs.withColumn("_words_of_text", words).withColumn("_lines_of_text", lines).withColumns({
+        "n_words": F.size("_words_of_text").cast("bigint"),
+        "word_chars": F.length(F.array_join("_words_of_text", "")).cast("bigint"),
         "n_symbols": F.regexp_count(value, F.lit(r"[#*$%&|<>]")).cast("bigint"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
-        "n_repeat_words": _repeated_words("_words"),
-        "_n_lines": F.size("_lines"),
-    }).drop("_words", "_lines"))
+        "n_dup_lines": (F.size("_lines_of_text") - F.size(F.array_distinct("_lines_of_text"))).cast("bigint"),
+        "n_repeat_words": _repeated_words("_words_of_text"),
+        "_n_lines_of_text": F.size("_lines_of_text"),
+    }).drop("_words_of_text", "_lines_of_text"))
 
 
 def rules(text: str = "text") -> dict[str, Column]:
@@ -67,26 +67,36 @@ def rules(text: str = "text") -> dict[str, Column]:
     letters = F.regexp_count(text, F.lit(r"\p{L}"))
     return {
         "markup": 10 * F.col("n_symbols") > F.col("n_words"),
-        "repeated lines": 10 * F.col("n_dup_lines") > 3 * F.col("_n_lines"),
+        "repeated lines": 10 * F.col("n_dup_lines") > 3 * F.col("_n_lines_of_text"),
         "word length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
         "capitals": 2 * F.regexp_count(text, F.lit(r"\p{Lu}")) > letters,
         "few letters": 2 * letters < F.length(text),
     }
 
 
-def cheapest_first(sample: DataFrame, conditions: dict[str, Column]) -> list[str]:
-    """The rules by rejected rows per second, measured on ``sample``; ties by name."""
+def cheapest_first(sample: DataFrame, conditions: dict[str, Column], rounds: int = 3) -> list[str]:
+    """The rules by rejected rows per second, measured on ``sample``; ties by name. The time of a job
+    that tests nothing is taken off, and the fastest of ``rounds`` runs counts."""
+    def measured(condition: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(rounds):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(condition)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    overhead, _ = measured(F.lit(False))
     worth = {}
     for name, condition in conditions.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = measured(condition)
+        worth[name] = rejected / max(seconds - overhead, 0.001)
     return sorted(worth, key=lambda name: (-worth[name], name))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with the measures, ``base_failed`` (under 20 words, or over 30 % of them in
-    repeated passages) and ``kept`` (no rule rejects). Empty and null texts fail."""
+    repeated passages) and ``kept`` (no rule rejects). Empty and null texts fail. Repeated rows are each
+    judged. Columns that have the name of a result are replaced."""
     conditions = rules(text)
     sample = stored(docs.select(key, text).orderBy(F.xxhash64(key)).limit(sample_rows))
     sample = stored(measure(sample, text))
@@ -96,7 +106,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows:
     for name in order:
         rejected = rejected.when(conditions[name], True)
     return (measure(docs, text).withColumn("base_failed", base_failed)
-            .withColumn("kept", ~rejected.otherwise(False)).drop("_n_lines"))
+            .withColumn("kept", ~rejected.otherwise(False)).drop("_n_lines_of_text"))
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

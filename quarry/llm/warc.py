@@ -1,6 +1,6 @@
 """Web archives in WARC files: a deterministic sharded writer and a streaming reader.
 
-Records are ordered by their id, a digest of the page id, so equal ranges of ids hold equal
+Records are ordered by a digest of the page id, so equal ranges of ids hold equal
 shares of the records whatever the pages look like. Each range is written by one task, which
 starts a new file when the compressed size reaches a limit. A file is written under a temporary
 name and renamed when complete; the manifest, written last, lists the files that count. The
@@ -58,13 +58,14 @@ def record(page: dict, date: str) -> bytes:
     }
     if revisit:
         fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                   "WARC-Refers-To": f"<urn:uuid:{record_id(page['refers_to'])}>", "Refers-To-Page": page["refers_to"]}
+                   "WARC-Refers-To": f"<urn:uuid:{record_id(page['refers_to'], page['payload_digest'])}>", "Refers-To-Page": page["refers_to"]}
     head = "".join(f"{k}: {v}\r\n" for k, v in (fields | {"Content-Length": len(block)}).items() if v is not None)
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def record_id(page_id: int | None) -> str:
-    return str(uuid.UUID(hashlib.md5(str(page_id).encode()).hexdigest()))
+def record_id(page_id: int | None, payload_digest: str, earlier: int = 0) -> str:
+    """The id of a page's record; ``earlier`` rows have the same page id and payload."""
+    return str(uuid.UUID(hashlib.md5(f"{page_id}:{payload_digest}:{earlier}".encode()).hexdigest()))
 
 
 def records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
@@ -145,6 +146,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
         out, temporary, done, at, part = None, "", {}, None, 0
+        same, earlier = None, 0
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -157,7 +159,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
                     part = part + 1 if page["range"] == at else 0
                     yield close()
                     out = None
-                identity = record_id(page["page_id"])
+                earlier = earlier + 1 if same == (page["page_id"], page["payload_digest"]) else 0
+                same = page["page_id"], page["payload_digest"]
+                identity = record_id(*same, earlier)
                 if out is None:
                     at = page["range"]
                     done = {"file": f"pages-{at:06d}-{part:05d}.warc.gz", "records": 0, "bytes": 0, "first_record": identity}
@@ -177,7 +181,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     """The records of the files in ``manifest``, a task for the files of each range: page_id,
     url, record_type, refers_to, payload_bytes, payload_digest (hexadecimal) and payload, which
-    is null for revisits. A damaged record fails the job."""
+    is null for revisits. A damaged record fails the job, and so does a missing one."""
     ship_library(manifest)
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
@@ -185,8 +189,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
-        for name in (name for batch in batches for name in batch.column("file").to_pylist()):
-            rows, held = [], 0
+        for name, expected in (pair for batch in batches for pair in zip(*(batch.column(c).to_pylist() for c in ("file", "records")))):
+            rows, held, found = [], 0, 0
             with store.open_input_stream(f"{base}/{name}", compression=None) as file:
                 for fields, http, payload in records(_inflated(file)):
                     whole_page = fields["WARC-Type"] == "response"
@@ -197,13 +201,15 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         "payload_digest": hashlib.sha1(payload).hexdigest() if whole_page
                         else base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex(),
                         "payload": payload if whole_page else None})
-                    held += len(payload)
+                    held, found = held + len(payload), found + 1
                     if held > 8 << 20 or len(rows) == 5_000:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
+            if found != expected:
+                raise ValueError(f"{name} has {found} of the {expected} records in the manifest")
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = manifest.select("file", F.regexp_extract("file", r"(\d+)", 1).cast("int").alias("range"))
+    files = manifest.select("file", "records", F.regexp_extract("file", r"(\d+)", 1).cast("int").alias("range"))
     ranges = 1 + (files.agg(F.max("range")).first()[0] or 0)
     return files.repartitionById(ranges, "range").mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
                                   "payload_digest string, payload binary")

@@ -36,6 +36,22 @@ def test_archives_round_trip(spark):
     assert nothing.count() == 0
 
 
+def test_repeated_pages_have_records_of_their_own_and_none_may_be_missing(spark):
+    rows = [(1, "http://a", "x" * 2_000, "")] * 3 + [(1, "http://a", "other", ""), (0, "http://b", "x" * 2_000, "")]
+    folder = fresh_path(spark, "warc_test")
+    manifest = warc.write_archives(spark.createDataFrame(rows, PAGES), folder)
+    store, base = warc._store(folder)
+    ids, refers = [], []
+    for name in [r.file for r in manifest.collect()]:
+        with store.open_input_stream(f"{base}/{name}", compression=None) as file:
+            for fields, *_ in warc.records(warc._inflated(file)):
+                ids.append(fields["WARC-Record-ID"])
+                refers += [fields["WARC-Refers-To"]] if "WARC-Refers-To" in fields else []
+    assert len(set(ids)) == 5 and len(refers) == 1 and set(refers) < set(ids)
+    with pytest.raises(Exception, match="records in the manifest"):
+        warc.read_archives(manifest.withColumn("records", F.col("records") + 1), folder).count()
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(150, 16))
