@@ -172,17 +172,18 @@ def load_user_snapshots(store: SnapshotStore) -> DataFrame:
     """Loads every unprotected snapshot of the store, folders and single CSV files alike, into
     one typed user table and returns that table as written.
 
-    Rows that do not convert go to a quarantine table beside it, with their file name and
-    cells; header lines stored as data are dropped. A store that does not exist raises."""
+    Rows that do not convert are written in the same pass, below ``outcome=quarantined``, with their
+    file name and cells; header lines stored as data are dropped. A store that does not exist raises."""
     spark = store.spark
     if not fs.exists(spark, store.root):
         raise FileNotFoundError(store.root)
-    rows = sorted_users(store.read([n for n in store.names() if "safe" not in n]))
+    rows = sorted_users(store.read([n for n in store.names() if "safe" not in n])).filter("outcome <> 'header'")
+    kept = F.when(F.col("outcome") == "quarantined", F.struct(*USER_CELLS)).alias("cells")
+    rows = rows.select("file_name", "snapshot_date", "user", kept, "outcome")
     folder = fresh_path(spark, "user_snapshots")
-    users = rows.filter("outcome = 'accepted'").select("file_name", "snapshot_date", "user.*")
-    users.write.parquet(f"{folder}/users")
-    rows.filter("outcome = 'quarantined'").select("file_name", *USER_CELLS).write.parquet(f"{folder}/quarantine")
-    return spark.read.schema(users.schema).parquet(f"{folder}/users")
+    rows.write.partitionBy("outcome").parquet(folder)
+    loaded = spark.read.schema(rows.schema).parquet(folder).filter("outcome = 'accepted'")
+    return loaded.select("file_name", "snapshot_date", "user.*")
 
 
 def _plain_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,9 @@ DOMAIN_TABLES = ("web_requests", "access_lines", "product_sales", "authors", "bo
                  "insert_rows")
 
 
+COPIES_PER_PIECE = 10_000
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -73,8 +76,12 @@ def with_row_id(df: DataFrame, column: str = "row_id") -> DataFrame:
     partitions they are in: the row's cells and the number of the copy among equal rows.
 
     Seeded draws key on it, so repeated rows still get independent picks. Equal rows are
-    counted and then written out again, which combines them before the shuffle."""
-    cells = [functions.coalesce(functions.col(c).cast("string"), functions.lit("<null>")) for c in df.columns]
-    copies = df.groupBy(*df.columns).agg(functions.count(functions.lit(1)).alias("_copies"))
-    return (copies.select(*df.columns, functions.explode(functions.sequence(functions.lit(1), functions.col("_copies"))).alias("_copy"))
-            .select(*df.columns, functions.concat_ws("|", *cells, functions.col("_copy").cast("string")).alias(column)))
+    counted and then written out again, which combines them before the shuffle. A row with very
+    many copies is dealt out in pieces of ``COPIES_PER_PIECE``, so that no task writes them all."""
+    f = functions
+    cells = [f.coalesce(f.col(c).cast("string"), f.lit("<null>")) for c in df.columns]
+    copies = df.groupBy(*df.columns).agg(f.count(f.lit(1)).alias("_copies"))
+    pieces = copies.select("*", f.explode(f.sequence(f.lit(1), "_copies", f.lit(COPIES_PER_PIECE).cast("bigint"))).alias("_first"))
+    last = f.least("_copies", f.col("_first") + COPIES_PER_PIECE - 1)
+    return (pieces.hint("rebalance").select(*df.columns, f.explode(f.sequence(f.col("_first"), last)).alias("_copy"))
+            .select(*df.columns, f.concat_ws("|", *cells, f.col("_copy").cast("string")).alias(column)))
