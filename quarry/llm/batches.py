@@ -11,6 +11,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import fresh_path
@@ -42,6 +43,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, at most twice as many: those whose keys have the lowest hashes. The
+    bound follows from the number of rows, so nothing has to be sorted."""
+    share = min(1.0, rows / max(1, df.count()))
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return df.filter(F.xxhash64(key) <= F.lit(bound).cast("bigint")).limit(2 * rows)
+
+
 def derive(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``df`` followed by ``fields`` (a DDL string), which
     ``compute`` returns for each Arrow batch of rows, one array per field. Batches are

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import BLANKS, stored
+from quarry.llm.batches import BLANKS, drawn, stored
 
 WINDOW = 8
 SAMPLE_ROWS = 2_000  # documents on which cost and selectivity are estimated
@@ -98,8 +98,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows:
     repeated passages) and ``kept`` (no rule rejects). Empty and null texts fail. Repeated rows are each
     judged. Columns that have the name of a result are replaced."""
     conditions = rules(text)
-    sample = stored(docs.select(key, text).orderBy(F.xxhash64(key)).limit(sample_rows))
-    sample = stored(measure(sample, text))
+    sample = stored(measure(stored(drawn(docs.select(key, text), sample_rows, key)), text))
     order = cheapest_first(sample, conditions)
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rejected = F.when(F.col("base_failed"), True)

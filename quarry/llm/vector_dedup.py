@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.batches import derive, ship_library, stored
+from quarry.llm.batches import derive, drawn, ship_library, stored
 from quarry.llm.components import components
 
 COSINE = 0.9
@@ -77,10 +77,11 @@ def choose_pivots(n: int, sample: np.ndarray, cosine: float, seed: int = 7) -> t
 def _entries(vectors: DataFrame, cosine: float, number: str) -> DataFrame:
     """(list, id, vector, pivots): every vector once per two of its nearest pivots."""
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().filter("length > 0").collect()
-    drawn = unit_vectors(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks())
+    sample = [u for u in unit_vectors(drawn(vectors, SAMPLE, "id").orderBy("id").select("vector").toArrow().column(0).combine_chunks())
+              if u is not None]
     found = {}
     for r in lengths:
-        like = [u for u in drawn if u is not None and len(u) == r["length"]] or [np.eye(r["length"])[0]]
+        like = [u for u in sample if len(u) == r["length"]][:SAMPLE] or [np.eye(r["length"])[0]]
         found[r["length"]] = choose_pivots(r["count"], np.stack(like), cosine)
     pivots = vectors.sparkSession.sparkContext.broadcast(found)
 
