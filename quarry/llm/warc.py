@@ -1,10 +1,11 @@
 """Web archives in WARC files: a deterministic sharded writer and a streaming reader.
 
-Records are ordered by a digest of the page id, so equal ranges of ids hold equal
-shares of the records whatever the pages look like. Each range is written by one task, which
-starts a new file when the compressed size reaches a limit. A file is written under a temporary
-name and renamed when complete; the manifest, written last, lists the files that count. The
-same pages give the same bytes, so a repeated task replaces a file by itself.
+Every record is compressed by itself, where its page lies. Record ids follow from the page, and
+records are put in the order of their ids. Adding up compressed sizes along that order shows
+where each file ends, so files are equally large whatever the table holds, and one task writes
+each. A file is written under a temporary name and renamed when complete; the manifest, written
+last, lists the files that count. The same pages give the same bytes, so a repeated task replaces
+a file by itself.
 
 Of equal payloads, one is stored and the others are revisit records that point to it.
 """
@@ -22,14 +23,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import ship_library, stored
 from quarry.session import fresh_path
 
-FILE_BYTES = 256 << 20  # compressed size at which a file is closed
-RANGE_BYTES = 1 << 30  # payload bytes that one task writes
+FILE_BYTES = 256 << 20  # compressed size of a file
+STEPS = 64  # places per file at which it can end
 SMALL = 1_000  # payloads below this size are always stored
 DATE = "2000-01-01T00:00:00Z"
 
@@ -63,9 +64,9 @@ def record(page: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def record_id(page_id: int | None, payload_digest: str, earlier: int = 0) -> str:
-    """The id of a page's record; ``earlier`` rows have the same page id and payload."""
-    return str(uuid.UUID(hashlib.md5(f"{page_id}:{payload_digest}:{earlier}".encode()).hexdigest()))
+def record_id(*content: object) -> str:
+    """The id of a page's record, from its page id and payload digest."""
+    return str(uuid.UUID(hashlib.md5(":".join(map(str, content)).encode()).hexdigest()))
 
 
 def records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
@@ -125,28 +126,45 @@ def plan_records(pages: DataFrame, small: int = SMALL) -> DataFrame:
             .withColumn("refers_to", F.when(revisit, F.col("original"))).drop("original"))
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes: int = FILE_BYTES,
-                   range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Writes ``pages`` (page_id, url, html) as gzipped WARC files below the new folder
-    ``folder`` and returns the manifest: file, records, bytes, first_record, last_record.
+def packed_records(pages: DataFrame, date: str = DATE) -> DataFrame:
+    """(id, bytes, record): the compressed record of every page, ready to be put in a file."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for i in range(batch.num_rows):
+                page = {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+                identity = record_id(page["page_id"], page["payload_digest"])
+                packed = gzip.compress(record(page | {"record_id": identity}, date), 6, mtime=0)
+                rows.append((identity, len(packed), packed))
+                held += len(packed)
+                if held > 8 << 20 or i == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["id", "bytes", "record"])
+                    rows, held = [], 0
+
+    return plan_records(pages).mapInArrow(pack, "id string, bytes bigint, record binary")
+
+
+def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Writes ``pages`` (page_id, url, html) as gzipped WARC files of about ``file_bytes`` below the
+    new folder ``folder`` and returns the manifest: file, records, bytes, first_record, last_record.
 
     Null pages have an empty payload, null URLs become about:blank, and repeated rows are
-    written each. An empty table gives an empty manifest."""
+    written each, in the same file. An empty table gives an empty manifest."""
     ship_library(pages)
     spark = pages.sparkSession
-    planned = plan_records(pages)
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    ranges = 1 + total // range_bytes
-    digest = F.md5(F.coalesce(F.col("page_id").cast("string"), F.lit("None")).cast("binary"))
-    number = F.floor(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") * ranges / F.lit(1 << 32)).cast("int")
-    placed = (planned.withColumn("order", digest).withColumn("range", number)
-              .repartitionById(ranges, "range").sortWithinPartitions("range", "order", "payload_digest", "url"))
+    packed = stored(packed_records(pages, date))
+    files = 1 + (packed.agg(F.sum("bytes")).first()[0] or 0) // file_bytes
+    step = F.floor(F.conv(F.substring("id", 1, 8), 16, 10).cast("bigint") * (STEPS * files) / F.lit(1 << 32))
+    before = F.sum("bytes").over(Window.orderBy("step")) - F.col("bytes")
+    ends = stored(packed.groupBy(step.alias("step")).agg(F.sum("bytes").alias("bytes"))
+                  .select("step", F.floor(before / file_bytes).cast("int").alias("file")))
+    placed = (packed.withColumn("step", step).join(ends, "step").select("file", "id", "record")
+              .repartitionById(files, "file").sortWithinPartitions("file", "id", "record"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
-        out, temporary, done, at, part = None, "", {}, None, 0
-        same, earlier = None, 0
+        out, temporary, done, at, same, earlier = None, "", {}, None, None, 0
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -154,20 +172,21 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
             return pa.RecordBatch.from_pylist([done])
 
         for batch in batches:
-            for page in batch.to_pylist():
-                if out and (page["range"] != at or done["bytes"] >= file_bytes):
-                    part = part + 1 if page["range"] == at else 0
+            for number, identity, packed in zip(*(batch.column(c) for c in ("file", "id", "record"))):
+                number, identity, packed = number.as_py(), identity.as_py(), packed.as_py()
+                if out and number != at:
                     yield close()
                     out = None
-                earlier = earlier + 1 if same == (page["page_id"], page["payload_digest"]) else 0
-                same = page["page_id"], page["payload_digest"]
-                identity = record_id(*same, earlier)
+                earlier = earlier + 1 if same == identity else 0
+                same = identity
+                if earlier:  # a repeated row: its record needs an id of its own
+                    identity = record_id(same, earlier)
+                    packed = gzip.compress(gzip.decompress(packed).replace(same.encode(), identity.encode(), 1), 6, mtime=0)
                 if out is None:
-                    at = page["range"]
-                    done = {"file": f"pages-{at:06d}-{part:05d}.warc.gz", "records": 0, "bytes": 0, "first_record": identity}
+                    at = number
+                    done = {"file": f"pages-{at:08d}.warc.gz", "records": 0, "bytes": 0, "first_record": identity}
                     temporary = f"{base}/_{uuid.uuid4().hex}"
                     out = store.open_output_stream(temporary, compression=None)
-                packed = gzip.compress(record(page | {"record_id": identity}, date), 6, mtime=0)
                 out.write(packed)
                 done |= {"records": done["records"] + 1, "bytes": done["bytes"] + len(packed), "last_record": identity}
         if out:
@@ -179,7 +198,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
-    """The records of the files in ``manifest``, a task for the files of each range: page_id,
+    """The records of the files in ``manifest``, a task for each file: page_id,
     url, record_type, refers_to, payload_bytes, payload_digest (hexadecimal) and payload, which
     is null for revisits. A damaged record fails the job, and so does a missing one."""
     ship_library(manifest)
@@ -209,15 +228,15 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 raise ValueError(f"{name} has {found} of the {expected} records in the manifest")
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = manifest.select("file", "records", F.regexp_extract("file", r"(\d+)", 1).cast("int").alias("range"))
-    ranges = 1 + (files.agg(F.max("range")).first()[0] or 0)
-    return files.repartitionById(ranges, "range").mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
-                                  "payload_digest string, payload binary")
+    files = manifest.select("file", "records", F.regexp_extract("file", r"(\d+)", 1).cast("int").alias("number"))
+    tasks = 1 + (files.agg(F.max("number")).first()[0] or 0)
+    return files.repartitionById(tasks, "number").mapInArrow(
+        read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every page to web archives and reads them back."""
+    """Writes every page to web archives of 32 MB and reads them back."""
     folder = fresh_path(spark, "warc")
-    manifest = write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder, range_bytes=16 << 20)
+    manifest = write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder, file_bytes=32 << 20)
     return read_archives(manifest, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

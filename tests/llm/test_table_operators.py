@@ -22,7 +22,7 @@ def test_archives_round_trip(spark):
     pages += [(i, f"http://h/{i}", f"page {i} " * 200, "") for i in range(20, 60)]
     table = spark.createDataFrame(pages, PAGES).repartition(4)
     folder = fresh_path(spark, "warc_test")
-    manifest = warc.write_archives(table, folder, file_bytes=2_000, range_bytes=50_000)
+    manifest = warc.write_archives(table, folder, file_bytes=2_000)
     got = {r.page_id: r for r in warc.read_archives(manifest, folder).collect()}
     for key, _, html, _ in pages:
         payload = (html or "").encode()
@@ -30,12 +30,21 @@ def test_archives_round_trip(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", 3) if key in (1, 2) else ("response", None))
         assert r.payload is None if key in (1, 2) else bytes(r.payload) == payload
-    again = warc.write_archives(table.repartition(2), fresh_path(spark, "warc_test"), file_bytes=2_000, range_bytes=50_000)
+    again = warc.write_archives(table.repartition(2), fresh_path(spark, "warc_test"), file_bytes=2_000)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, manifest.collect())) and manifest.count() > 5
     nothing = warc.write_archives(table.limit(0), fresh_path(spark, "warc_test"))
     assert nothing.count() == 0
 
 
+def test_archive_files_end_by_compressed_size(spark):
+    rng = random.Random(4)
+    pages = [(i, f"http://a/{i}", rng.randbytes(rng.choice([50, 400, 4_000])).hex(), "") for i in range(3_000)]
+    manifest = warc.write_archives(spark.createDataFrame(pages, PAGES), fresh_path(spark, "warc_test"), file_bytes=500_000)
+    files = sorted(manifest.collect(), key=lambda r: r.file)
+    assert len(files) > 5 and all(450_000 < r.bytes < 550_000 for r in files[:-1]) and files[-1].bytes < 550_000
+    assert all(a.first_record <= a.last_record < b.first_record for a, b in zip(files, files[1:]))
+
+
 def test_repeated_pages_have_records_of_their_own_and_none_may_be_missing(spark):
     rows = [(1, "http://a", "x" * 2_000, "")] * 3 + [(1, "http://a", "other", ""), (0, "http://b", "x" * 2_000, "")]
     folder = fresh_path(spark, "warc_test")
