@@ -1,11 +1,11 @@
 """Web archives in WARC files: a deterministic sharded writer and a streaming reader.
 
-Every record is compressed by itself, where its page lies. Record ids follow from the page, and
-records are put in the order of their ids. Adding up compressed sizes along that order shows
-where each file ends, so files are equally large whatever the table holds, and one task writes
-each. A file is written under a temporary name and renamed when complete; the manifest, written
-last, lists the files that count. The same pages give the same bytes, so a repeated task replaces
-a file by itself.
+Record ids follow from the page, and records are put in the order of their ids. Every record is
+compressed by itself, where its page lies. A first pass adds up compressed sizes along that order,
+which shows where each file ends, so files are equally large whatever the table holds. A second pass
+sends each record to the task that writes its file; compressing twice costs less than keeping a copy.
+A file is written under a temporary name and renamed when complete; the manifest, written last, lists
+the files that count. The same pages give the same bytes, so a repeated task replaces a file by itself.
 
 Of equal payloads, one is stored and the others are revisit records that point to it.
 """
@@ -152,11 +152,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE, file_bytes:
     written each, in the same file. An empty table gives an empty manifest."""
     ship_library(pages)
     spark = pages.sparkSession
-    packed = stored(packed_records(pages, date))
-    files = 1 + (packed.agg(F.sum("bytes")).first()[0] or 0) // file_bytes
-    step = F.floor(F.conv(F.substring("id", 1, 8), 16, 10).cast("bigint") * (STEPS * files) / F.lit(1 << 32))
+    packed = packed_records(pages, date).withColumn("place", F.conv(F.substring("id", 1, 6), 16, 10).cast("bigint"))
+    sizes = stored(packed.groupBy("place").agg(F.sum("bytes").alias("bytes")))
+    files = 1 + (sizes.agg(F.sum("bytes")).first()[0] or 0) // file_bytes
+    step = F.floor(F.col("place") * (STEPS * files) / F.lit(1 << 24))
     before = F.sum("bytes").over(Window.orderBy("step")) - F.col("bytes")
-    ends = stored(packed.groupBy(step.alias("step")).agg(F.sum("bytes").alias("bytes"))
+    ends = stored(sizes.groupBy(step.alias("step")).agg(F.sum("bytes").alias("bytes"))
                   .select("step", F.floor(before / file_bytes).cast("int").alias("file")))
     placed = (packed.withColumn("step", step).join(ends, "step").select("file", "id", "record")
               .repartitionById(files, "file").sortWithinPartitions("file", "id", "record"))
