@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import materialize, ship_library
 
 TASK_ROWS = 100_000  # people whom one task divides by itself
 
@@ -64,6 +64,7 @@ def k_anonymous(people: DataFrame, traits: list[str], keep: list[str], k: int =
     Groups have at least ``k`` rows and don't overlap, and none could be cut further. Null counts as
     the smallest value of a trait. Fewer than ``k`` rows in all release nothing. Groups of more than
     ``task_rows`` rows are cut in rounds across all tasks, smaller ones by one task each."""
+    ship_library(people)
     counted = people.agg(*(F.count_distinct(F.struct(t)).alias(t) for t in traits)).first()
     values = {t: max(counted[t], 1) for t in traits}
     rest = materialize(people.select(*traits, F.struct(*keep).alias("kept"), F.lit("").alias("group")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import costars
 from quarry.operators import movies as ops
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.plans.sql import sql_over_views
@@ -50,6 +51,11 @@ def actor_separation(spark: SparkSession, root: str) -> DataFrame:
     return ops.actor_separation(_cast(spark, root), read_table(spark, root, "actors"))
 
 
+def frequent_costars(spark: SparkSession, root: str, min_films: int = 3) -> DataFrame:
+    """Pairs of actors who played together in at least three films, for casting and recommendations."""
+    return costars.frequent_costars(read_table(spark, root, "movie_actors"), min_films)
+
+
 def top_films_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """The three dearest films of every genre and the size of their cast, in SQL over the
     film tables and the cast table by name."""
@@ -98,6 +104,11 @@ SELECT genre, avg(budget) AS avg_budget FROM ({MOVIE_CAST_SQL}) GROUP BY genre""
 SAME_COUNTRY_CASTS_SQL = f"""
 SELECT title, country, count(actor_id) AS cnt FROM ({MOVIE_CAST_SQL})
 GROUP BY title, country HAVING count(*) > 1"""
+FREQUENT_COSTARS_SQL = """
+WITH entries AS (SELECT DISTINCT movie_id, actor_id FROM movie_actors WHERE movie_id IS NOT NULL)
+SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS films
+FROM entries a JOIN entries b ON a.movie_id = b.movie_id AND a.actor_id < b.actor_id
+GROUP BY 1, 2 HAVING count(*) >= 3"""
 MOVIES_REPORT_JOB_SQL = f"""
 SELECT 'movies_per_genre' AS result, count(*) AS row_count FROM ({MOVIES_PER_GENRE_SQL})
 UNION ALL SELECT 'busiest_actor', count(*) FROM ({BUSIEST_ACTOR_SQL})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import monitoring
+from quarry.operators import levels, monitoring
 from quarry.operators import traffic as ops
 from quarry.plans.outputs import row_counts, write_outputs
 from quarry.plans.sql import sql_over_views
@@ -68,6 +68,12 @@ def url_templates(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.url_templates(_logs(spark, root))
 
 
+def traffic_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Urls whose requests per day moved to another level for four weeks or more, and when: pages that
+    were launched, linked, broken or given up."""
+    return levels.level_shifts(_logs(spark, root))
+
+
 def response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Stores one summary of the response sizes per date and answers every period from those."""
     folder = fresh_path(spark, "response_sizes")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and coalesces
@@ -77,6 +81,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@lru_cache
+def _ship(application: str) -> None:
+    package = os.path.dirname(os.path.abspath(__file__))
+    root, name = os.path.split(package)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="quarry-code-"), name), "zip", root, name)
+    SparkContext.getOrCreate().addPyFile(archive)
+
+
+def ship_library(df: DataFrame) -> None:
+    """Sends this package to the executors once per application, so that Python functions
+    run on clusters where it is not installed."""
+    _ship(df.sparkSession.sparkContext.applicationId)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's outputs and intermediate tables."""
     return "/".join([shared_dir(spark), "quarry", *parts])
@@ -87,5 +105,5 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize",
+__all__ = ["RECOMMENDED_CONF", "CLUSTER_CONF", "local_session", "shared_dir", "materialize", "ship_library",
            "work_path", "fresh_path"]
