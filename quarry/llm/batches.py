@@ -2,39 +2,20 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import fresh_path
+from quarry.session import fresh_path, ship_library
 
 # Separates words: ASCII space and the control characters from tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-@lru_cache
-def _ship(application: str) -> None:
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    root, name = os.path.split(package)
-    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="quarry-code-"), name), "zip", root, name)
-    SparkContext.getOrCreate().addPyFile(archive)
-
-
-def ship_library(df: DataFrame) -> None:
-    """Sends this package to the executors once per application, so that Python functions
-    run on clusters where it is not installed."""
-    _ship(df.sparkSession.sparkContext.applicationId)
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the cluster's shared folder and reads it back. This cuts the lineage, so
     lost executors cost no recomputation, and tells the optimizer the real size."""
