@@ -11,9 +11,10 @@ The rest are compared through their rarest n-grams: linked sets have one in comm
 first few, in order of frequency. Of the sets that have such an n-gram in common, each is
 compared with the most typical one first. Only where that leaves them in separate components
 are pairs compared, and of those only pairs whose parities of n-grams per fragment differ little: texts
-that were put together from the same passages in other selections drop out there. The overlap of a
-pair is counted fragment by fragment and summed. So no link that could connect two components is left
-out.
+that were put together from the same passages in other selections drop out there. Near copies share
+many rare n-grams, but all that have the same most typical set are compared together, so a pair comes
+up about once. The overlap of a pair is counted fragment by fragment and summed. So no link that could
+connect two components is left out.
 
 Links never leave a component. To count them, the sets of each component are compared with each
 other in blocks of bounded size, every pair once, and only the counts leave the task.
@@ -54,11 +55,11 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             joined(table, "ngrams", "u8"))
 
 
-def _parities(ngrams: np.ndarray) -> np.ndarray:
+def _parities(ngrams: np.ndarray) -> bytes:
     """Whether each of 2,048 fragments holds an odd number of the n-grams, as bits. Where this differs
     between two sets, so do their n-grams."""
     counts = np.bincount((ngrams >> np.uint64(53)).astype(np.int64), minlength=64 * _PROFILE)
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
 
 
 _PACKED = "part int, sets binary, sizes binary, counts binary, ngrams binary"
@@ -160,12 +161,12 @@ def _shared(docs: DataFrame, text: str, width: int, percent: int, total: int,
                          "pieces": [p.tobytes() for p in np.split(ordered, cuts)]})
         return pa.Table.from_pylist(rows, pa.schema([
             ("id", pa.int64()), ("n", pa.int32()), ("shared", pa.int32()), ("prefix", pa.list_(pa.int64())),
-            ("profile", pa.list_(pa.int64())), ("pieces", pa.list_(pa.binary()))]))
+            ("profile", pa.binary()), ("pieces", pa.list_(pa.binary()))]))
 
     packed = derive(docs.select(text), _PACKED, cut, [])
     counted = packed.groupBy("part").applyInArrow(count, f"{_PACKED}, frequencies binary")
     return counted.groupBy("part").applyInArrow(
-        select, "id bigint, n int, shared int, prefix array<bigint>, profile array<bigint>, pieces array<binary>")
+        select, "id bigint, n int, shared int, prefix array<bigint>, profile binary, pieces array<binary>")
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,18 +204,49 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     first = stored(_linked(star, sets, percent))
 
     found = components(first)
-    placed = (members.select("token", F.col("set.id").alias("id"))
+    placed = (members.select("token", F.col("hub.id").alias("hub"), F.col("set.id").alias("id"))
               .join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    open_ = stored(placed.join(split.select("token"), "token").join(sets.select("id", "n", "shared", "profile"), "id"))
-    a, b = open_.alias("a"), open_.alias("b")
-    differing = sum(F.bit_count(F.get("a.profile", F.lit(i)).bitwiseXOR(F.get("b.profile", F.lit(i)))) for i in range(_PROFILE))
-    bound = F.floor((F.col("a.shared") + F.col("b.shared") - differing) / 2)
-    apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id")) & (
-        F.col("a.component") != F.col("b.component"))
-    pairs = (a.join(b, apart & _enough(bound, F.col("a.n"), F.col("b.n"), percent))
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    return first.union(_linked(pairs, sets, percent))
+    open_ = placed.join(split.select("token"), "token").select("hub", "id", "component").distinct()
+    return first.union(_linked(_candidates(open_, sets, percent), sets, percent))
+
+
+def _candidates(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with the same hub in ``groups`` (hub, id, component) that are in different
+    components and whose parities allow a link.
+
+    A large group is compared in blocks. The sets of its largest component have blocks of their own,
+    which are not compared with each other."""
+    members = stored(groups.join(sets.select("id", "n", "shared", "profile"), "id"))
+    most = F.max(F.struct("size", "component"))
+    blocks = (members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("size"))
+              .groupBy("hub").agg(F.sum("size").alias("size"), most.alias("most"))
+              .withColumn("most", F.when(F.col("size") > BLOCK_SETS, F.col("most")))
+              .withColumn("in_most", F.coalesce("most.size", F.lit(0)))
+              .select("hub", F.col("most.component").alias("largest"), F.ceil(F.col("in_most") / BLOCK_SETS).alias("more"),
+                      F.ceil((F.col("size") - F.col("in_most")) / BLOCK_SETS).alias("blocks")))
+    main = F.col("component").eqNullSafe(F.col("largest"))
+    place = F.pmod(F.xxhash64("id"), F.when(main, F.col("more")).otherwise(F.col("blocks")))
+    others = F.col("blocks") - 1 + F.when(main, 0).otherwise(F.col("more"))
+    cells = (members.join(blocks, "hub").withColumn("block", place + F.when(main, F.col("blocks")).otherwise(0))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), others)).alias("other"))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .select("hub", "low", "high", "block", "id", "component", "n", "shared", "profile"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, component, n, shared, block = (cell.column(c).to_numpy() for c in ("id", "component", "n", "shared", "block"))
+        odd = np.unpackbits(joined(cell, "profile", "u1")).reshape(len(ids), -1).astype(np.float32)
+        count = odd.sum(axis=1)
+        differing = count[:, None] + count[None] - 2 * (odd @ odd.T)
+        bound = (shared[:, None] + shared[None] - differing) // 2
+        close = 100 * bound >= percent * (n[:, None].astype(np.int64) + n[None] - bound)
+        close &= (component[:, None] != component[None]) & (ids[:, None] < ids[None])
+        if block.min() != block.max():  # two blocks: each was compared with itself elsewhere
+            close &= block[:, None] != block[None]
+        a, b = np.nonzero(close)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return cells.groupBy("hub", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
