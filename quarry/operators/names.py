@@ -20,16 +20,15 @@ def similar_names(people: DataFrame, name: str = "name", max_edits: int = 2) ->
     filed under what remains after such deletions, and only names filed together are compared."""
     names = materialize(people.filter(F.col(name).isNotNull()).groupBy(F.lower(strip_white_space(name)).alias("name"))
                         .agg(F.count(F.lit(1)).alias("rows")))
-    keys = names.select("name", F.left("name", F.lit(KEY_LENGTH + max_edits)).alias("key"))
+    keys = names.select("name", "rows", F.left("name", F.lit(KEY_LENGTH + max_edits)).alias("key"))
     for _ in range(max_edits):
-        keys = keys.select("name", "key", F.explode(F.sequence(F.lit(0), F.length("key"))).alias("at")).select(
-            "name", F.when(F.col("at") == 0, F.col("key")).otherwise(F.concat(
+        keys = keys.select("name", "rows", "key", F.explode(F.sequence(F.lit(0), F.length("key"))).alias("at")).select(
+            "name", "rows", F.when(F.col("at") == 0, F.col("key")).otherwise(F.concat(
                 F.left("key", F.col("at") - 1), F.substring("key", F.col("at") + 1, F.length("key")))).alias("key"))
-    filed = materialize(keys.select("name", F.xxhash64(F.left("key", F.lit(KEY_LENGTH))).alias("key")).distinct())
-    pairs = (filed.withColumnRenamed("name", "name_a").join(filed.withColumnRenamed("name", "name_b"), "key")
-             .filter("name_a < name_b").select("name_a", "name_b").distinct())
+    filed = materialize(keys.select("name", "rows", F.xxhash64(F.left("key", F.lit(KEY_LENGTH))).alias("key")).distinct())
+    a, b = (filed.select("key", F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}")) for side in "ab")
+    # A name has hundreds of keys, which the optimizer does not foresee: it would broadcast them all.
+    pairs = a.hint("merge").join(b, "key").filter("name_a < name_b").drop("key").distinct()
     edits = F.levenshtein("name_a", "name_b", max_edits)
-    close = pairs.withColumn("edits", edits).filter(F.col("edits").between(1, max_edits))
-    for side in "ab":
-        close = close.join(names.select(F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}")), f"name_{side}")
-    return close.select("name_a", "name_b", "edits", "rows_a", "rows_b")
+    return pairs.withColumn("edits", edits).filter(F.col("edits").between(1, max_edits)).select(
+        "name_a", "name_b", "edits", "rows_a", "rows_b")

@@ -142,6 +142,13 @@ def test_similar_names_against_all_pairs(spark, sf001, odd):
     assert books.similar_author_names(spark, sf001).columns == ["name_a", "name_b", "edits", "authors_a", "authors_b"]
 
 
+def test_keys_of_names_are_not_sent_to_every_task(spark, sf001, capsys):
+    """Names have hundreds of keys each, too many for one process, however small their table is."""
+    similar_names(read_table(spark, sf001, "authors")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_days_between_readings_lie_on_a_line(spark):
     may = lambda d: dt.date(2024, 5, d)
     rows = [("s", may(1), 9.0), ("s", may(1), 11.0), ("s", may(4), 16.0), ("s", may(3), None), ("s", may(2), float("nan")), ("t", may(9), None)]
