@@ -79,24 +79,27 @@ def peak_concurrent_visits(visits: DataFrame, gap_minutes: int = 30) -> DataFram
     """Per calendar date, the largest number of visits open at one moment, and the first such moment.
 
     A visit is open from its start until the gap after its last request has passed, both moments
-    included, and counts on every date it touches. Starts and ends are summed per moment. The moments
-    of a minute are put in order together, and the minutes of a date tell how many visits were open
-    before each."""
+    included, and counts on every date it touches. Starts and ends are summed per minute first, which
+    tells how many visits were open before each minute and bounds how many could be open in it. Only in
+    the minutes that may hold the peak of their date are the single moments put in order."""
     until = F.col("ended_at") + F.make_dt_interval(mins=F.lit(gap_minutes))
-    days = F.explode(F.sequence(F.to_date("started_at"), F.to_date(until)))
+    days = F.explode(F.sequence(F.to_date("started_at"), F.to_date("until")))
     midnight = F.col("date").cast("timestamp_ntz")
     ends_today = F.to_date("until") == F.col("date")
-    changes = (visits.select("started_at", until.alias("until"), days.alias("date")).select("date", F.inline(F.array(
+    spans = materialize(visits.select("started_at", until.alias("until")))
+    changes = (spans.select("started_at", "until", days.alias("date")).select("date", F.inline(F.array(
         F.struct(F.greatest("started_at", midnight).alias("at"), F.lit(False).alias("ends"), F.lit(1).alias("change")),
         F.struct(F.when(ends_today, F.col("until")).alias("at"), F.lit(True).alias("ends"), F.lit(-1).alias("change")))))
-        .filter(F.col("at").isNotNull()))
-    moments = materialize(changes.groupBy("date", F.date_trunc("minute", "at").alias("minute"), "at", "ends")
-                          .agg(F.sum("change").alias("change")))
+        .filter(F.col("at").isNotNull()).withColumn("minute", F.date_trunc("minute", "at")))
     earlier = Window.partitionBy("date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (moments.groupBy("date", "minute").agg(F.sum("change").alias("change"))
-               .select("date", "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")))
+    at_end = F.max(F.col("before") + F.col("change")).over(Window.partitionBy("date"))
+    busy = (changes.groupBy("date", "minute").agg(F.sum("change").alias("change"), F.count_if(~F.col("ends")).alias("starts"))
+            .withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0))).withColumn("at_end", at_end)
+            .filter(F.col("before") + F.col("starts") >= F.col("at_end")).select("date", "minute", "before"))
+    moments = (changes.join(F.broadcast(busy), ["date", "minute"])  # a few of the 1,440 minutes of each date
+               .groupBy("date", "minute", "before", "at", "ends").agg(F.sum("change").alias("change")))
     so_far = F.sum("change").over(Window.partitionBy("date", "minute").orderBy("at", "ends"))
-    opened = moments.withColumn("so_far", so_far).filter(~F.col("ends")).join(minutes, ["date", "minute"])
+    opened = moments.withColumn("so_far", so_far).filter(~F.col("ends"))
     fewest = F.min(F.struct((-F.col("before") - F.col("so_far")).alias("visits"), "at"))
     return opened.groupBy("date").agg(fewest.alias("peak")).select(
         "date", (-F.col("peak.visits")).alias("peak_visits"), F.col("peak.at").alias("peak_at"))

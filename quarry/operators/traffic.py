@@ -124,7 +124,8 @@ def web_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Requests of one IP in the same slot of ``gap_minutes`` always belong together, so slots
     are aggregated first, which combines map-side. Only the slots are put in order per IP: a
     busy client has at most 48 rows a day there with the default gap, however many requests
-    it sends. Of several requests at a visit's first or last moment, the smallest URL counts;
+    it sends. A visit's last slot gathers the whole visit from running values, so nothing has to be
+    grouped again. Of several requests at a visit's first or last moment, the smallest URL counts;
     requests without a time are left out."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     first_url = F.min(F.struct(F.col("ts") - epoch, F.col("url").isNull(), "url"))["url"]
@@ -137,11 +138,11 @@ def web_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     in_order = Window.partitionBy("ip").orderBy("started_at")
     pause = F.col("started_at") - F.lag("ended_at").over(in_order)
     begins = F.coalesce(pause > F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
-    visits = (slots.withColumn("begins", begins.cast("int"))
-              .withColumn("visit", F.sum("begins").over(in_order)))
-    return visits.groupBy("ip", "visit").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-        F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-        F.min_by("entry_url", "started_at").alias("entry_url"),
-        F.max_by("exit_url", "ended_at").alias("exit_url")).drop("visit")
+    counts = {"requests": F.col("requests"), "failed": F.col("failed"), "bytes": F.coalesce("bytes", F.lit(0))}
+    so_far = {f"{c}_so_far": F.sum(value).over(in_order) for c, value in counts.items()}
+    at_begin = lambda value: F.last(F.when(F.col("begins"), value), ignorenulls=True).over(in_order)
+    placed = slots.withColumn("begins", begins).withColumns({"ends": F.lead("begins", 1, True).over(in_order), **so_far})
+    return placed.select(
+        "ip", "ends", at_begin(F.col("started_at")).alias("started_at"), "ended_at",
+        *((F.col(f"{c}_so_far") - at_begin(F.col(f"{c}_so_far") - value)).alias(c) for c, value in counts.items()),
+        at_begin(F.struct("entry_url"))["entry_url"].alias("entry_url"), "exit_url").filter("ends").drop("ends")

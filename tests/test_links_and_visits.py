@@ -8,6 +8,7 @@ import pytest
 from quarry.operators.sales import unify_product_names
 from quarry.operators.traffic import web_sessions
 from quarry.plans import movies
+from quarry.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
@@ -59,3 +60,10 @@ def test_names_are_unified_once(spark):
         n: "tea" if n and n.strip().lower() == "tea" else n if n != " \t" else "" for n in names}
     again = unify_product_names(got.select(got.clean_name.alias("product_name"), "quantity"))
     assert again.filter("NOT product_name <=> clean_name").isEmpty()
+
+
+def test_visits_are_grouped_once(spark, sf001, capsys):
+    """Nearly every row is a group of its own, so each further grouping would hold a task's rows in memory."""
+    visits = web_sessions(read_table(spark, sf001, "web_requests")).select("ip", "started_at", "ended_at")
+    visits.explain()
+    assert capsys.readouterr().out.count("Aggregate(") == 2  # before and after one shuffle
