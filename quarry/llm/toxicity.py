@@ -33,6 +33,7 @@ IDENTITY_TERMS = (
 )
 TRAINING_ROWS = 10_000  # labelled documents that the classifier is fitted on, at most
 FEATURES = 512  # words with a weight, the most telling ones; identity terms come on top
+PIECE = 2 << 20  # bytes of text whose words are held at a time
 _SWAP_PENALTY = 10.0
 _RIDGE = 1.0
 
@@ -51,6 +52,9 @@ class ToxicityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; empty and null texts get that of the bias."""
+        if len(column) > 1 and column.nbytes > PIECE:  # bounds the memory that the words take
+            middle = len(column) // 2
+            return np.concatenate([self.scores(column[:middle]), self.scores(column[middle:])])
         words, starts = word_hashes(column, string.punctuation)
         total = np.full(len(column), self.bias)
         if len(self.words):
@@ -118,6 +122,15 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, swap_penalty: float = _SWAP_
     return ToxicityModel(vocabulary, w[:-1], float(w[-1]))
 
 
+def _distinct_words(column: pa.Array) -> list[np.ndarray]:
+    """The distinct word hashes of every text."""
+    if len(column) > 1 and column.nbytes > PIECE:
+        middle = len(column) // 2
+        return _distinct_words(column[:middle]) + _distinct_words(column[middle:])
+    words, starts = word_hashes(column, string.punctuation)
+    return [np.unique(words[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id",
           text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fits the classifier on at most ``rows`` labelled documents, drawn by the hash of their
@@ -126,8 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, key: st
               .orderBy(F.xxhash64("key"), "key", "toxic").limit(rows))
 
     def distinct_words(batch: pa.RecordBatch) -> list[pa.Array]:
-        words, starts = word_hashes(batch.column(1), string.punctuation)
-        return [pa.array([np.unique(words[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])], pa.list_(pa.int64()))]
+        return [pa.array(_distinct_words(batch.column(1)), pa.list_(pa.int64()))]
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     found = stored(derive(texts.select("toxic", "text"), "words array<bigint>", distinct_words, ["toxic"]).distinct())
